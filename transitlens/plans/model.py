@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,13 @@ class StopModel:
     routes: DataFrame
     data_quality_issues: DataFrame
     rejected_rows: DataFrame
+    derived: dict = field(default_factory=dict)
+
+    def memo(self, name: str, build):
+        """A derived frame built once per model (for example route pair counts shared by several reports)."""
+        if name not in self.derived:
+            self.derived[name] = build()
+        return self.derived[name]
 
     @classmethod
     def from_feed(cls, feed: DataFrame, cfg: FeedConfig = DEFAULT) -> "StopModel":
@@ -94,6 +101,7 @@ def forget_models() -> None:
     """Release every cached model."""
     with _LOCK:
         for model in _MODELS.values():
-            for df in (model.stops, model.stop_routes, model.routes, model.data_quality_issues, model.rejected_rows):
+            for df in (model.stops, model.stop_routes, model.routes, model.data_quality_issues, model.rejected_rows,
+                       *[d for d in model.derived.values() if isinstance(d, DataFrame)]):
                 df.unpersist()
         _MODELS.clear()
