@@ -34,7 +34,7 @@ raw AS (
 ),
 p1 AS (
   SELECT *, trim(raw_id, ws) AS tid, trim(raw_name, ws) AS name,
-         list_filter(list_transform(string_split(trim(raw_routes, ws), '-'), lambda x: trim(x, ws)), lambda x: x <> '') AS toks
+         coalesce(list_filter(list_transform(string_split(trim(raw_routes, ws), '-'), lambda x: trim(x, ws)), lambda x: x <> ''), []::VARCHAR[]) AS toks
   FROM raw
 ),
 p2 AS (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
-        raise RuntimeError(
-            f"No checkpoint folder: set {CHECKPOINT_CONF} to a shared folder before running iterative jobs"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"No checkpoint folder: set {CHECKPOINT_CONF} to a shared folder before running iterative jobs"
+            )
+        # A local session runs every task on this machine, so a fresh local folder is shared by all of them.
+        configured = tempfile.mkdtemp(prefix="transitlens-checkpoints-")
+        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 
@@ -33,10 +38,7 @@ def output_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.transitlens.output.dir", None)
     if configured:
         return configured
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not configured:
-        raise RuntimeError(f"No output folder: set spark.transitlens.output.dir or {CHECKPOINT_CONF}")
-    return os.path.join(configured.rstrip("/"), "transitlens-output")
+    return os.path.join(checkpoint_root(spark).rstrip("/"), "transitlens-output")
 
 
 def fresh_subdir(root: str, name: str) -> str:
