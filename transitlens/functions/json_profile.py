@@ -30,7 +30,8 @@ def profile_body(body):
     """(valid, shape, field names, field type names) of one body.
 
     Invalid JSON (including NaN, Infinity and trailing text) gives (False, 'none', None, None). Fields come
-    from an object, or from a list's first element when that is an object; keys keep document order.
+    from a non-empty object, or from a non-empty list's first element when that is an object; keys keep
+    document order. Empty containers and scalars have no fields.
     """
     if body is None:
         return None, None, None, None
@@ -43,7 +44,7 @@ def profile_body(body):
         target = doc[0] if doc and isinstance(doc[0], dict) else None
     elif isinstance(doc, dict):
         shape = "object" if doc else "empty"
-        target = doc
+        target = doc if doc else None
     else:
         shape, target = "none", None
     if target is None:

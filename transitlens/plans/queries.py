@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import cleaning, graph, lookups, reports
+from transitlens.operators import checks, cleaning, graph, lookups, reports, responses, runs
 from transitlens.plans.model import StopModel, model_for
+from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages
 
 
 def _pair_counts(m: StopModel) -> DataFrame:
@@ -278,3 +279,102 @@ def route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     connections = reports.route_connections(_pair_counts(model_for(spark, tables_dir)))
     return graph.route_network_summary(connections, graph.route_metrics(connections))
+
+
+# Checks
+
+def _model_tables(m: StopModel) -> dict[str, DataFrame]:
+    return {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
+            "data_quality_issues": m.data_quality_issues, "rejected_rows": m.rejected_rows}
+
+
+def check_table_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_table_contract(_model_tables(model_for(spark, tables_dir)))
+
+
+def check_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return checks.check_keys(m.stops, m.stop_routes, m.routes)
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return checks.check_foreign_keys(m.stops, m.stop_routes, m.routes)
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return checks.check_domains(m.stops, m.routes, m.stop_routes, m.rejected_rows)
+
+
+def check_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_coordinates(model_for(spark, tables_dir).stops)
+
+
+def check_routeless_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return checks.check_routeless_stops(m.stops, m.stop_routes, m.data_quality_issues)
+
+
+def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return checks.check_row_counts(m.parsed, m.stops, m.rejected_rows)
+
+
+def check_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    connections = reports.route_connections(_pair_counts(m))
+    return checks.check_network(m.stop_routes, graph.bipartite_edges(m.stop_routes), m.routes,
+                                graph.route_metrics(connections))
+
+
+def report_results(m: StopModel) -> dict[str, DataFrame]:
+    """The named reports and analysis views over one model, by query name (all lazy)."""
+    pairs = _pair_counts(m)
+    return {
+        "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
+        "route_stop_counts": reports.route_stop_counts(m.routes, m.stop_routes),
+        "transfer_stops": reports.transfer_stops(m.stops, m.stop_routes),
+        "ranked_transfer_stops": reports.ranked_transfer_stops(m.stops, m.stop_routes),
+        "route_pairs_by_stop": reports.route_pairs_by_stop(m.stops, m.stop_routes),
+        "route_pair_common_stop_counts": pairs,
+        "ranked_route_pairs": reports.ranked_route_pairs(pairs),
+        "stops_without_routes_list": reports.stops_without_routes(m.stops, m.stop_routes),
+        "invalid_coordinate_list": lookups.invalid_coordinate_list(m.stops),
+        "duplicate_name_stops": reports.duplicate_name_stops(m.stops),
+        "duplicate_stop_names": reports.duplicate_stop_names(m.stops),
+        "top_10_routes": reports.top_routes(m.routes, m.stop_routes, 10),
+        "top_10_stops": reports.top_stops(m.stops, m.stop_routes, 10),
+    }
+
+
+def check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.check_reports(report_results(model_for(spark, tables_dir)))
+
+
+# Captured arrivals responses
+
+def response_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.response_shapes(read_arrival_captures(spark, tables_dir))
+
+
+def response_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.response_fields(read_arrival_captures(spark, tables_dir))
+
+
+def api_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.probe_records(read_arrival_captures(spark, tables_dir))
+
+
+def response_shape_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.response_shape_summary(read_arrival_captures(spark, tables_dir))
+
+
+# Run log
+
+def stage_timing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.stage_timing_summary(read_run_stages(spark, tables_dir))
+
+
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runs.compare_runs(read_run_stages(spark, tables_dir), read_run_metrics(spark, tables_dir))
