@@ -145,12 +145,17 @@ def check_row_counts(parsed: DataFrame, stops: DataFrame, rejected: DataFrame) -
     ])
 
 
-def check_network(bridge: DataFrame, edges: DataFrame, routes: DataFrame, metrics: DataFrame) -> DataFrame:
+def check_edges(bridge: DataFrame, edges: DataFrame) -> DataFrame:
+    """edges_vs_bridge: the graph must hold exactly one edge per bridge row."""
     e = _count(edges).select(F.col("n").alias("edges"))
     b = _count(bridge).select(F.col("n").alias("bridge"))
-    edge_row = e.crossJoin(b).select(F.lit("edges_vs_bridge").alias("check_name"),
-                                     F.abs(F.col("edges") - F.col("bridge")).cast("long").alias("violations"),
-                                     F.lit(ERROR).alias("severity"))
+    return e.crossJoin(b).select(F.lit("edges_vs_bridge").alias("check_name"),
+                                 F.abs(F.col("edges") - F.col("bridge")).cast("long").alias("violations"),
+                                 F.lit(ERROR).alias("severity"))
+
+
+def check_network(bridge: DataFrame, edges: DataFrame, routes: DataFrame, metrics: DataFrame) -> DataFrame:
+    edge_row = check_edges(bridge, edges)
     unconnected = _count(routes.join(metrics.select("route_number"), "route_number", "left_anti")).select(
         F.lit("routes_without_connections").alias("check_name"), F.col("n").cast("long").alias("violations"),
         F.lit(WARNING).alias("severity"))

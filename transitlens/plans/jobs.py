@@ -1,12 +1,43 @@
-"""Batch jobs over the model: counts, cleaning and loading, report runs, graph jobs and the full refresh."""
+"""Batch jobs over the model: cleaning, loading, report runs, graph jobs, validation and the full refresh.
+
+Each job reads its inputs as DataFrames, checks what it is about to store, writes its outputs under an
+output folder (replacing any earlier copy) and returns a small DataFrame describing what it wrote. Row
+counts are observed during the writes, so no table is scanned a second time just to count it. Small
+results are read back from the files just written, so callers never trigger a recomputation.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import os
+import time
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from transitlens.operators import cleaning
+from transitlens import schemas
+from transitlens.operators import checks, cleaning, graph, lookups, reports
 from transitlens.plans.model import StopModel
+from transitlens.sources import sinks
+from transitlens.sources.tables import table_path
+
+TABLE_COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
+REPORT_COUNTS = StructType([StructField("report_name", StringType()), StructField("row_count", LongType())])
+VIEW_COUNTS = StructType([StructField("view_name", StringType()), StructField("row_count", LongType())])
+
+COUNT_NAMES = [
+    "raw_record_count", "clean_stop_count", "rejected_record_count", "unique_route_count",
+    "stop_route_relation_count", "data_quality_issue_count", "valid_coordinate_count", "invalid_coordinate_count",
+]
+
+ROUTE_NETWORK_SUMMARY = StructType([
+    StructField("route_count", LongType()), StructField("connection_count", LongType()),
+    StructField("max_connected_route", LongType()), StructField("max_connection_degree", LongType()),
+])
+NETWORK_SUMMARY = StructType([StructField("metric", StringType()), StructField("value", LongType())])
 
 
 def model_counts(m: StopModel) -> DataFrame:
@@ -21,8 +52,337 @@ def model_counts(m: StopModel) -> DataFrame:
     routes = m.routes.agg(F.count(F.lit(1)).alias("unique_route_count"))
     bridge = m.stop_routes.agg(F.count(F.lit(1)).alias("stop_route_relation_count"))
     issues = m.data_quality_issues.agg(F.count(F.lit(1)).alias("data_quality_issue_count"))
-    names = ["raw_record_count", "clean_stop_count", "rejected_record_count", "unique_route_count",
-             "stop_route_relation_count", "data_quality_issue_count", "valid_coordinate_count",
-             "invalid_coordinate_count"]
     row = raw.crossJoin(stops).crossJoin(rejected).crossJoin(routes).crossJoin(bridge).crossJoin(issues)
-    return row.select(*[F.col(n).cast("long").alias(n) for n in names])
+    return row.select(*[F.col(n).cast("long").alias(n) for n in COUNT_NAMES])
+
+
+def _counts_frame(spark: SparkSession, schema: StructType, counts: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], schema)
+
+
+# Cleaning and loading
+
+def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
+    """Validate the cleaned tables, then replace stops, stop_routes, data_quality_issues and rejected_rows.
+
+    Fails before writing when a stop ID repeats, a bridge row lacks its stop or a coordinate flag disagrees
+    with its coordinates. The model's tables are persisted, so the checks and the writes share one computation.
+    """
+    m = model.persisted()
+    report = (checks.check_keys(m.stops, m.stop_routes, m.routes)
+              .unionByName(checks.check_foreign_keys(m.stops, m.stop_routes, m.routes))
+              .unionByName(checks.check_coordinates(m.stops)))
+    checks.raise_on_errors(report)
+    counts = {}
+    for name, df in (("stops", m.stops), ("stop_routes", m.stop_routes),
+                     ("data_quality_issues", m.data_quality_issues), ("rejected_rows", m.rejected_rows)):
+        counts[name] = sinks.write_parquet(df, table_path(out_dir, name))
+    return _counts_frame(m.stops.sparkSession, TABLE_COUNTS, counts)
+
+
+def load_model_tables(model: StopModel, out_dir: str) -> DataFrame:
+    """Full refresh of stops, routes, stop_routes and data_quality_issues, checked before anything is replaced.
+
+    Keys and foreign keys are checked on the built tables first; after the writes the stored row counts are
+    compared with the counts observed while writing, and a difference raises.
+    """
+    m = model.persisted()
+    report = checks.check_keys(m.stops, m.stop_routes, m.routes).unionByName(
+        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes))
+    checks.raise_on_errors(report)
+    spark = m.stops.sparkSession
+    tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
+              "data_quality_issues": m.data_quality_issues}
+    counts = {name: sinks.write_parquet(df.select(*[f.name for f in schemas.MODEL_TABLES[name].fields]),
+                                        table_path(out_dir, name))
+              for name, df in tables.items()}
+    stored = {name: spark.read.parquet(table_path(out_dir, name)).count() for name in tables}
+    if stored != counts:
+        raise ValueError(f"stored row counts {stored} differ from built counts {counts}")
+    return _counts_frame(spark, TABLE_COUNTS, counts)
+
+
+def stored_model(spark: SparkSession, tables_dir: str, feed_model: StopModel | None = None) -> StopModel:
+    """The model over the tables stored by `load_model_tables` and `clean_feed`.
+
+    `feed_model`, when given, supplies the feed and its parsed rows for the checks that compare with them.
+    """
+    def read(name: str) -> DataFrame:
+        schema = schemas.MODEL_TABLES[name]
+        df = spark.read.parquet(table_path(tables_dir, name))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    m = StopModel.from_tables(read("stops"), read("stop_routes"), read("routes"), read("data_quality_issues"))
+    m.rejected_rows = read("rejected_rows")
+    if feed_model is not None:
+        m.feed, m.parsed = feed_model.feed, feed_model.parsed
+    return m
+
+
+# Reports and views
+
+NAMED_REPORTS = [
+    "total_stops", "valid_coordinate_stops", "invalid_coordinate_stops", "stops_without_routes",
+    "total_unique_routes", "total_stop_route_relations", "total_quality_issues", "top_10_routes", "top_10_stops",
+    "duplicate_stop_names", "route_stop_counts", "single_route_stop_count", "stops_with_more_than_five_routes",
+    "data_quality_summary",
+]
+
+
+def named_report_frames(m: StopModel) -> list[tuple[str, DataFrame]]:
+    """The fourteen named summary reports, as (name, lazy DataFrame)."""
+    s, b = m.stops, m.stop_routes
+    return [
+        ("total_stops", reports.single_count(s, "total_stops")),
+        ("valid_coordinate_stops", s.agg(F.count_if(F.col("has_valid_coordinate") == 1).cast("long")
+                                         .alias("valid_coordinate_stops"))),
+        ("invalid_coordinate_stops", s.agg(F.count_if(F.col("has_valid_coordinate") == 0).cast("long")
+                                           .alias("invalid_coordinate_stops"))),
+        ("stops_without_routes", reports.single_count(reports.stops_without_routes(s, b), "stops_without_routes")),
+        ("total_unique_routes", reports.single_count(m.routes, "total_unique_routes")),
+        ("total_stop_route_relations", reports.single_count(b, "total_stop_route_relations")),
+        ("total_quality_issues", reports.single_count(m.data_quality_issues, "total_quality_issues")),
+        ("top_10_routes", reports.top_routes(m.routes, b, 10)),
+        ("top_10_stops", reports.top_stops(s, b, 10)),
+        ("duplicate_stop_names", reports.duplicate_stop_names(s)),
+        ("route_stop_counts", reports.route_stop_counts(m.routes, b)),
+        ("single_route_stop_count", reports.single_route_stop_count(b)),
+        ("stops_with_more_than_five_routes", reports.stops_with_more_than_routes(s, b, 5)),
+        ("data_quality_summary", reports.data_quality_summary(m.data_quality_issues)),
+    ]
+
+
+def _require_names(found: list[str], expected: list[str], what: str) -> None:
+    repeated = sorted({n for n in found if found.count(n) > 1})
+    missing = sorted(set(expected) - set(found))
+    if repeated or missing:
+        raise ValueError(f"{what}: missing {missing}, repeated {repeated}")
+
+
+def named_reports(model: StopModel, out_dir: str) -> DataFrame:
+    """Run the fourteen named reports, save each as a CSV report folder and return their row counts."""
+    frames = named_report_frames(model)
+    _require_names([n for n, _ in frames], NAMED_REPORTS, "named reports")
+    counts = {name: sinks.write_csv_report(df, os.path.join(out_dir, "reports", name)) for name, df in frames}
+    return _counts_frame(model.stops.sparkSession, REPORT_COUNTS, counts)
+
+
+# View name -> query name whose rows the view holds.
+ADVANCED_VIEWS = {
+    "vw_stop_route_counts": "stop_route_counts",
+    "vw_route_stop_counts": "route_stop_counts",
+    "vw_transfer_stops": "transfer_stops",
+    "vw_top_transfer_stops": "ranked_transfer_stops",
+    "vw_route_pairs_by_stop": "route_pairs_by_stop",
+    "vw_route_pair_common_stop_counts": "route_pair_common_stop_counts",
+    "vw_top_route_pairs": "ranked_route_pairs",
+    "vw_stops_without_routes": "stops_without_routes_list",
+    "vw_invalid_coordinate_stops": "invalid_coordinate_list",
+    "vw_duplicate_stop_names": "duplicate_name_stops",
+}
+
+
+def pair_counts(m: StopModel) -> DataFrame:
+    """Route pair counts of a model, computed once and kept for every report that needs them."""
+    return m.memo("pair_counts", lambda: reports.route_pair_common_stop_counts(m.stop_routes)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def report_results(m: StopModel) -> dict[str, DataFrame]:
+    """The analysis views and the reports checked with them, by query name (all lazy)."""
+    pairs = pair_counts(m)
+    return {
+        "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
+        "route_stop_counts": reports.route_stop_counts(m.routes, m.stop_routes),
+        "transfer_stops": reports.transfer_stops(m.stops, m.stop_routes),
+        "ranked_transfer_stops": reports.ranked_transfer_stops(m.stops, m.stop_routes),
+        "route_pairs_by_stop": reports.route_pairs_by_stop(m.stops, m.stop_routes),
+        "route_pair_common_stop_counts": pairs,
+        "ranked_route_pairs": reports.ranked_route_pairs(pairs),
+        "stops_without_routes_list": reports.stops_without_routes(m.stops, m.stop_routes),
+        "invalid_coordinate_list": lookups.invalid_coordinate_list(m.stops),
+        "duplicate_name_stops": reports.duplicate_name_stops(m.stops),
+        "duplicate_stop_names": reports.duplicate_stop_names(m.stops),
+        "top_10_routes": reports.top_routes(m.routes, m.stop_routes, 10),
+        "top_10_stops": reports.top_stops(m.stops, m.stop_routes, 10),
+    }
+
+
+def advanced_views(model: StopModel, out_dir: str) -> DataFrame:
+    """Register (or replace) the ten analysis views, export each as CSV, check them, return their row counts."""
+    results = report_results(model)
+    counts = {}
+    for view, query in ADVANCED_VIEWS.items():
+        results[query].createOrReplaceTempView(view)
+        counts[view] = sinks.write_csv_report(model.stops.sparkSession.table(view), os.path.join(out_dir, "views", view))
+    checks.raise_on_errors(checks.check_reports(results))
+    return _counts_frame(model.stops.sparkSession, VIEW_COUNTS, counts)
+
+
+# Graph jobs
+
+def route_network_job(model: StopModel, out_dir: str) -> DataFrame:
+    """Write route_connections, route_metrics and the one-row summary (JSON); return the summary as stored."""
+    spark = model.stops.sparkSession
+    connections = reports.route_connections(pair_counts(model))
+    metrics = graph.route_metrics(connections).persist(StorageLevel.MEMORY_AND_DISK)
+    base = os.path.join(out_dir, "route_network")
+    sinks.write_csv_report(connections, os.path.join(base, "route_connections"))
+    sinks.write_csv_report(metrics, os.path.join(base, "route_metrics"))
+    summary_path = os.path.join(base, "route_network_summary")
+    sinks.write_json_report(graph.route_network_summary(connections, metrics).coalesce(1), summary_path)
+    metrics.unpersist()
+    return spark.read.schema(ROUTE_NETWORK_SUMMARY).json(summary_path)
+
+
+def bipartite_network_job(model: StopModel, out_dir: str) -> DataFrame:
+    """Build the stop-route graph and its components, write six reports, return the stored network summary.
+
+    Fails when the edge count differs from the bridge row count.
+    """
+    spark = model.stops.sparkSession
+    edges = graph.bipartite_edges(model.stop_routes)
+    checks.raise_on_errors(checks.check_edges(model.stop_routes, edges))
+    components = model.memo("components", lambda: graph.Components(model.stops, model.stop_routes))
+    table = components.table()
+    base = os.path.join(out_dir, "bipartite_network")
+    sinks.write_csv_report(table, os.path.join(base, "connected_components"))
+    sinks.write_csv_report(reports.top_transfer_hubs(model.stops, model.stop_routes),
+                           os.path.join(base, "top_transfer_hubs"))
+    sinks.write_csv_report(graph.network_top_routes(model.stop_routes), os.path.join(base, "network_top_routes"))
+    sinks.write_csv_report(reports.route_connections(pair_counts(model)), os.path.join(base, "route_connections"))
+    sinks.write_csv_report(graph.isolated_stops(model.stops, model.stop_routes), os.path.join(base, "isolated_stops"))
+    summary_path = os.path.join(base, "network_summary")
+    summary = graph.network_summary(model.stops, model.routes, model.stop_routes, table)
+    sinks.write_csv_report(summary.coalesce(1), summary_path)
+    return spark.read.schema(NETWORK_SUMMARY).option("header", True).csv(summary_path)
+
+
+# Validation
+
+def validation_report(model: StopModel) -> DataFrame:
+    """Every integrity, domain, count, network and report check as (check_name, violations, severity) rows."""
+    m = model
+    tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
+              "data_quality_issues": m.data_quality_issues, "rejected_rows": m.rejected_rows}
+    connections = reports.route_connections(pair_counts(m))
+    routeless = checks.check_routeless_stops(m.stops, m.stop_routes, m.data_quality_issues).select(
+        F.lit("routeless_stops_vs_route_issues").alias("check_name"), F.abs(F.col("difference")).alias("violations"),
+        F.lit(checks.WARNING).alias("severity"))
+    frames = [
+        checks.check_table_contract(tables),
+        checks.check_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_domains(m.stops, m.routes, m.stop_routes, m.rejected_rows),
+        checks.check_coordinates(m.stops),
+        routeless,
+        checks.check_network(m.stop_routes, graph.bipartite_edges(m.stop_routes), m.routes,
+                             graph.route_metrics(connections)),
+        checks.check_reports(report_results(m)),
+    ]
+    if m.parsed is not None:
+        frames.append(checks.check_row_counts(m.parsed, m.stops, m.rejected_rows))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def validate_outputs(model: StopModel, out_dir: str, fail: bool = True) -> DataFrame:
+    """Run every check, store the report as CSV and return it as stored; error violations raise when `fail`."""
+    path = os.path.join(out_dir, "validation")
+    sinks.write_csv_report(validation_report(model).coalesce(1), path)
+    stored = model.stops.sparkSession.read.schema(schemas.CHECK_RESULT).option("header", True).csv(path)
+    if fail:
+        checks.raise_on_errors(stored)
+    return stored
+
+
+# Full refresh
+
+RUN_SUMMARY = StructType([StructField("run_status", StringType())] +
+                         [StructField(n, LongType()) for n in COUNT_NAMES])
+
+
+@dataclass
+class RunLog:
+    """Status, counts and stage durations of one refresh run."""
+
+    status: str = "running"
+    counts: dict[str, int | None] = field(default_factory=lambda: {n: None for n in COUNT_NAMES})
+    stages: list[dict] = field(default_factory=list)
+
+    def as_json(self) -> str:
+        return json.dumps({"run_status": self.status, "counts": self.counts, "stages": self.stages})
+
+
+STAGES = ["clean_feed", "load_model_tables", "named_reports", "advanced_views", "route_network_job",
+          "bipartite_network_job", "validate_outputs"]
+
+
+def end_to_end_refresh(feed: DataFrame, out_dir: str, stage_hook=None) -> DataFrame:
+    """Run every stage in order from the raw feed, stopping at the first failure.
+
+    Returns one row: run_status and the eight record counts (null when not yet known). A run summary with
+    status, counts and stage durations is written under `out_dir/run_summary` in every case. A rerun
+    rebuilds everything from the feed and replaces every output. `stage_hook(name)` runs before each stage.
+    """
+    spark = feed.sparkSession
+    log = RunLog()
+    built = StopModel.from_feed(feed).persisted()
+    model = built
+    try:
+        for stage in STAGES:
+            if stage_hook is not None:
+                stage_hook(stage)
+            start = time.time()
+            try:
+                if stage == "named_reports":
+                    # Reports and later stages read the stored tables, as a separate reporting run would.
+                    model = stored_model(spark, os.path.join(out_dir, "tables"), built)
+                _run_stage(stage, model, spark, out_dir, log)
+            except Exception as exc:
+                log.stages.append({"stage": stage, "status": "failed", "seconds": round(time.time() - start, 3),
+                                   "error": f"{type(exc).__name__}: {exc}"[:500]})
+                log.status = "failed"
+                break
+            log.stages.append({"stage": stage, "status": "success", "seconds": round(time.time() - start, 3)})
+        else:
+            log.status = "success"
+    finally:
+        _write_run_summary(spark, log, os.path.join(out_dir, "run_summary"))
+        model.release()
+        built.release()
+    row = [log.status] + [log.counts[n] for n in COUNT_NAMES]
+    return spark.createDataFrame([tuple(row)], RUN_SUMMARY)
+
+
+def _run_stage(stage: str, model: StopModel, spark: SparkSession, out_dir: str, log: RunLog) -> None:
+    tables_dir = os.path.join(out_dir, "tables")
+    if stage == "clean_feed":
+        written = {r.table_name: r.row_count for r in clean_feed(model, tables_dir).collect()}
+        raw = cleaning.count_feed_records(model.feed).first()[0]
+        log.counts.update(raw_record_count=raw, clean_stop_count=written["stops"],
+                          rejected_record_count=written["rejected_rows"],
+                          stop_route_relation_count=written["stop_routes"],
+                          data_quality_issue_count=written["data_quality_issues"])
+    elif stage == "load_model_tables":
+        written = {r.table_name: r.row_count for r in load_model_tables(model, tables_dir).collect()}
+        log.counts["unique_route_count"] = written["routes"]
+        flags = spark.read.parquet(table_path(tables_dir, "stops")).agg(
+            F.count_if(F.col("has_valid_coordinate") == 1), F.count_if(F.col("has_valid_coordinate") == 0)).first()
+        log.counts.update(valid_coordinate_count=flags[0], invalid_coordinate_count=flags[1])
+    elif stage == "named_reports":
+        named_reports(model, out_dir).collect()
+    elif stage == "advanced_views":
+        advanced_views(model, out_dir).collect()
+    elif stage == "route_network_job":
+        route_network_job(model, out_dir).collect()
+    elif stage == "bipartite_network_job":
+        bipartite_network_job(model, out_dir).collect()
+    elif stage == "validate_outputs":
+        validate_outputs(model, out_dir).collect()
+
+
+def _write_run_summary(spark: SparkSession, log: RunLog, path: str) -> None:
+    spark.createDataFrame([(log.as_json(),)], "summary string").coalesce(1).write.mode("overwrite").text(path)

@@ -26,6 +26,7 @@ class StopModel:
     data_quality_issues: DataFrame
     rejected_rows: DataFrame
     derived: dict = field(default_factory=dict)
+    is_persisted: bool = False
 
     def memo(self, name: str, build):
         """A derived frame built once per model (for example route pair counts shared by several reports)."""
@@ -70,6 +71,8 @@ class StopModel:
 
         Cached blocks lost with an executor are recomputed from the feed, so this is safe under failures.
         """
+        if self.is_persisted:
+            return self
         level = StorageLevel.MEMORY_AND_DISK
         return StopModel(
             feed=self.feed,
@@ -79,8 +82,17 @@ class StopModel:
             routes=self.routes.persist(level),
             data_quality_issues=self.data_quality_issues.persist(level),
             rejected_rows=self.rejected_rows.persist(level),
+            is_persisted=True,
         )
 
+    def release(self) -> None:
+        """Drop every cached table and derived frame of this model."""
+        for df in (self.stops, self.stop_routes, self.routes, self.data_quality_issues, self.rejected_rows,
+                   *[d for d in self.derived.values() if isinstance(d, DataFrame)]):
+            if df is not None:
+                df.unpersist()
+        self.derived.clear()
+
 
 _LOCK = threading.Lock()
 _MODELS: dict[tuple[int, str], StopModel] = {}
@@ -101,7 +113,5 @@ def forget_models() -> None:
     """Release every cached model."""
     with _LOCK:
         for model in _MODELS.values():
-            for df in (model.stops, model.stop_routes, model.routes, model.data_quality_issues, model.rejected_rows,
-                       *[d for d in model.derived.values() if isinstance(d, DataFrame)]):
-                df.unpersist()
+            model.release()
         _MODELS.clear()

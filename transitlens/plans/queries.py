@@ -8,17 +8,20 @@ Parameters default to the values a dashboard opens with.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import checks, cleaning, graph, lookups, reports, responses, runs
+from transitlens.plans import jobs
 from transitlens.plans.model import StopModel, model_for
-from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages
+from transitlens.session import output_root
+from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages, read_stop_feed
 
 
 def _pair_counts(m: StopModel) -> DataFrame:
-    return m.memo("pair_counts", lambda: reports.route_pair_common_stop_counts(m.stop_routes)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    return jobs.pair_counts(m)
 
 
 def _components(m: StopModel) -> graph.Components:
@@ -64,8 +67,7 @@ def count_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from transitlens.plans.jobs import model_counts as counts
-    return counts(model_for(spark, tables_dir))
+    return jobs.model_counts(model_for(spark, tables_dir))
 
 
 # Reports
@@ -328,28 +330,8 @@ def check_network(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 graph.route_metrics(connections))
 
 
-def report_results(m: StopModel) -> dict[str, DataFrame]:
-    """The named reports and analysis views over one model, by query name (all lazy)."""
-    pairs = _pair_counts(m)
-    return {
-        "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
-        "route_stop_counts": reports.route_stop_counts(m.routes, m.stop_routes),
-        "transfer_stops": reports.transfer_stops(m.stops, m.stop_routes),
-        "ranked_transfer_stops": reports.ranked_transfer_stops(m.stops, m.stop_routes),
-        "route_pairs_by_stop": reports.route_pairs_by_stop(m.stops, m.stop_routes),
-        "route_pair_common_stop_counts": pairs,
-        "ranked_route_pairs": reports.ranked_route_pairs(pairs),
-        "stops_without_routes_list": reports.stops_without_routes(m.stops, m.stop_routes),
-        "invalid_coordinate_list": lookups.invalid_coordinate_list(m.stops),
-        "duplicate_name_stops": reports.duplicate_name_stops(m.stops),
-        "duplicate_stop_names": reports.duplicate_stop_names(m.stops),
-        "top_10_routes": reports.top_routes(m.routes, m.stop_routes, 10),
-        "top_10_stops": reports.top_stops(m.stops, m.stop_routes, 10),
-    }
-
-
 def check_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.check_reports(report_results(model_for(spark, tables_dir)))
+    return checks.check_reports(jobs.report_results(model_for(spark, tables_dir)))
 
 
 # Captured arrivals responses
@@ -378,3 +360,45 @@ def stage_timing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.compare_runs(read_run_stages(spark, tables_dir), read_run_metrics(spark, tables_dir))
+
+
+# Jobs: each writes under the session's output folder, in a folder kept per input folder, so a rerun on the
+# same input replaces its earlier outputs.
+
+def job_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The output folder of jobs over `tables_dir`: under `output_root`, named after the input folder."""
+    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    return os.path.join(output_root(spark), f"{os.path.basename(os.path.normpath(tables_dir))}-{tag}")
+
+
+def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.clean_feed(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "clean"))
+
+
+def load_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.load_model_tables(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "model"))
+
+
+def named_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.named_reports(model_for(spark, tables_dir), job_dir(spark, tables_dir))
+
+
+def advanced_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.advanced_views(model_for(spark, tables_dir), job_dir(spark, tables_dir))
+
+
+def route_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.route_network_job(model_for(spark, tables_dir), job_dir(spark, tables_dir))
+
+
+def bipartite_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.bipartite_network_job(model_for(spark, tables_dir), job_dir(spark, tables_dir))
+
+
+def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.validate_outputs(model_for(spark, tables_dir), job_dir(spark, tables_dir), fail=False)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.end_to_end_refresh(read_stop_feed(spark, tables_dir),
+                                   os.path.join(job_dir(spark, tables_dir), "refresh"))
