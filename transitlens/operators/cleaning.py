@@ -17,7 +17,7 @@ from transitlens.functions import (
     in_box, invalid_routes, is_blank, null_cell, parse_stop_id, repair_coordinate, split_route_tokens, trim_ws,
     valid_routes,
 )
-from transitlens.operators.numbering import sequential_ids
+from transitlens.operators.numbering import DEFAULT_BUCKET_WIDTH, sequential_ids, width_bucket
 
 
 def parse_feed(feed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
@@ -179,10 +179,14 @@ def issue_candidates(parsed: DataFrame) -> DataFrame:
     )
 
 
-def data_quality_issues(parsed: DataFrame, buckets: int | None = None) -> DataFrame:
-    """The issue log numbered 1..n by group, source row, then rule and token order."""
+def data_quality_issues(parsed: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The issue log numbered 1..n by group, source row, then rule and token order.
+
+    Numbering runs in buckets of `bucket_width` consecutive record numbers within a group.
+    """
     numbered = sequential_ids(
-        issue_candidates(parsed), [F.col("grp"), F.col("source_row_number"), F.col("rule")], "id", buckets
+        issue_candidates(parsed), [F.col("grp"), F.col("source_row_number"), F.col("rule")],
+        [F.col("grp"), width_bucket(F.col("source_row_number"), bucket_width)], "id",
     )
     return numbered.select(
         "id", "issue_type", "stop_id", "field_name", "raw_value", "description", "source_row_number"

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.operators.numbering import sequential_ids
+from transitlens.operators.numbering import sequential_ids, width_bucket
 from transitlens.session import checkpoint_root
 
 MAX_ROUNDS = 500
@@ -105,7 +105,8 @@ class Components:
         )
         sized = linked.unionByName(lonely).withColumn("node_count", F.col("stop_count") + F.col("route_count"))
         self.components = sequential_ids(
-            sized, [F.col("node_count").desc(), F.col("key")], "component_id"
+            sized, [F.col("node_count").desc(), F.col("key")],
+            [-F.col("node_count"), width_bucket(F.col("key"))], "component_id",
         ).checkpoint()
         self.stop_roots = stop_roots
         self.route_roots = roots

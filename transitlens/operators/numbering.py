@@ -1,10 +1,12 @@
 """Gapless 1..n numbering and dense ranks over a global sort order, without a single-partition window.
 
-Rows are range-partitioned on the sort key and sorted within each partition. A row's position inside its
-partition comes from monotonically_increasing_id, whose low 33 bits count rows within the partition. The
-per-partition row counts (one small row per partition) are summed into offsets and broadcast back. The
-broadcast side has exactly as many rows as partitions, so its size is bounded by the bucket count.
-The sort key must be a total order (unique per row) so that a recomputed partition yields the same ids.
+Rows are grouped into buckets given by a coarse, monotone prefix of the sort key (for example the source
+file, or the record number divided by a bucket width). Rows are numbered inside each bucket by a window
+partitioned on the bucket, and each bucket's offset is the sum of the sizes of the buckets before it. Only
+the per-bucket counts (one small row per bucket) go through a global window, so no task ever holds more
+than one bucket. Every step is a deterministic function of the data, so a recomputed partition (after a
+lost executor, or in a second job over the same plan) gets exactly the same numbers. The sort key must be a
+total order (unique per row).
 """
 
 from __future__ import annotations
@@ -12,46 +14,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_B = "__bucket"
-_M = "__mono"
+DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+def sequential_ids(df: DataFrame, order: list[Column], bucket: list[Column], id_col: str = "id") -> DataFrame:
+    """Add `id_col` = 1..n following `order`.
 
-
-def sequential_ids(df: DataFrame, order: list[Column], id_col: str = "id", buckets: int | None = None) -> DataFrame:
-    """Add `id_col` = 1..n following `order`, which must be a total order of the rows."""
-    n = _bucket_count(df, buckets)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_B, F.spark_partition_id())
-        .withColumn(_M, F.monotonically_increasing_id())
-    )
-    counts = tagged.groupBy(_B).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _B,
+    `bucket` lists non-null expressions that never decrease along `order` (compared ascending, in turn); rows
+    with equal bucket values are numbered together, so a bucket should hold a bounded number of rows.
+    """
+    names = [f"__bucket{i}" for i in range(len(bucket))]
+    keyed = df.withColumns({n: c for n, c in zip(names, bucket)})
+    sizes = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("__size"))
+    offsets = sizes.select(
+        *names,
         F.coalesce(
-            F.sum("__n").over(Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("__size").over(Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__offset"),
     )
-    position = F.col(_M) - F.shiftleft(F.col(_B).cast("long"), 33)
+    within = F.row_number().over(Window.partitionBy(*names).orderBy(*order))
     return (
-        tagged.join(F.broadcast(offsets), _B)
-        .withColumn(id_col, F.col("__offset") + position + F.lit(1))
-        .drop(_B, _M, "__offset")
+        keyed.withColumn("__pos", within)
+        .join(offsets, names)
+        .withColumn(id_col, (F.col("__offset") + F.col("__pos")).cast("long"))
+        .drop(*names, "__pos", "__offset")
     )
 
 
-def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str, buckets: int | None = None) -> DataFrame:
+def width_bucket(c: Column, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
+    """A coarse bucket of a numeric column that never decreases as the column grows: value / width, floored."""
+    return F.floor(c.cast("double") / F.lit(float(width))).cast("long")
+
+
+def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add `rank_col`: the dense rank of `value_col` in descending order (largest is 1, ties share a rank).
 
-    The distinct values are numbered once and joined back, so no window ever sees the full table.
+    Only the distinct values are ranked, in one window, and joined back. Distinct values of a count are at
+    most its largest value, so the ranked table stays small however many rows share them.
     """
-    ranks = sequential_ids(
-        df.select(value_col).distinct(), [F.col(value_col).desc()], rank_col, buckets
+    ranks = df.select(value_col).distinct().select(
+        value_col, F.row_number().over(Window.orderBy(F.col(value_col).desc())).cast("long").alias(rank_col)
     )
     return df.join(ranks, value_col)

@@ -3,8 +3,8 @@
 The export is UTF-8 with a byte-order mark, may name its first column `sDURAK_ID`, may carry extra columns,
 and writes missing values as NA tokens (nulled later by the cleaning rules). Records are numbered in
 file order for lineage, the first data record of the first file being 2. The numbering is distributed:
-each record gets its file, the start offset of its split and a scan-order id, and the gapless helper
-turns that total order into consecutive numbers without bringing any rows to the driver.
+each record gets its file, the start offset of its split and a scan-order id; records are numbered within
+their split, and each split is offset by the sizes of the splits before it, so no rows reach the driver.
 """
 
 from __future__ import annotations
@@ -53,5 +53,7 @@ def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool =
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_scan"),
     )
-    numbered = sequential_ids(located, [F.col("_file"), F.col("_block"), F.col("_scan")], "_n")
+    numbered = sequential_ids(
+        located, [F.col("_file"), F.col("_block"), F.col("_scan")], [F.col("_file"), F.col("_block")], "_n"
+    )
     return numbered.select((F.col("_n") + F.lit(1)).alias("source_row_number"), *EXPORT_COLUMNS.values())
