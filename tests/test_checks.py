@@ -69,5 +69,5 @@ def test_reports_check_catches_a_bad_view(spark):
     routes = results["route_stop_counts"]
     results["top_10_routes"] = routes.unionByName(routes).unionByName(routes)
     bad = {k: v for k, v in violations(checks.check_reports(results)).items() if v}
-    assert bad == {"route_pair_common_stop_counts_pair_order": 3, "top_10_routes_key_unique": 4,
+    assert bad == {"route_pair_common_stop_counts_pair_order": 3, "top_10_routes_key_unique": 8,
                    "top_10_routes_size": 2}

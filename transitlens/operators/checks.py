@@ -182,34 +182,49 @@ def set_difference_violations(name: str, left: DataFrame, right: DataFrame) -> D
                                  F.lit(ERROR).alias("severity"))
 
 
+# Key columns of each report and view.
+REPORT_KEYS = {
+    "stop_route_counts": ["stop_id"], "route_stop_counts": ["route_number"], "transfer_stops": ["stop_id"],
+    "ranked_transfer_stops": ["stop_id"], "route_pair_common_stop_counts": ["route_1", "route_2"],
+    "ranked_route_pairs": ["route_1", "route_2"], "route_pairs_by_stop": ["stop_id", "route_1", "route_2"],
+    "stops_without_routes_list": ["stop_id"], "invalid_coordinate_list": ["stop_id"],
+    "duplicate_name_stops": ["stop_id"], "duplicate_stop_names": ["stop_name"],
+    "top_10_routes": ["route_number"], "top_10_stops": ["stop_id"],
+}
+
+
+def _report_rules(name: str, top_limit: int) -> list[tuple[str, Column]]:
+    """(check suffix, expression counting bad rows) for the row-level rules of one report."""
+    rules = []
+    if name in ("route_pair_common_stop_counts", "ranked_route_pairs", "route_pairs_by_stop"):
+        rules.append(("pair_order", F.count_if(~(F.col("route_1") < F.col("route_2")))))
+    if name in ("route_pair_common_stop_counts", "ranked_route_pairs"):
+        rules.append(("positive", F.count_if(~(F.col("common_stop_count") > 0))))
+    if name == "transfer_stops":
+        rules.append(("threshold", F.count_if(F.col("route_count") < 2)))
+    if name == "ranked_transfer_stops":
+        rules.append(("rank", F.count_if((F.col("transfer_rank") < 1) | (F.col("route_count") < 1))))
+    if name == "invalid_coordinate_list":
+        rules.append(("flag", F.count_if(F.col("has_valid_coordinate") != 0)))
+    if name in ("top_10_routes", "top_10_stops"):
+        rules.append(("size", F.greatest(F.count(F.lit(1)) - F.lit(top_limit), F.lit(0))))
+    if name == "top_10_routes":
+        rules.append(("route_text", F.count_if(F.col("route_number").contains("-"))))
+    return rules
+
+
 def check_reports(results: dict[str, DataFrame], top_limit: int = 10) -> DataFrame:
-    """Invariants of the reports and views: unique keys, ordered pairs, thresholds, view agreement, top sizes."""
+    """Invariants of the reports and views: unique keys, ordered pairs, thresholds, view agreement, top sizes.
+
+    Each report is read once: its key check (rows minus distinct keys) and row rules share one aggregate.
+    """
     frames = []
-    keys = {
-        "stop_route_counts": ["stop_id"], "route_stop_counts": ["route_number"], "transfer_stops": ["stop_id"],
-        "ranked_transfer_stops": ["stop_id"], "route_pair_common_stop_counts": ["route_1", "route_2"],
-        "ranked_route_pairs": ["route_1", "route_2"], "route_pairs_by_stop": ["stop_id", "route_1", "route_2"],
-        "stops_without_routes_list": ["stop_id"], "invalid_coordinate_list": ["stop_id"],
-        "duplicate_name_stops": ["stop_id"], "duplicate_stop_names": ["stop_name"],
-        "top_10_routes": ["route_number"], "top_10_stops": ["stop_id"],
-    }
-    for name, k in keys.items():
-        if name in results:
-            frames.append(key_violations(f"{name}_key_unique", results[name], k))
-    for name in ("route_pair_common_stop_counts", "ranked_route_pairs", "route_pairs_by_stop"):
-        if name in results:
-            frames.append(count_violations(f"{name}_pair_order", results[name], ~(F.col("route_1") < F.col("route_2"))))
-    for name in ("route_pair_common_stop_counts", "ranked_route_pairs"):
-        if name in results:
-            frames.append(count_violations(f"{name}_positive", results[name], ~(F.col("common_stop_count") > 0)))
-    if "transfer_stops" in results:
-        frames.append(count_violations("transfer_stops_threshold", results["transfer_stops"], F.col("route_count") < 2))
-    if "ranked_transfer_stops" in results:
-        frames.append(count_violations("ranked_transfer_stops_rank", results["ranked_transfer_stops"],
-                                       (F.col("transfer_rank") < 1) | (F.col("route_count") < 1)))
-    if "invalid_coordinate_list" in results:
-        frames.append(count_violations("invalid_coordinate_list_flag", results["invalid_coordinate_list"],
-                                       F.col("has_valid_coordinate") != 0))
+    for name, keys in REPORT_KEYS.items():
+        if name not in results:
+            continue
+        checks = [(f"{name}_key_unique", F.count(F.lit(1)) - F.count_distinct(F.struct(*keys)), ERROR)]
+        checks += [(f"{name}_{suffix}", expr, ERROR) for suffix, expr in _report_rules(name, top_limit)]
+        frames.append(_rows(results[name], checks))
     if "stop_route_counts" in results and "stops_without_routes_list" in results:
         zeros = results["stop_route_counts"].where(F.col("route_count") == 0).select("stop_id")
         frames.append(set_difference_violations("stops_without_routes_agree", zeros,
@@ -219,15 +234,6 @@ def check_reports(results: dict[str, DataFrame], top_limit: int = 10) -> DataFra
         single = d.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < 2)
         frames.append(_count(single).select(F.lit("duplicate_name_stops_repeat").alias("check_name"),
                                             F.col("n").cast("long").alias("violations"), F.lit(ERROR).alias("severity")))
-    for name in ("top_10_routes", "top_10_stops"):
-        if name in results:
-            frames.append(_count(results[name]).select(
-                F.lit(f"{name}_size").alias("check_name"),
-                F.greatest(F.col("n") - F.lit(top_limit), F.lit(0)).cast("long").alias("violations"),
-                F.lit(ERROR).alias("severity")))
-    if "top_10_routes" in results:
-        frames.append(count_violations("top_10_routes_route_text", results["top_10_routes"],
-                                       F.col("route_number").contains("-")))
     return _union(frames)
 
 

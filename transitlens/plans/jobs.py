@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from transitlens import schemas
 from transitlens.operators import checks, cleaning, graph, lookups, reports
 from transitlens.plans.model import StopModel
+from transitlens.plans.parallel import run_all
 from transitlens.sources import sinks
 from transitlens.sources.tables import table_path
 
@@ -73,10 +74,10 @@ def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
               .unionByName(checks.check_foreign_keys(m.stops, m.stop_routes, m.routes))
               .unionByName(checks.check_coordinates(m.stops)))
     checks.raise_on_errors(report)
-    counts = {}
-    for name, df in (("stops", m.stops), ("stop_routes", m.stop_routes),
-                     ("data_quality_issues", m.data_quality_issues), ("rejected_rows", m.rejected_rows)):
-        counts[name] = sinks.write_parquet(df, table_path(out_dir, name))
+    tables = {"stops": m.stops, "stop_routes": m.stop_routes, "data_quality_issues": m.data_quality_issues,
+              "rejected_rows": m.rejected_rows}
+    counts = run_all([(name, lambda n=name, df=df: sinks.write_parquet(df, table_path(out_dir, n)))
+                      for name, df in tables.items()])
     return _counts_frame(m.stops.sparkSession, TABLE_COUNTS, counts)
 
 
@@ -93,10 +94,11 @@ def load_model_tables(model: StopModel, out_dir: str) -> DataFrame:
     spark = m.stops.sparkSession
     tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
               "data_quality_issues": m.data_quality_issues}
-    counts = {name: sinks.write_parquet(df.select(*[f.name for f in schemas.MODEL_TABLES[name].fields]),
-                                        table_path(out_dir, name))
-              for name, df in tables.items()}
-    stored = {name: spark.read.parquet(table_path(out_dir, name)).count() for name in tables}
+    counts = run_all([
+        (name, lambda n=name, df=df: sinks.write_parquet(
+            df.select(*[f.name for f in schemas.MODEL_TABLES[n].fields]), table_path(out_dir, n)))
+        for name, df in tables.items()])
+    stored = run_all([(name, lambda n=name: spark.read.parquet(table_path(out_dir, n)).count()) for name in tables])
     if stored != counts:
         raise ValueError(f"stored row counts {stored} differ from built counts {counts}")
     return _counts_frame(spark, TABLE_COUNTS, counts)
@@ -130,8 +132,9 @@ NAMED_REPORTS = [
 
 
 def named_report_frames(m: StopModel) -> list[tuple[str, DataFrame]]:
-    """The fourteen named summary reports, as (name, lazy DataFrame)."""
+    """The fourteen named summary reports, as (name, DataFrame); those shared with the views are reused."""
     s, b = m.stops, m.stop_routes
+    shared = report_results(m)
     return [
         ("total_stops", reports.single_count(s, "total_stops")),
         ("valid_coordinate_stops", s.agg(F.count_if(F.col("has_valid_coordinate") == 1).cast("long")
@@ -142,10 +145,10 @@ def named_report_frames(m: StopModel) -> list[tuple[str, DataFrame]]:
         ("total_unique_routes", reports.single_count(m.routes, "total_unique_routes")),
         ("total_stop_route_relations", reports.single_count(b, "total_stop_route_relations")),
         ("total_quality_issues", reports.single_count(m.data_quality_issues, "total_quality_issues")),
-        ("top_10_routes", reports.top_routes(m.routes, b, 10)),
-        ("top_10_stops", reports.top_stops(s, b, 10)),
-        ("duplicate_stop_names", reports.duplicate_stop_names(s)),
-        ("route_stop_counts", reports.route_stop_counts(m.routes, b)),
+        ("top_10_routes", shared["top_10_routes"]),
+        ("top_10_stops", shared["top_10_stops"]),
+        ("duplicate_stop_names", shared["duplicate_stop_names"]),
+        ("route_stop_counts", shared["route_stop_counts"]),
         ("single_route_stop_count", reports.single_route_stop_count(b)),
         ("stops_with_more_than_five_routes", reports.stops_with_more_than_routes(s, b, 5)),
         ("data_quality_summary", reports.data_quality_summary(m.data_quality_issues)),
@@ -163,7 +166,8 @@ def named_reports(model: StopModel, out_dir: str) -> DataFrame:
     """Run the fourteen named reports, save each as a CSV report folder and return their row counts."""
     frames = named_report_frames(model)
     _require_names([n for n, _ in frames], NAMED_REPORTS, "named reports")
-    counts = {name: sinks.write_csv_report(df, os.path.join(out_dir, "reports", name)) for name, df in frames}
+    counts = run_all([(name, lambda n=name, df=df: sinks.write_csv_report(df, os.path.join(out_dir, "reports", n)))
+                      for name, df in frames])
     return _counts_frame(model.stops.sparkSession, REPORT_COUNTS, counts)
 
 
@@ -189,7 +193,17 @@ def pair_counts(m: StopModel) -> DataFrame:
 
 
 def report_results(m: StopModel) -> dict[str, DataFrame]:
-    """The analysis views and the reports checked with them, by query name (all lazy)."""
+    """The analysis views and the reports checked with them, by query name.
+
+    They are built once per model and kept (memory, then disk) on first use, so exporting, checking and
+    validating them later computes each only once; `StopModel.release` drops them.
+    """
+    return dict(m.memo("report_results", lambda: {
+        name: df if name == "route_pair_common_stop_counts" else df.persist(StorageLevel.MEMORY_AND_DISK)
+        for name, df in _report_frames(m).items()}))
+
+
+def _report_frames(m: StopModel) -> dict[str, DataFrame]:
     pairs = pair_counts(m)
     return {
         "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
@@ -210,13 +224,14 @@ def report_results(m: StopModel) -> dict[str, DataFrame]:
 
 def advanced_views(model: StopModel, out_dir: str) -> DataFrame:
     """Register (or replace) the ten analysis views, export each as CSV, check them, return their row counts."""
+    spark = model.stops.sparkSession
     results = report_results(model)
-    counts = {}
     for view, query in ADVANCED_VIEWS.items():
         results[query].createOrReplaceTempView(view)
-        counts[view] = sinks.write_csv_report(model.stops.sparkSession.table(view), os.path.join(out_dir, "views", view))
+    counts = run_all([(view, lambda v=view: sinks.write_csv_report(spark.table(v), os.path.join(out_dir, "views", v)))
+                      for view in ADVANCED_VIEWS])
     checks.raise_on_errors(checks.check_reports(results))
-    return _counts_frame(model.stops.sparkSession, VIEW_COUNTS, counts)
+    return _counts_frame(spark, VIEW_COUNTS, counts)
 
 
 # Graph jobs
@@ -227,10 +242,13 @@ def route_network_job(model: StopModel, out_dir: str) -> DataFrame:
     connections = reports.route_connections(pair_counts(model))
     metrics = graph.route_metrics(connections).persist(StorageLevel.MEMORY_AND_DISK)
     base = os.path.join(out_dir, "route_network")
-    sinks.write_csv_report(connections, os.path.join(base, "route_connections"))
-    sinks.write_csv_report(metrics, os.path.join(base, "route_metrics"))
     summary_path = os.path.join(base, "route_network_summary")
-    sinks.write_json_report(graph.route_network_summary(connections, metrics).coalesce(1), summary_path)
+    run_all([
+        ("route_connections", lambda: sinks.write_csv_report(connections, os.path.join(base, "route_connections"))),
+        ("route_metrics", lambda: sinks.write_csv_report(metrics, os.path.join(base, "route_metrics"))),
+        ("summary", lambda: sinks.write_json_report(
+            graph.route_network_summary(connections, metrics).coalesce(1), summary_path)),
+    ])
     metrics.unpersist()
     return spark.read.schema(ROUTE_NETWORK_SUMMARY).json(summary_path)
 
@@ -246,15 +264,17 @@ def bipartite_network_job(model: StopModel, out_dir: str) -> DataFrame:
     components = model.memo("components", lambda: graph.Components(model.stops, model.stop_routes))
     table = components.table()
     base = os.path.join(out_dir, "bipartite_network")
-    sinks.write_csv_report(table, os.path.join(base, "connected_components"))
-    sinks.write_csv_report(reports.top_transfer_hubs(model.stops, model.stop_routes),
-                           os.path.join(base, "top_transfer_hubs"))
-    sinks.write_csv_report(graph.network_top_routes(model.stop_routes), os.path.join(base, "network_top_routes"))
-    sinks.write_csv_report(reports.route_connections(pair_counts(model)), os.path.join(base, "route_connections"))
-    sinks.write_csv_report(graph.isolated_stops(model.stops, model.stop_routes), os.path.join(base, "isolated_stops"))
     summary_path = os.path.join(base, "network_summary")
-    summary = graph.network_summary(model.stops, model.routes, model.stop_routes, table)
-    sinks.write_csv_report(summary.coalesce(1), summary_path)
+    outputs = {
+        "connected_components": table,
+        "top_transfer_hubs": reports.top_transfer_hubs(model.stops, model.stop_routes),
+        "network_top_routes": graph.network_top_routes(model.stop_routes),
+        "route_connections": reports.route_connections(pair_counts(model)),
+        "isolated_stops": graph.isolated_stops(model.stops, model.stop_routes),
+        "network_summary": graph.network_summary(model.stops, model.routes, model.stop_routes, table).coalesce(1),
+    }
+    run_all([(name, lambda n=name, df=df: sinks.write_csv_report(df, os.path.join(base, n)))
+             for name, df in outputs.items()])
     return spark.read.schema(NETWORK_SUMMARY).option("header", True).csv(summary_path)
 
 

@@ -76,7 +76,7 @@ class StopModel:
         level = StorageLevel.MEMORY_AND_DISK
         return StopModel(
             feed=self.feed,
-            parsed=self.parsed,
+            parsed=self.parsed.persist(level) if self.parsed is not None else None,
             stops=self.stops.persist(level),
             stop_routes=self.stop_routes.persist(level),
             routes=self.routes.persist(level),
@@ -87,8 +87,8 @@ class StopModel:
 
     def release(self) -> None:
         """Drop every cached table and derived frame of this model."""
-        for df in (self.stops, self.stop_routes, self.routes, self.data_quality_issues, self.rejected_rows,
-                   *[d for d in self.derived.values() if isinstance(d, DataFrame)]):
+        for df in (self.parsed, self.stops, self.stop_routes, self.routes, self.data_quality_issues,
+                   self.rejected_rows, *[d for d in self.derived.values() if isinstance(d, DataFrame)]):
             if df is not None:
                 df.unpersist()
         self.derived.clear()
