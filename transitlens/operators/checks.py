@@ -218,6 +218,11 @@ def check_reports(results: dict[str, DataFrame], top_limit: int = 10) -> DataFra
 
     Each report is read once: its key check (rows minus distinct keys) and row rules share one aggregate.
     """
+    return _union(report_check_frames(results, top_limit))
+
+
+def report_check_frames(results: dict[str, DataFrame], top_limit: int = 10) -> list[DataFrame]:
+    """The checks of `check_reports` as separate frames, one per report (and one per cross-report rule)."""
     frames = []
     for name, keys in REPORT_KEYS.items():
         if name not in results:
@@ -234,7 +239,7 @@ def check_reports(results: dict[str, DataFrame], top_limit: int = 10) -> DataFra
         single = d.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") < 2)
         frames.append(_count(single).select(F.lit("duplicate_name_stops_repeat").alias("check_name"),
                                             F.col("n").cast("long").alias("violations"), F.lit(ERROR).alias("severity")))
-    return _union(frames)
+    return frames
 
 
 def raise_on_errors(report: DataFrame) -> None:

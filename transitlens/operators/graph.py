@@ -4,8 +4,8 @@ Components are found on the route graph, which is much smaller than the stop gra
 its routes to its smallest route (linear in the bridge), the route graph is solved with alternating
 large-star and small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
 then stops map back through their smallest route. Stops without routes are their own components. Each
-round is checkpointed to the shared checkpoint folder, so lineage stays short and lost executors only
-cost the current round. The loop runs until every component is a star, with no cap on path length.
+round is written to the shared checkpoint folder and read back, so lineage stays short and lost executors
+only cost the current round. The loop runs until every component is a star, with no cap on path length.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.numbering import sequential_ids, width_bucket
-from transitlens.session import checkpoint_root
+from transitlens.session import materialize, remove_materialized
 
 MAX_ROUNDS = 500
 
@@ -67,16 +67,22 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def route_roots(bridge: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(route_number, root): root is the smallest route (text order) of the route's component."""
-    checkpoint_root(bridge.sparkSession)
+    """(route_number, root): root is the smallest route (text order) of the route's component.
+
+    Each round's edges are written once to the checkpoint folder and read back, which bounds the lineage;
+    a round's files are removed once the next round has been written.
+    """
+    spark = bridge.sparkSession
     first = bridge.groupBy("stop_id").agg(F.min("route_number").alias("first_route"))
     links = bridge.join(first, "stop_id").select("route_number", "first_route")
-    edges = _normalized(links, "route_number", "first_route").checkpoint()
+    edges, path = materialize(_normalized(links, "route_number", "first_route"), "component-edges")
     rounds = 0
     while not _is_star_forest(edges):
         if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges, next_path = materialize(_small_star(_large_star(edges)), "component-edges")
+        remove_materialized(spark, path)
+        path = next_path
         rounds += 1
     routes = bridge.select("route_number").distinct()
     return routes.join(edges.select(F.col("u").alias("route_number"), F.col("v").alias("root")), "route_number", "left") \
@@ -96,18 +102,18 @@ class Components:
             F.min("stop_id").alias("key"), F.count(F.lit(1)).alias("stop_count"), F.sum("degree").alias("edge_count")
         )
         routes_by_root = roots.groupBy("root").agg(F.count(F.lit(1)).alias("route_count"))
-        linked = by_root.join(routes_by_root, "root").select(
+        linked, _ = materialize(by_root.join(routes_by_root, "root").select(
             "root", "key", "stop_count", "route_count", "edge_count"
-        ).checkpoint()
+        ), "component-sizes")
         lonely = stops.join(bridge.select("stop_id"), "stop_id", "left_anti").select(
             F.lit(None).cast("string").alias("root"), F.col("stop_id").alias("key"), F.lit(1).cast("long").alias("stop_count"),
             F.lit(0).cast("long").alias("route_count"), F.lit(0).cast("long").alias("edge_count"),
         )
         sized = linked.unionByName(lonely).withColumn("node_count", F.col("stop_count") + F.col("route_count"))
-        self.components = sequential_ids(
+        self.components, _ = materialize(sequential_ids(
             sized, [F.col("node_count").desc(), F.col("key")],
             [-F.col("node_count"), width_bucket(F.col("key"))], "component_id",
-        ).checkpoint()
+        ), "components")
         self.stop_roots = stop_roots
         self.route_roots = roots
         self.stops = stops

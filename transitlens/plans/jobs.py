@@ -230,7 +230,7 @@ def advanced_views(model: StopModel, out_dir: str) -> DataFrame:
         results[query].createOrReplaceTempView(view)
     counts = run_all([(view, lambda v=view: sinks.write_csv_report(spark.table(v), os.path.join(out_dir, "views", v)))
                       for view in ADVANCED_VIEWS])
-    checks.raise_on_errors(checks.check_reports(results))
+    checks.raise_on_errors(evaluate_checks(checks.report_check_frames(results)))
     return _counts_frame(spark, VIEW_COUNTS, counts)
 
 
@@ -281,7 +281,10 @@ def bipartite_network_job(model: StopModel, out_dir: str) -> DataFrame:
 # Validation
 
 def validation_report(model: StopModel) -> DataFrame:
-    """Every integrity, domain, count, network and report check as (check_name, violations, severity) rows."""
+    """Every integrity, domain, count, network and report check as (check_name, violations, severity) rows.
+
+    The checks run as separate concurrent jobs; only their result rows (a few dozen) reach the driver.
+    """
     m = model
     tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
               "data_quality_issues": m.data_quality_issues, "rejected_rows": m.rejected_rows}
@@ -298,14 +301,18 @@ def validation_report(model: StopModel) -> DataFrame:
         routeless,
         checks.check_network(m.stop_routes, graph.bipartite_edges(m.stop_routes), m.routes,
                              graph.route_metrics(connections)),
-        checks.check_reports(report_results(m)),
+        *checks.report_check_frames(report_results(m)),
     ]
     if m.parsed is not None:
         frames.append(checks.check_row_counts(m.parsed, m.stops, m.rejected_rows))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return evaluate_checks(frames)
+
+
+def evaluate_checks(frames: list[DataFrame]) -> DataFrame:
+    """Run independent check queries side by side and gather their few result rows into one small frame."""
+    spark = frames[0].sparkSession
+    rows = run_all([(str(i), lambda f=f: f.collect()) for i, f in enumerate(frames)])
+    return spark.createDataFrame([tuple(r) for part in rows.values() for r in part], schemas.CHECK_RESULT)
 
 
 def validate_outputs(model: StopModel, out_dir: str, fail: bool = True) -> DataFrame:

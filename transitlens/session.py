@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -44,3 +44,22 @@ def output_root(spark: SparkSession) -> str:
 def fresh_subdir(root: str, name: str) -> str:
     """A new, unique folder name under `root` for one run's outputs."""
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """Write `df` once as Parquet under the checkpoint folder and return (a frame reading it back, its path).
+
+    This cuts the lineage like a checkpoint, but computes the frame only once: the write is the only job,
+    and later readers scan the files.
+    """
+    spark = df.sparkSession
+    path = fresh_subdir(os.path.join(checkpoint_root(spark).rstrip("/"), "tables"), label)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_materialized(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by `materialize` in this run, once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
