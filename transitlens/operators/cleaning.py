@@ -18,6 +18,7 @@ from transitlens.functions import (
     valid_routes,
 )
 from transitlens.operators.numbering import DEFAULT_BUCKET_WIDTH, sequential_ids, width_bucket
+from transitlens.sources.tables import spread
 
 
 def parse_feed(feed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
@@ -27,7 +28,7 @@ def parse_feed(feed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
     untrimmed), name (trimmed), stop_id, latitude, longitude, has_valid_coordinate, valid_routes,
     invalid_routes, and the blank flags id_blank, name_blank, lat_blank, lon_blank, routes_blank.
     """
-    feed = spread(feed)
+    feed = spread(feed, "source_row_number")
     raw = feed.select(
         F.col("source_row_number"),
         null_cell(F.col("durak_id"), cfg.na_tokens).alias("raw_id"),
@@ -63,19 +64,6 @@ def parse_feed(feed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
     )
 
 
-def spread(feed: DataFrame) -> DataFrame:
-    """The feed over at least as many partitions as the cluster has cores.
-
-    A feed stored as one or a few files is read by as many tasks; spreading it by its record number (a
-    deterministic hash, so a recomputed task gets the same rows) lets every core parse. A feed already split
-    into enough partitions is left as it is, with no shuffle.
-    """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    if feed.rdd.getNumPartitions() >= cores:
-        return feed
-    return feed.repartition(cores, "source_row_number")
-
-
 def parsed_stop_ids(parsed: DataFrame) -> DataFrame:
     """source_row_number, raw_id and stop_id of every feed row."""
     return parsed.select("source_row_number", "raw_id", "stop_id")

@@ -61,9 +61,10 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every node points to exactly one parent and no parent has a parent of its own."""
-    several = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1)
-    chained = e.select("v").join(e.select(F.col("u").alias("v")), "v", "left_semi").limit(1)
-    return several.unionByName(chained.select(F.col("v").alias("u"), F.lit(0).cast("long").alias("n"))).isEmpty()
+    several = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
+    chained = e.select("v").join(e.select(F.col("u").alias("v")), "v", "left_semi").select(F.col("v").alias("u"))
+    # One counting job; a limit-based emptiness test would scan partitions in growing batches of jobs.
+    return several.unionByName(chained).count() == 0
 
 
 def route_roots(bridge: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

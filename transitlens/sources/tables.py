@@ -35,3 +35,16 @@ def read_run_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_metrics", schemas.RUN_METRICS)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """`df` over at least as many partitions as the cluster has cores.
+
+    A table stored as one or a few files is read by as many tasks; spreading it by a hash of `key` (so a
+    recomputed task gets the same rows) lets every core work on it. A table already split into enough
+    partitions is returned as it is, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
