@@ -29,6 +29,13 @@ CASES = {
     "data_quality_issues": (q.data_quality_issues, clean_sql.DATA_QUALITY_ISSUES_SQL),
     "count_feed_records": (q.count_feed_records, clean_sql.COUNT_FEED_RECORDS_SQL),
     "model_counts": (q.model_counts, clean_sql.MODEL_COUNTS_SQL),
+    "total_stops": (q.total_stops, report_sql.TOTAL_STOPS_SQL),
+    "valid_coordinate_stops": (q.valid_coordinate_stops, report_sql.VALID_COORDINATE_STOPS_SQL),
+    "invalid_coordinate_stops": (q.invalid_coordinate_stops, report_sql.INVALID_COORDINATE_STOPS_SQL),
+    "stops_without_routes": (q.stops_without_routes, report_sql.STOPS_WITHOUT_ROUTES_SQL),
+    "total_unique_routes": (q.total_unique_routes, report_sql.TOTAL_UNIQUE_ROUTES_SQL),
+    "total_stop_route_relations": (q.total_stop_route_relations, report_sql.TOTAL_STOP_ROUTE_RELATIONS_SQL),
+    "total_quality_issues": (q.total_quality_issues, report_sql.TOTAL_QUALITY_ISSUES_SQL),
     "kpis": (q.kpis, report_sql.KPIS_SQL),
     "stop_route_counts": (q.stop_route_counts, report_sql.STOP_ROUTE_COUNTS_SQL),
     "route_stop_counts": (q.route_stop_counts, report_sql.ROUTE_STOP_COUNTS_SQL),

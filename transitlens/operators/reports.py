@@ -238,6 +238,11 @@ def single_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
+def flag_count(stops: DataFrame, flag: int, name: str) -> DataFrame:
+    """One row: the number of stops whose coordinate flag equals `flag`, under `name`."""
+    return stops.agg(F.count_if(F.col("has_valid_coordinate") == flag).cast("long").alias(name))
+
+
 def stop_degree_distribution(stops: DataFrame, bridge: DataFrame) -> DataFrame:
     """How many stops have each route count, zero included; by route count."""
     return (

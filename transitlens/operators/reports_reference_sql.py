@@ -129,3 +129,14 @@ SELECT (SELECT count(*) FROM metrics) AS route_count, (SELECT count(*) FROM pair
         ORDER BY connected_route_count DESC, total_shared_stop_count DESC, route_number LIMIT 1) AS max_connected_route,
        (SELECT connected_route_count FROM metrics
         ORDER BY connected_route_count DESC, total_shared_stop_count DESC, route_number LIMIT 1) AS max_connection_degree"""
+
+TOTAL_STOPS_SQL = _M + "SELECT CAST(count(*) AS BIGINT) AS total_stops FROM stops"
+VALID_COORDINATE_STOPS_SQL = _M + """
+SELECT CAST(count(*) FILTER (WHERE has_valid_coordinate = 1) AS BIGINT) AS valid_coordinate_stops FROM stops"""
+INVALID_COORDINATE_STOPS_SQL = _M + """
+SELECT CAST(count(*) FILTER (WHERE has_valid_coordinate = 0) AS BIGINT) AS invalid_coordinate_stops FROM stops"""
+STOPS_WITHOUT_ROUTES_SQL = _M + """
+SELECT CAST(count(*) AS BIGINT) AS stops_without_routes FROM stops WHERE stop_id NOT IN (SELECT stop_id FROM bridge)"""
+TOTAL_UNIQUE_ROUTES_SQL = _M + "SELECT CAST(count(*) AS BIGINT) AS total_unique_routes FROM routes"
+TOTAL_STOP_ROUTE_RELATIONS_SQL = _M + "SELECT CAST(count(*) AS BIGINT) AS total_stop_route_relations FROM bridge"
+TOTAL_QUALITY_ISSUES_SQL = _M + "SELECT CAST(count(*) AS BIGINT) AS total_quality_issues FROM issues"

@@ -137,10 +137,8 @@ def named_report_frames(m: StopModel) -> list[tuple[str, DataFrame]]:
     shared = report_results(m)
     return [
         ("total_stops", reports.single_count(s, "total_stops")),
-        ("valid_coordinate_stops", s.agg(F.count_if(F.col("has_valid_coordinate") == 1).cast("long")
-                                         .alias("valid_coordinate_stops"))),
-        ("invalid_coordinate_stops", s.agg(F.count_if(F.col("has_valid_coordinate") == 0).cast("long")
-                                           .alias("invalid_coordinate_stops"))),
+        ("valid_coordinate_stops", reports.flag_count(s, 1, "valid_coordinate_stops")),
+        ("invalid_coordinate_stops", reports.flag_count(s, 0, "invalid_coordinate_stops")),
         ("stops_without_routes", reports.single_count(reports.stops_without_routes(s, b), "stops_without_routes")),
         ("total_unique_routes", reports.single_count(m.routes, "total_unique_routes")),
         ("total_stop_route_relations", reports.single_count(b, "total_stop_route_relations")),
@@ -352,7 +350,8 @@ def end_to_end_refresh(feed: DataFrame, out_dir: str, stage_hook=None) -> DataFr
 
     Returns one row: run_status and the eight record counts (null when not yet known). A run summary with
     status, counts and stage durations is written under `out_dir/run_summary` in every case. A rerun
-    rebuilds everything from the feed and replaces every output. `stage_hook(name)` runs before each stage.
+    rebuilds everything from the feed and replaces every output. `stage_hook(name)` runs at the start of each
+    stage (for logging or job grouping); if it raises, that stage fails.
     """
     spark = feed.sparkSession
     log = RunLog()
@@ -360,10 +359,10 @@ def end_to_end_refresh(feed: DataFrame, out_dir: str, stage_hook=None) -> DataFr
     model = built
     try:
         for stage in STAGES:
-            if stage_hook is not None:
-                stage_hook(stage)
             start = time.time()
             try:
+                if stage_hook is not None:
+                    stage_hook(stage)
                 if stage == "named_reports":
                     # Reports and later stages read the stored tables, as a separate reporting run would.
                     model = stored_model(spark, os.path.join(out_dir, "tables"), built)

@@ -402,3 +402,34 @@ def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.end_to_end_refresh(read_stop_feed(spark, tables_dir),
                                    os.path.join(job_dir(spark, tables_dir), "refresh"))
+
+
+# One-row counts of the named reports
+
+def total_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.single_count(model_for(spark, tables_dir).stops, "total_stops")
+
+
+def valid_coordinate_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.flag_count(model_for(spark, tables_dir).stops, 1, "valid_coordinate_stops")
+
+
+def invalid_coordinate_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.flag_count(model_for(spark, tables_dir).stops, 0, "invalid_coordinate_stops")
+
+
+def stops_without_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = model_for(spark, tables_dir)
+    return reports.single_count(reports.stops_without_routes(m.stops, m.stop_routes), "stops_without_routes")
+
+
+def total_unique_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.single_count(model_for(spark, tables_dir).routes, "total_unique_routes")
+
+
+def total_stop_route_relations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.single_count(model_for(spark, tables_dir).stop_routes, "total_stop_route_relations")
+
+
+def total_quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.single_count(model_for(spark, tables_dir).data_quality_issues, "total_quality_issues")
