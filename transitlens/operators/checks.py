@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlens import schemas
 from transitlens.config import DEFAULT, FeedConfig
 from transitlens.functions import trim_ws
+from transitlens.operators.scalars import side_by_side
 
 ERROR = "error"
 WARNING = "warning"
@@ -96,7 +97,7 @@ def check_domains(stops: DataFrame, routes: DataFrame, bridge: DataFrame, reject
         F.col("has_valid_coordinate").isNull() | ~F.col("has_valid_coordinate").isin(0, 1)), ERROR)])
     r = routes.agg(F.count_if(blank(F.col("route_number"))).alias("a"))
     b = bridge.agg(F.count_if(blank(F.col("route_number"))).alias("b"))
-    blanks = r.crossJoin(b).select(F.lit("routes_blank").alias("check_name"),
+    blanks = side_by_side([r, b]).select(F.lit("routes_blank").alias("check_name"),
                                    (F.col("a") + F.col("b")).cast("long").alias("violations"), F.lit(ERROR).alias("severity"))
     lineage = _rows(rejected, [("rejected_rows_lineage", F.count_if(F.col("source_row_number").isNull()), ERROR)])
     return _union([flag, blanks, lineage])
@@ -118,7 +119,7 @@ def check_routeless_stops(stops: DataFrame, bridge: DataFrame, issues: DataFrame
     from transitlens import config as C
     routeless = _count(stops.join(bridge.select("stop_id"), "stop_id", "left_anti")).select(F.col("n").alias("routeless_stops"))
     logged = issues.agg(F.count_if(F.col("issue_type").isin(C.ISSUE_MISSING_ROUTES, C.ISSUE_BAD_ROUTE)).alias("route_issues"))
-    return routeless.crossJoin(logged).select(
+    return side_by_side([routeless, logged]).select(
         F.col("routeless_stops").cast("long").alias("routeless_stops"),
         F.col("route_issues").cast("long").alias("route_issues"),
         (F.col("route_issues") - F.col("routeless_stops")).cast("long").alias("difference"),
@@ -134,7 +135,7 @@ def check_row_counts(parsed: DataFrame, stops: DataFrame, rejected: DataFrame) -
     )
     s = _count(stops).select(F.col("n").alias("stop_rows"))
     r = _count(rejected).select(F.col("n").alias("rejected_rows"))
-    row = feed.crossJoin(s).crossJoin(r)
+    row = side_by_side([feed, s, r])
     return _union([
         row.select(F.lit("feed_rows_unaccounted").alias("check_name"),
                    F.abs(F.col("feed_rows") - F.col("parsed_rows") - F.col("rejected_rows")).cast("long").alias("violations"),
@@ -149,7 +150,7 @@ def check_edges(bridge: DataFrame, edges: DataFrame) -> DataFrame:
     """edges_vs_bridge: the graph must hold exactly one edge per bridge row."""
     e = _count(edges).select(F.col("n").alias("edges"))
     b = _count(bridge).select(F.col("n").alias("bridge"))
-    return e.crossJoin(b).select(F.lit("edges_vs_bridge").alias("check_name"),
+    return side_by_side([e, b]).select(F.lit("edges_vs_bridge").alias("check_name"),
                                  F.abs(F.col("edges") - F.col("bridge")).cast("long").alias("violations"),
                                  F.lit(ERROR).alias("severity"))
 
@@ -178,7 +179,7 @@ def set_difference_violations(name: str, left: DataFrame, right: DataFrame) -> D
     """Rows in one frame but not the other (multiset, both ways)."""
     a = _count(left.exceptAll(right)).select(F.col("n").alias("a"))
     b = _count(right.exceptAll(left)).select(F.col("n").alias("b"))
-    return a.crossJoin(b).select(F.lit(name).alias("check_name"), (F.col("a") + F.col("b")).cast("long").alias("violations"),
+    return side_by_side([a, b]).select(F.lit(name).alias("check_name"), (F.col("a") + F.col("b")).cast("long").alias("violations"),
                                  F.lit(ERROR).alias("severity"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.numbering import sequential_ids, width_bucket
+from transitlens.operators.scalars import side_by_side
 from transitlens.session import materialize, remove_materialized
 
 MAX_ROUNDS = 500
@@ -152,7 +153,7 @@ def network_summary(stops: DataFrame, routes: DataFrame, bridge: DataFrame, comp
         F.coalesce(F.max("node_count"), F.lit(0)).alias("largest_component_size"),
     )
     lonely = stops.join(bridge.select("stop_id"), "stop_id", "left_anti").agg(F.count(F.lit(1)).alias("isolated_nodes"))
-    row = s.crossJoin(r).crossJoin(e).crossJoin(c).crossJoin(lonely).select(
+    row = side_by_side([s, r, e, c, lonely]).select(
         (F.col("stop_nodes") + F.col("route_nodes")).alias("total_nodes"), "stop_nodes", "route_nodes", "total_edges",
         "connected_components", "largest_component_size", "isolated_nodes",
     )
@@ -200,7 +201,7 @@ def route_network_summary(connections: DataFrame, metrics: DataFrame) -> DataFra
     )
     m = metrics.agg(F.count(F.lit(1)).alias("route_count"), best.alias("best"))
     c = connections.agg(F.count(F.lit(1)).alias("connection_count"))
-    return m.crossJoin(c).select(
+    return side_by_side([m, c]).select(
         F.col("route_count").cast("long").alias("route_count"),
         F.col("connection_count").cast("long").alias("connection_count"),
         F.col("best.route_number").try_cast("long").alias("max_connected_route"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from transitlens.functions import natural_route_key, numeric_route_key
 from transitlens.operators.numbering import dense_rank_desc
 from transitlens.operators.pairs import route_pair_counts, stop_route_pairs
+from transitlens.operators.scalars import side_by_side
 
 STOP_COLUMNS = ["stop_id", "stop_name", "latitude", "longitude", "has_valid_coordinate"]
 
@@ -219,7 +220,7 @@ def top_route_pairs(pair_counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def kpis(stops: DataFrame, routes: DataFrame, bridge: DataFrame, issues: DataFrame) -> DataFrame:
-    """Dashboard figures in one row; each is a one-row aggregate, so the cross join is of single rows."""
+    """Dashboard figures in one row, each a global aggregate of its own table."""
     s = stops.agg(
         F.count(F.lit(1)).alias("total_stops"),
         F.count_if(F.col("has_valid_coordinate") == 1).alias("valid_coordinate_stops"),
@@ -227,7 +228,7 @@ def kpis(stops: DataFrame, routes: DataFrame, bridge: DataFrame, issues: DataFra
     r = routes.agg(F.count(F.lit(1)).alias("total_routes"))
     w = stops_without_routes(stops, bridge).agg(F.count(F.lit(1)).alias("stops_without_routes"))
     q = issues.agg(F.count(F.lit(1)).alias("total_quality_issues"))
-    return s.crossJoin(r).crossJoin(w).crossJoin(q).select(
+    return side_by_side([s, r, w, q]).select(
         *[F.col(c).cast("long").alias(c) for c in
           ("total_stops", "total_routes", "valid_coordinate_stops", "stops_without_routes", "total_quality_issues")]
     )

@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from transitlens import schemas
 from transitlens.operators import checks, cleaning, graph, lookups, reports
+from transitlens.operators.scalars import side_by_side
 from transitlens.plans.model import StopModel
 from transitlens.plans.parallel import run_all
 from transitlens.sources import sinks
@@ -53,7 +54,7 @@ def model_counts(m: StopModel) -> DataFrame:
     routes = m.routes.agg(F.count(F.lit(1)).alias("unique_route_count"))
     bridge = m.stop_routes.agg(F.count(F.lit(1)).alias("stop_route_relation_count"))
     issues = m.data_quality_issues.agg(F.count(F.lit(1)).alias("data_quality_issue_count"))
-    row = raw.crossJoin(stops).crossJoin(rejected).crossJoin(routes).crossJoin(bridge).crossJoin(issues)
+    row = side_by_side([raw, stops, rejected, routes, bridge, issues])
     return row.select(*[F.col(n).cast("long").alias(n) for n in COUNT_NAMES])
 
 
