@@ -134,3 +134,19 @@ def test_fill_name_and_exact_names(spark):
     from transitlens.operators import reports
     names = [tuple(r) for r in reports.duplicate_stop_names(stops).collect()]
     assert names == [("Lale Parkı", 2)]
+
+
+def test_stop_name_variants(spark):
+    import unicodedata
+    from transitlens.operators import reports
+    # Dotless ı is a letter of its own, so "Parkı" and "PARKI" stay apart; "Parki" and "PARKI" do not.
+    names = ["Lale Parki", "LALE PARKI", "Lale Parki", unicodedata.normalize("NFD", "Çarşı Meydanı"),
+             "Çarşı Meydanı", "çarşı meydanı", "Hill", "Lale Parkı"]
+    stops = spark.createDataFrame([(i, n, None, None, 0) for i, n in enumerate(names)], schemas.STOPS)
+    got = [tuple(r) for r in reports.stop_name_variants(stops).collect()]
+    nfd = unicodedata.normalize("NFD", "Çarşı Meydanı")
+    expected_ca = sorted([nfd, "Çarşı Meydanı", "çarşı meydanı"])
+    assert got == [
+        (expected_ca[0], 3, 3, " | ".join(expected_ca)),
+        ("LALE PARKI", 2, 3, "LALE PARKI | Lale Parki"),
+    ]

@@ -73,3 +73,24 @@ def test_stream_keeps_late_captures_and_drops_repeats_across_restarts(spark, scr
     start_probe_stream(spark, landing, table, ckpt).awaitTermination()
     got = sorted((r.capture_id, r.response_shape, r.error_type) for r in read_probe_table(spark, table).collect())
     assert got == [(1, "empty", None), (2, "empty", None), (3, "none", None), (4, None, "Timeout")]
+
+
+def test_capture_latency_by_stop_matches_exact_figures(spark, odd_dir):
+    from tests.conftest import duck_over
+    from transitlens.operators.responses_reference_sql import CAPTURE_LATENCY_EXACT_SQL
+    from transitlens.plans import queries as q
+    got = {r.stop: r for r in q.capture_latency_by_stop(spark, odd_dir).collect()}
+    want = duck_over(odd_dir).execute(CAPTURE_LATENCY_EXACT_SQL).fetchall()
+    assert len(got) == len(want)
+    for stop, captures, failed, mean, mx, median, p95 in want:
+        r = got[stop]
+        assert (r.captures, r.failed_captures) == (captures, failed)
+        assert r.failure_rate == failed / captures
+        if mean is None:
+            assert r.mean_response_time_ms is None and r.p95_response_time_ms is None
+            continue
+        assert abs(r.mean_response_time_ms - mean) < 1e-6 and r.max_response_time_ms == mx
+        # Approximate percentiles lie within the observed range and near the exact ones.
+        assert r.median_response_time_ms <= mx and r.p95_response_time_ms <= mx
+        if captures >= 50:
+            assert abs(r.p95_response_time_ms - p95) <= 0.1 * p95 + 50

@@ -78,3 +78,33 @@ def response_shape_summary(captures: DataFrame) -> DataFrame:
         F.count_distinct("stop").cast("long").alias("distinct_stops"),
         F.avg("response_time_ms").alias("mean_response_time_ms"),
     ).orderBy("response_shape", "error_type")
+
+
+def capture_latency_by_stop(captures: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per stop asked (trimmed ID): captures, failed captures, failure rate and latency figures.
+
+    Repeated deliveries count once. A capture failed when no response came or its status is 400 or more.
+    Latency figures are over responses with a time: mean and maximum exactly, median and 95th percentile
+    with Spark's approximate percentile (relative rank error about 1/`accuracy`), whose partial summaries
+    merge map-side, so a stop asked in a large share of all requests costs no more than any other.
+    """
+    from transitlens.functions import trim_ws
+    once = captures.dropDuplicates(["capture_id"])
+    failed = F.col("transport_error").isNotNull() | F.col("http_status_code").isNull() | (
+        F.col("http_status_code") >= 400)
+    ms = F.col("response_time_ms")
+    return (
+        once.groupBy(trim_ws(F.col("durak_id")).alias("stop"))
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("captures"),
+            F.count_if(failed).cast("long").alias("failed_captures"),
+            F.avg(ms).alias("mean_response_time_ms"),
+            F.max(ms).alias("max_response_time_ms"),
+            F.percentile_approx(ms, 0.5, accuracy).alias("median_response_time_ms"),
+            F.percentile_approx(ms, 0.95, accuracy).alias("p95_response_time_ms"),
+        )
+        .withColumn("failure_rate", F.col("failed_captures") / F.col("captures"))
+        .select("stop", "captures", "failed_captures", "failure_rate", "mean_response_time_ms",
+                "max_response_time_ms", "median_response_time_ms", "p95_response_time_ms")
+        .orderBy(F.col("captures").desc(), "stop")
+    )

@@ -64,3 +64,17 @@ SELECT o.response_shape, o.error_type, CAST(count(DISTINCT o.capture_id) AS BIGI
             chr(8287)||chr(12288))) AS BIGINT) AS distinct_stops,
        avg(o.response_time_ms) AS mean_response_time_ms
 FROM once o GROUP BY o.response_shape, o.error_type"""
+
+# Exact columns of the latency profile (the percentiles are approximate and are compared with a tolerance).
+CAPTURE_LATENCY_EXACT_SQL = """
+WITH once AS (SELECT * FROM arrival_captures QUALIFY row_number() OVER (PARTITION BY capture_id) = 1)
+SELECT trim(durak_id, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)||
+            chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)||chr(8197)||
+            chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)||chr(8239)||chr(8287)||
+            chr(12288)) AS stop,
+       CAST(count(*) AS BIGINT) AS captures,
+       CAST(count(*) FILTER (WHERE transport_error IS NOT NULL OR http_status_code IS NULL OR http_status_code >= 400)
+            AS BIGINT) AS failed_captures,
+       avg(response_time_ms) AS mean_response_time_ms, max(response_time_ms) AS max_response_time_ms,
+       quantile_cont(response_time_ms, 0.5) AS exact_median, quantile_cont(response_time_ms, 0.95) AS exact_p95
+FROM once GROUP BY 1"""

@@ -433,3 +433,11 @@ def total_stop_route_relations(spark: SparkSession, tables_dir: str) -> DataFram
 
 def total_quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.single_count(model_for(spark, tables_dir).data_quality_issues, "total_quality_issues")
+
+
+def stop_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.stop_name_variants(model_for(spark, tables_dir).stops)
+
+
+def capture_latency_by_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return responses.capture_latency_by_stop(read_arrival_captures(spark, tables_dir))
