@@ -34,10 +34,8 @@ def test_single_partition_only_after_an_aggregate(spark, small_dir, name):
 
 def test_lookup_filter_reaches_the_scan(spark, small_dir):
     from transitlens.sources.tables import read_stop_feed
-    from transitlens.functions import trim_ws
     from pyspark.sql import functions as F
     df = read_stop_feed(spark, small_dir).where(F.col("source_row_number") == 10).select("durak_id")
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(source_row_number), EqualTo(source_row_number,10)]" in text
     assert "ReadSchema: struct<source_row_number:bigint,durak_id:string>" in text
-    assert trim_ws is not None
