@@ -71,10 +71,11 @@ def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
     with its coordinates. The model's tables are persisted, so the checks and the writes share one computation.
     """
     m = model.persisted()
-    report = (checks.check_keys(m.stops, m.stop_routes, m.routes)
-              .unionByName(checks.check_foreign_keys(m.stops, m.stop_routes, m.routes))
-              .unionByName(checks.check_coordinates(m.stops)))
-    checks.raise_on_errors(report)
+    checks.raise_on_errors(evaluate_checks([
+        checks.check_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_coordinates(m.stops),
+    ]))
     tables = {"stops": m.stops, "stop_routes": m.stop_routes, "data_quality_issues": m.data_quality_issues,
               "rejected_rows": m.rejected_rows}
     counts = run_all([(name, lambda n=name, df=df: sinks.write_parquet(df, table_path(out_dir, n)))
@@ -89,9 +90,10 @@ def load_model_tables(model: StopModel, out_dir: str) -> DataFrame:
     compared with the counts observed while writing, and a difference raises.
     """
     m = model.persisted()
-    report = checks.check_keys(m.stops, m.stop_routes, m.routes).unionByName(
-        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes))
-    checks.raise_on_errors(report)
+    checks.raise_on_errors(evaluate_checks([
+        checks.check_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
+    ]))
     spark = m.stops.sparkSession
     tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
               "data_quality_issues": m.data_quality_issues}
@@ -229,10 +231,15 @@ def advanced_views(model: StopModel, out_dir: str) -> DataFrame:
         results[query].createOrReplaceTempView(view)
     counts = run_all([(view, lambda v=view: sinks.write_csv_report(spark.table(v), os.path.join(out_dir, "views", v)))
                       for view in ADVANCED_VIEWS])
-    checks.raise_on_errors(evaluate_checks(checks.report_check_frames(results)))
+    checks.raise_on_errors(report_checks(model))
     return _counts_frame(spark, VIEW_COUNTS, counts)
 
 
+def report_checks(m: StopModel) -> DataFrame:
+    """The report and view checks of a model, evaluated once: the reports are kept and never change."""
+    return m.memo("report_checks", lambda: evaluate_checks(checks.report_check_frames(report_results(m))))
+
+
 # Graph jobs
 
 def route_network_job(model: StopModel, out_dir: str) -> DataFrame:
@@ -300,11 +307,10 @@ def validation_report(model: StopModel) -> DataFrame:
         routeless,
         checks.check_network(m.stop_routes, graph.bipartite_edges(m.stop_routes), m.routes,
                              graph.route_metrics(connections)),
-        *checks.report_check_frames(report_results(m)),
     ]
     if m.parsed is not None:
         frames.append(checks.check_row_counts(m.parsed, m.stops, m.rejected_rows))
-    return evaluate_checks(frames)
+    return evaluate_checks(frames).unionByName(report_checks(m))
 
 
 def evaluate_checks(frames: list[DataFrame]) -> DataFrame:

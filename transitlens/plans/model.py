@@ -87,9 +87,12 @@ class StopModel:
 
     def release(self) -> None:
         """Drop every cached table and derived frame of this model."""
+        derived = []
+        for value in self.derived.values():
+            derived.extend(value.values() if isinstance(value, dict) else [value])
         for df in (self.parsed, self.stops, self.stop_routes, self.routes, self.data_quality_issues,
-                   self.rejected_rows, *[d for d in self.derived.values() if isinstance(d, DataFrame)]):
-            if df is not None:
+                   self.rejected_rows, *derived):
+            if isinstance(df, DataFrame):
                 df.unpersist()
         self.derived.clear()
 
