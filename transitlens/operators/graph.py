@@ -42,15 +42,22 @@ def bipartite_edges(bridge: DataFrame) -> DataFrame:
     )
 
 
+def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Edges as (u, v) with u > v, self-loops dropped; repeats kept."""
+    return edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col("u") != F.col("v"))
+
+
 def _normalized(edges: DataFrame, a: str, b: str) -> DataFrame:
-    return edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col("u") != F.col("v")).distinct()
+    return _oriented(edges, a, b).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
+    """Large-star step. Its output may repeat an edge (at most two rows per input edge); the small-star step
+    that always follows removes repeats, so no separate shuffle is spent on them here."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     linked = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _normalized(linked, "a", "b")
+    return _oriented(linked, "a", "b")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
