@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Up to 18 ASCII digits: always a whole number that fits a signed 64-bit integer.
+_PLAIN = r"\A[0-9]{1,18}\z"
 # Optional sign, digits with an optional fraction, optional exponent; ASCII digits only.
 _NUMBER = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
@@ -32,4 +34,6 @@ def parse_stop_id(trimmed: Column) -> Column:
     )
     signed = F.concat(F.when(sign == F.lit("-"), F.lit("-")).otherwise(F.lit("")), digits)
     value = F.when(core == F.lit(""), F.lit(0).cast("bigint")).otherwise(signed.try_cast("bigint"))
-    return F.when(trimmed.isNotNull() & well_formed, value).otherwise(F.lit(None).cast("bigint"))
+    exact = F.when(trimmed.isNotNull() & well_formed, value).otherwise(F.lit(None).cast("bigint"))
+    # Plain digit strings, nearly every ID, take a direct cast; only the rest pay for the exact decimal reading.
+    return F.when(trimmed.rlike(_PLAIN), trimmed.try_cast("bigint")).otherwise(exact)
