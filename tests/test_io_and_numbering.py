@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlens import schemas
@@ -38,7 +39,7 @@ def test_raw_export_ingest(spark, scratch):
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
         f.write(text)
     with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
-        f.write("﻿DURAK_ID;DURAK_ADI;ENLEM;BOYLAM;DURAKTAN_GECEN_HATLAR\n10003;Üçüncü;38.4;27.1;5\n")
+        f.write("﻿sDURAK_ID;DURAK_ADI;ENLEM;BOYLAM;DURAKTAN_GECEN_HATLAR;EXTRA\n10003;Üçüncü;38.4;27.1;5;z\n")
     rows = [tuple(r) for r in read_raw_feed(spark, folder).orderBy("source_row_number").collect()]
     assert rows == [
         (2, "10001", 'Lale "Parkı"; Girişi', "38.41", "27.11", "21-910"),
@@ -69,3 +70,13 @@ def test_dense_rank_desc(spark):
 def test_parquet_writer_counts_rows(spark, scratch):
     df = spark.createDataFrame([(1, "a", 38.0, 27.0, 1)], schemas.STOPS)
     assert sinks.write_parquet(df, os.path.join(scratch, "stops")) == 1
+
+
+def test_raw_export_record_with_too_many_fields_fails(spark, scratch):
+    # A made-up export whose second record carries one field more than the header.
+    folder = os.path.join(scratch, "export")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("DURAK_ID;DURAK_ADI;ENLEM;BOYLAM;DURAKTAN_GECEN_HATLAR\n1;a;38.4;27.1;5\n2;b;38.4;27.1;5;9\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        read_raw_feed(spark, folder).collect()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from transitlens.operators.numbering import sequential_ids
 
@@ -34,21 +35,33 @@ def _clean_header(name: str) -> str:
 def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool = False) -> DataFrame:
     """Read one or more export files into (source_row_number, durak_id, ..., duraktan_gecen_hatlar).
 
-    Cells are read as text with no null detection, so NA tokens survive for the cleaning rules. A missing
-    required column raises. `multiline` allows quoted line breaks but makes each file one split.
+    Cells are read as text with no null detection, so NA tokens survive for the cleaning rules. All files
+    share one column layout, given by the header. A missing required column raises at once; a record with
+    more fields than the header makes any job that reads the feed fail, instead of being cut silently.
+    `multiline` allows quoted line breaks but makes each file one split.
     """
     reader = (
         spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
         .option("encoding", "UTF-8").option("inferSchema", False).option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
-    raw = reader.csv(paths)
-    renamed = raw.toDF(*[_clean_header(c) for c in raw.columns])
-    missing = [c for c in EXPORT_COLUMNS if c not in renamed.columns]
+    header = [_clean_header(c) for c in reader.csv(paths).columns]
+    missing = [c for c in EXPORT_COLUMNS if c not in header]
     if missing:
         raise ValueError(f"raw export lacks required columns: {missing}")
-    located = renamed.select(
-        *[F.col(src).alias(dst) for src, dst in EXPORT_COLUMNS.items()],
+    # One spare column past the header catches records with too many fields.
+    positions = StructType([StructField(f"_c{i}", StringType()) for i in range(len(header) + 1)])
+    raw = reader.schema(positions).option("enforceSchema", True).csv(paths)
+    spare = F.col(f"_c{len(header)}")
+    column = {name: F.col(f"_c{i}") for i, name in reversed(list(enumerate(header)))}
+    guarded_id = F.when(
+        spare.isNotNull(),
+        F.raise_error(F.concat(F.lit("export record has more fields than its header: "),
+                               F.col("_metadata.file_path"))).cast("string"),
+    ).otherwise(column["DURAK_ID"])
+    located = raw.select(
+        guarded_id.alias("durak_id"),
+        *[column[src].alias(dst) for src, dst in EXPORT_COLUMNS.items() if src != "DURAK_ID"],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_scan"),
