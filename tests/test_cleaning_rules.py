@@ -150,3 +150,37 @@ def test_stop_name_variants(spark):
         (expected_ca[0], 3, 3, " | ".join(expected_ca)),
         ("LALE PARKI", 2, 3, "LALE PARKI | Lale Parki"),
     ]
+
+
+def _exact_id(text: str):
+    """Stop ID by exact decimal arithmetic: whole values that fit 64 bits, else None."""
+    import re
+    from decimal import Decimal, InvalidOperation
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text):
+        return None
+    try:
+        value = Decimal(text)
+    except InvalidOperation:
+        return None
+    if value != value.to_integral_value():
+        return None
+    whole = int(value)
+    return whole if -(2 ** 63) <= whole < 2 ** 63 else None
+
+
+def test_stop_id_parser_against_exact_decimals(spark):
+    import random
+    rng = random.Random(11)
+    pieces = ["", "0", "7", "12", "007", "9223372036854775807", "9223372036854775808", "10000", "5"]
+    texts = set()
+    while len(texts) < 400:
+        sign = rng.choice(["", "", "-", "+"])
+        whole = rng.choice(pieces + [str(rng.randint(0, 10 ** rng.randint(1, 20)))])
+        frac = rng.choice(["", "", ".", ".0", ".00", ".5", ".25", "." + "0" * rng.randint(1, 25) + "1"])
+        exp = rng.choice(["", "", "", "e0", "e3", "E-2", "e+1", "e-30", "e25", "e400"])
+        text = sign + whole + frac + exp
+        if text.strip("+-"):
+            texts.add(text)
+    texts = sorted(texts)
+    got = one_column(spark, texts, lambda c: parse_stop_id(trim_ws(c)))
+    assert {t: g for t, g in zip(texts, got)} == {t: _exact_id(t) for t in texts}

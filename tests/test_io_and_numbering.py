@@ -80,3 +80,15 @@ def test_raw_export_record_with_too_many_fields_fails(spark, scratch):
         f.write("DURAK_ID;DURAK_ADI;ENLEM;BOYLAM;DURAKTAN_GECEN_HATLAR\n1;a;38.4;27.1;5\n2;b;38.4;27.1;5;9\n")
     with pytest.raises(Exception, match="more fields than its header"):
         read_raw_feed(spark, folder).collect()
+
+
+def test_issue_ids_do_not_depend_on_input_partitioning(spark, small_dir):
+    from transitlens.operators import cleaning
+    from transitlens.sources.tables import read_stop_feed
+    feed = read_stop_feed(spark, small_dir)
+    runs = []
+    for parts in (1, 3, 7):
+        issues = cleaning.data_quality_issues(cleaning.parse_feed(feed.repartition(parts)), bucket_width=16)
+        runs.append(sorted(tuple(r) for r in issues.collect()))
+    assert runs[0] == runs[1] == runs[2]
+    assert [r[0] for r in runs[0]] == list(range(1, len(runs[0]) + 1))
