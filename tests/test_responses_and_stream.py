@@ -94,3 +94,14 @@ def test_capture_latency_by_stop_matches_exact_figures(spark, odd_dir):
         assert r.median_response_time_ms <= mx and r.p95_response_time_ms <= mx
         if captures >= 50:
             assert abs(r.p95_response_time_ms - p95) <= 0.1 * p95 + 50
+
+
+def test_replayed_batch_appends_nothing_twice(spark, scratch):
+    from transitlens.streaming.probes import append_batch
+    table = os.path.join(scratch, "table")
+    batch = spark.createDataFrame([(1, "1", T0, 200, 1.0, "[]", None), (2, "2", T0, 200, 1.0, "{}", None)],
+                                  schemas.ARRIVAL_CAPTURES)
+    append_batch(batch.limit(1), 0, table)  # a first attempt that stored only part of the batch
+    append_batch(batch, 0, table)           # the replay of the whole batch
+    append_batch(batch, 0, table)
+    assert sorted(r.capture_id for r in read_probe_table(spark, table).collect()) == [1, 2]

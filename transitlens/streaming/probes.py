@@ -1,14 +1,14 @@
 """Streaming profile of captured arrivals responses into an append-only table of probe records.
 
 Captures arrive as Parquet files in a landing folder and are processed in micro-batches. A batch keeps one row
-per capture_id, drops captures already stored by earlier batches and appends the profiled rest. No capture is
-ever dropped for being late: instead of a watermark, the check against stored captures reads only the
-capture dates present in the batch (the table is partitioned by capture date, so partition pruning limits
-that read to those dates), which keeps the cost of a batch bounded by the days it spans, not by the table.
-
-Each batch writes its own `batch_id` partition with dynamic partition overwrite and compares only with
-earlier batches, so a batch replayed after a failure or restart rewrites exactly what it wrote before; with
-the query checkpoint this makes every capture land exactly once.
+per capture_id, drops captures already stored and appends the profiled rest to a table partitioned by capture
+date. No capture is ever dropped for being late: instead of a watermark, the check against stored captures
+reads only the capture dates present in the batch, which keeps the cost of a batch bounded by the days it
+spans, not by the table.
+
+A batch's output becomes visible when its write job commits. A batch replayed after a failure or restart
+(the query checkpoint replays any batch not yet marked done) finds whatever it stored before and appends only
+the rest, so every capture lands exactly once.
 """
 
 from __future__ import annotations
@@ -24,29 +24,30 @@ from transitlens.operators.responses import probe_records
 PROBE_COLUMNS = [f.name for f in schemas.PROBE_RECORD.fields]
 
 
-def _stored_keys(spark: SparkSession, table_dir: str, before_batch: int, dates: list) -> DataFrame | None:
+def _stored_keys(spark: SparkSession, table_dir: str, dates: list) -> DataFrame | None:
     try:
         stored = spark.read.parquet(table_dir)
     except AnalysisException:
         return None
-    # Both filters are on partition columns, so only the folders of these dates and earlier batches are read.
-    return stored.where(F.col("capture_date").isin(dates) & (F.col("batch_id") < F.lit(before_batch))).select(
-        "capture_date", "capture_id")
+    # A filter on the partition column: only the folders of these dates are listed and read.
+    return stored.where(F.col("capture_date").isin(dates)).select("capture_date", "capture_id")
 
 
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Append the probe records of one micro-batch's new captures to the table at `table_dir`."""
+    """Append the probe records of one micro-batch's new captures to the table at `table_dir`.
+
+    `batch_id` is not needed for correctness: a replayed batch finds its own earlier rows among the stored
+    captures and appends only what is still missing.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["capture_id"]).withColumn("capture_date", F.to_date("timestamp_utc"))
     # The calendar days a batch spans: a handful of values however many captures the batch holds.
     dates = [r[0] for r in rows.select("capture_date").distinct().collect()]
-    stored = _stored_keys(spark, table_dir, batch_id, dates)
+    stored = _stored_keys(spark, table_dir, dates)
     if stored is not None:
         rows = rows.join(stored, ["capture_date", "capture_id"], "left_anti")
-    out = probe_records(rows.drop("capture_date")).withColumns(
-        {"capture_date": F.to_date("timestamp_utc"), "batch_id": F.lit(batch_id).cast("long")})
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("capture_date", "batch_id").parquet(table_dir))
+    out = probe_records(rows.drop("capture_date")).withColumn("capture_date", F.to_date("timestamp_utc"))
+    out.write.mode("append").partitionBy("capture_date").parquet(table_dir)
 
 
 def start_probe_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
