@@ -98,12 +98,12 @@ class StopModel:
 
 
 _LOCK = threading.Lock()
-_MODELS: dict[tuple[int, str], StopModel] = {}
+_MODELS: dict[tuple[int, str, str], StopModel] = {}
 
 
 def model_for(spark: SparkSession, tables_dir: str) -> StopModel:
     """The persisted model of the stop_feed table in `tables_dir`, built once per session and folder."""
-    key = (id(spark), os.path.abspath(tables_dir))
+    key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(tables_dir))
     with _LOCK:
         model = _MODELS.get(key)
         if model is None:
