@@ -17,7 +17,6 @@ from transitlens.operators.numbering import sequential_ids, width_bucket
 from transitlens.operators.scalars import side_by_side
 from transitlens.session import materialize, remove_materialized
 
-MAX_ROUNDS = 500
 
 
 def bipartite_nodes(stops: DataFrame, routes: DataFrame) -> DataFrame:
@@ -75,11 +74,12 @@ def _is_star_forest(e: DataFrame) -> bool:
     return several.unionByName(chained).count() == 0
 
 
-def route_roots(bridge: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def route_roots(bridge: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(route_number, root): root is the smallest route (text order) of the route's component.
 
     Each round's edges are written once to the checkpoint folder and read back, which bounds the lineage;
-    a round's files are removed once the next round has been written.
+    a round's files are removed once the next round has been written. Rounds run until the edges form a
+    star forest (the steps provably get there); `max_rounds`, when given, turns a longer run into an error.
     """
     spark = bridge.sparkSession
     first = bridge.groupBy("stop_id").agg(F.min("route_number").alias("first_route"))
@@ -87,7 +87,7 @@ def route_roots(bridge: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     edges, path = materialize(_normalized(links, "route_number", "first_route"), "component-edges")
     rounds = 0
     while not _is_star_forest(edges):
-        if rounds >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         edges, next_path = materialize(_small_star(_large_star(edges)), "component-edges")
         remove_materialized(spark, path)
@@ -101,7 +101,7 @@ def route_roots(bridge: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 class Components:
     """Component labels of the bipartite graph. A component is keyed by its smallest stop ID."""
 
-    def __init__(self, stops: DataFrame, bridge: DataFrame, max_rounds: int = MAX_ROUNDS):
+    def __init__(self, stops: DataFrame, bridge: DataFrame, max_rounds: int | None = None):
         roots = route_roots(bridge, max_rounds)
         per_stop = bridge.groupBy("stop_id").agg(
             F.min("route_number").alias("first_route"), F.count(F.lit(1)).alias("degree")
