@@ -110,6 +110,11 @@ def route_pairs_by_stop(stops: DataFrame, bridge: DataFrame) -> DataFrame:
     return stop_route_pairs(named, extra=["stop_name"]).select("stop_id", "stop_name", "route_1", "route_2")
 
 
+def pair_counts_from_pairs(pairs_by_stop: DataFrame) -> DataFrame:
+    """Shared-stop counts of route pairs, from already generated per-stop pairs (no second pair join)."""
+    return pairs_by_stop.groupBy("route_1", "route_2").agg(F.count(F.lit(1)).cast("long").alias("common_stop_count"))
+
+
 def route_pair_common_stop_counts(bridge: DataFrame) -> DataFrame:
     """Each meeting pair of routes (route_1 < route_2 in text order) with the number of shared stops."""
     return route_pair_counts(bridge).select(

@@ -200,18 +200,23 @@ def report_results(m: StopModel) -> dict[str, DataFrame]:
     validating them later computes each only once; `StopModel.release` drops them.
     """
     return dict(m.memo("report_results", lambda: {
-        name: df if name == "route_pair_common_stop_counts" else df.persist(StorageLevel.MEMORY_AND_DISK)
+        name: df if name in ("route_pair_common_stop_counts", "route_pairs_by_stop")
+        else df.persist(StorageLevel.MEMORY_AND_DISK)
         for name, df in _report_frames(m).items()}))
 
 
 def _report_frames(m: StopModel) -> dict[str, DataFrame]:
-    pairs = pair_counts(m)
+    # The per-stop pairs are kept for the views anyway; when the pair counts are not built yet they are
+    # counted from them, so the pair join (the largest shuffle of the model) runs once.
+    by_stop = reports.route_pairs_by_stop(m.stops, m.stop_routes).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = m.memo("pair_counts", lambda: reports.pair_counts_from_pairs(by_stop)
+                   .persist(StorageLevel.MEMORY_AND_DISK))
     return {
         "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
         "route_stop_counts": reports.route_stop_counts(m.routes, m.stop_routes),
         "transfer_stops": reports.transfer_stops(m.stops, m.stop_routes),
         "ranked_transfer_stops": reports.ranked_transfer_stops(m.stops, m.stop_routes),
-        "route_pairs_by_stop": reports.route_pairs_by_stop(m.stops, m.stop_routes),
+        "route_pairs_by_stop": by_stop,
         "route_pair_common_stop_counts": pairs,
         "ranked_route_pairs": reports.ranked_route_pairs(pairs),
         "stops_without_routes_list": reports.stops_without_routes(m.stops, m.stop_routes),
