@@ -2,10 +2,8 @@
 
 Components are found on the route graph, which is much smaller than the stop graph: every stop links
 its routes to its smallest route (linear in the bridge), the route graph is solved with alternating
-large-star and small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014),
-then stops map back through their smallest route. Stops without routes are their own components. Each
-round is written to the shared checkpoint folder and read back, so lineage stays short and lost executors
-only cost the current round. The loop runs until every component is a star, with no cap on path length.
+large-star and small-star rounds, then stops map back through their smallest route. Stops without routes are their own
+components.
 """
 
 from __future__ import annotations
@@ -13,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.operators.components import component_roots
 from transitlens.operators.numbering import sequential_ids, width_bucket
 from transitlens.operators.scalars import side_by_side
-from transitlens.session import materialize, remove_materialized
-
+from transitlens.session import materialize
 
 
 def bipartite_nodes(stops: DataFrame, routes: DataFrame) -> DataFrame:
@@ -41,60 +39,13 @@ def bipartite_edges(bridge: DataFrame) -> DataFrame:
     )
 
 
-def _oriented(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Edges as (u, v) with u > v, self-loops dropped; repeats kept."""
-    return edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col("u") != F.col("v"))
-
-
-def _normalized(edges: DataFrame, a: str, b: str) -> DataFrame:
-    return _oriented(edges, a, b).distinct()
-
-
-def _large_star(e: DataFrame) -> DataFrame:
-    """Large-star step. Its output may repeat an edge (at most two rows per input edge); the small-star step
-    that always follows removes repeats, so no separate shuffle is spent on them here."""
-    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _oriented(linked, "a", "b")
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = e.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _normalized(neighbours.unionByName(own), "a", "b")
-
-
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node points to exactly one parent and no parent has a parent of its own."""
-    several = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
-    chained = e.select("v").join(e.select(F.col("u").alias("v")), "v", "left_semi").select(F.col("v").alias("u"))
-    # One counting job; a limit-based emptiness test would scan partitions in growing batches of jobs.
-    return several.unionByName(chained).count() == 0
-
-
 def route_roots(bridge: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(route_number, root): root is the smallest route (text order) of the route's component.
-
-    Each round's edges are written once to the checkpoint folder and read back, which bounds the lineage;
-    a round's files are removed once the next round has been written. Rounds run until the edges form a
-    star forest (the steps provably get there); `max_rounds`, when given, turns a longer run into an error.
-    """
-    spark = bridge.sparkSession
+    """(route_number, root): root is the smallest route (text order) of the route's component."""
     first = bridge.groupBy("stop_id").agg(F.min("route_number").alias("first_route"))
     links = bridge.join(first, "stop_id").select("route_number", "first_route")
-    edges, path = materialize(_normalized(links, "route_number", "first_route"), "component-edges")
-    rounds = 0
-    while not _is_star_forest(edges):
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        edges, next_path = materialize(_small_star(_large_star(edges)), "component-edges")
-        remove_materialized(spark, path)
-        path = next_path
-        rounds += 1
+    roots = component_roots(links, "route_number", "first_route", max_rounds)
     routes = bridge.select("route_number").distinct()
-    return routes.join(edges.select(F.col("u").alias("route_number"), F.col("v").alias("root")), "route_number", "left") \
+    return routes.join(roots.withColumnRenamed("node", "route_number"), "route_number", "left") \
         .select("route_number", F.coalesce("root", "route_number").alias("root"))
 
 
