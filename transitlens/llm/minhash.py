@@ -2,13 +2,14 @@
 
 Every word shingle is hashed once. The hash's top bits choose one of 2^k bins, and each bin keeps its smallest
 hash. An empty bin borrows from the first filled bin in a fixed random order of its own (optimal densification),
-so equal texts borrow alike. Of each bin only the low bits are stored; two unequal bins agree in b bits by
+so like texts borrow alike. Of each bin only the low bits are stored; two unequal bins agree in b bits by
 chance with probability 2^-b, which `likeness` corrects for. Everything here is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,41 +23,48 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def fingerprint(text: Column, bin_bits: int = 7, stored_bits: int = 8, shingle: int = 5) -> Column:
-    """Hex fingerprint of a text: 2^bin_bits codes of `stored_bits` (4, 8 or 16) bits.
+    """Hex fingerprint of a text: 2^bin_bits codes of `stored_bits` (4 or 8) bits.
 
-    Words are split at white space; a text with fewer words than a shingle is one shingle, also an empty one.
+    Words are split at ASCII white space; a text with fewer words than a shingle is one shingle, also an empty one.
     """
     bins, digits = 1 << bin_bits, stored_bits // 4
+    codes = F.array(*[F.lit(f"{code:0{digits}X}") for code in range(1 << stored_bits)])
+    # The first bins that each bin borrows from, in turn.
+    order = Random(bins)
+    lenders = [F.array(*[F.lit(order.randrange(bins)) for _ in range(bins)]) for _ in range(8)]
 
     def shingles(words: Column) -> Column:
         starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (shingle - 1), F.lit(1)))
-        return F.transform(starts, lambda first, i: F.xxhash64(first, *[F.get(words, i + k) for k in range(1, shingle)]))
+        return F.transform(starts, lambda first, i: F.shiftrightunsigned(
+            F.xxhash64(first, *[F.get(words, i + k) for k in range(1, shingle)]), 1))
 
     def bin_of(hashed: Column) -> Column:
-        return F.shiftrightunsigned(hashed, 64 - bin_bits).cast("int")
+        return F.shiftright(hashed, 63 - bin_bits).cast("int")
 
     def smallest(hashes: Column) -> Column:
         """The first hash of each filled bin; sorting puts the hashes of a bin side by side, smallest first."""
         return F.filter(hashes, lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get(hashes, i - 1))))
 
-    def densified(filled: Column) -> Column:
-        def borrowed(at: Column) -> Column:
-            return F.array_min(F.transform(filled, lambda h: F.struct(F.xxhash64(at, bin_of(h)).alias("turn"), h.alias("h"))))["h"]
+    def in_place(filled: Column) -> Column:
+        """One hash for each bin, null where the bin is empty."""
+        return F.when(F.size(filled) == bins, filled).otherwise(_let(
+            F.transform(filled, bin_of), lambda numbers: F.transform(
+                F.sequence(F.lit(0), F.lit(bins - 1)), lambda at: F.get(filled, F.array_position(numbers, at).cast("int") - 1))))
 
-        def all_bins(numbers: Column) -> Column:
-            return F.transform(F.sequence(F.lit(0), F.lit(bins - 1)), lambda at: _let(
-                F.array_position(numbers, at).cast("int"),
-                lambda place: F.when(place > 0, F.get(filled, place - 1)).otherwise(borrowed(at))))
+    def densified(slots: Column, filled: Column) -> Column:
+        def last_resort(at: Column) -> Column:
+            """For texts with few filled bins: the filled bin that comes first in the order of this bin."""
+            return F.array_min(F.transform(filled, lambda h: F.struct(F.xxhash64(at, bin_of(h)).alias("turn"), h.alias("h"))))["h"]
 
-        return F.when(F.size(filled) == bins, F.sort_array(F.transform(filled, lambda h: F.struct(bin_of(h).alias("at"), h.alias("h"))))["h"]) \
-            .otherwise(_let(F.transform(filled, bin_of), all_bins))
+        return F.transform(slots, lambda h, at: F.coalesce(
+            h, *[F.get(slots, F.get(lender, at)) for lender in lenders], last_resort(at)))
 
     def packed(values: Column) -> Column:
-        # Mixed once more: a bin's smallest hash has few free bits left at the top, and all of them at the bottom.
-        return F.array_join(F.transform(values, lambda h: F.lpad(F.hex(h.bitwiseAND(F.lit((1 << stored_bits) - 1))), digits, "0")), "")
+        return F.array_join(F.transform(values, lambda h: F.get(codes, h.bitwiseAND(F.lit((1 << stored_bits) - 1)).cast("int"))), "")
 
-    words = F.transform(F.split(F.trim(text), r"\s+"), lambda w: F.xxhash64(w))
-    return _let(words, lambda w: _let(F.sort_array(shingles(w)), lambda h: _let(smallest(h), lambda f: packed(densified(f)))))
+    words = F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+    return _let(words, lambda w: _let(F.sort_array(shingles(w)), lambda h: _let(
+        smallest(h), lambda f: _let(in_place(f), lambda slots: packed(densified(slots, f))))))
 
 
 def likeness(a: Column, b: Column, stored_bits: int = 8) -> Column:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import exact_dedup, html_text, line_dedup, minhash, mixing, packing, simhash, toxicity
+from transitlens.llm import exact_dedup, html_text, language_model, line_dedup, minhash, mixing, packing, quality, simhash, toxicity
 from transitlens.llm.documents import read
 
 
+def held_out() -> Column:
+    """True for the quarter of ids whose labels no model may learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which row of each group of equal texts stays: the one with the largest doc_id."""
     return exact_dedup.exact_duplicates(read(spark, tables_dir, "documents"))
@@ -19,10 +24,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from labelled rows outside the held-out quarter of ids."""
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = toxicity.train(docs, labels.where(~held_out))
+    model = toxicity.train(docs, labels.where(~held_out()))
     return toxicity.toxicity(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,3 +63,19 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.extract_text(read(spark, tables_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's words are, given their neighbours, under a network trained on all documents."""
+    docs = read(spark, tables_dir, "documents")
+    return language_model.scores(docs, language_model.train(docs))
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 for poor text, 1 for good but toxic text, 2 for good and clean text.
+
+    Documents that likely reach grade 1 are kept; toxicity has a filter of its own.
+    """
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    grades = labels.where(~held_out()).select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    return quality.expected_grades(docs, quality.train(docs, grades)).withColumn("held_out", held_out())
