@@ -158,8 +158,8 @@ def train(docs: DataFrame, labels: DataFrame, most_per_label: int = 5_000, most_
           least_texts: int = 3, least_ratio: float = 6.0) -> ToxicityModel:
     """Learns the lexicon, its exceptions and the score curve from labelled documents.
 
-    An entry needs `least_texts` toxic texts and must be `least_ratio` times as frequent per word in toxic
-    texts as in clean ones. Without toxic or clean examples the model has no entries and scores every text
+    An entry needs `least_texts` toxic texts, more than chance would give it, and must be `least_ratio` times as
+    frequent per word in toxic texts as in clean ones. Without toxic or clean examples the model has no entries and scores every text
     with the share of toxic labels.
     """
     spark = docs.sparkSession
@@ -171,10 +171,15 @@ def train(docs: DataFrame, labels: DataFrame, most_per_label: int = 5_000, most_
             return ToxicityModel({}, 30.0 if 1 in size else -30.0, 0.0, 0.0)
         toxic_words, clean_words = size[1]["words"], size[0]["words"]
         log_ratio = F.log((F.col("toxic_uses") + 0.5) / toxic_words) - F.log((F.col("clean_uses") + 0.5) / clean_words)
-        # Beginnings that appear in clean texts too must also be spread over far more of the toxic texts.
-        spread = (F.col("toxic_texts") / size[1]["texts"]) / ((F.col("clean_texts") + 0.5) / size[0]["texts"])
+        # How far the entry's texts are from being toxic as often as all texts: G, a likelihood ratio. The bar rises
+        # with the number of texts, as more words then seem telling by chance.
+        toxic_share = size[1]["texts"] / (size[0]["texts"] + size[1]["texts"])
+        both = F.col("toxic_texts") + F.col("clean_texts")
+        surprise = 2 * (F.col("toxic_texts") * F.log(F.col("toxic_texts") / (both * toxic_share))
+                        + F.when(F.col("clean_texts") > 0, F.col("clean_texts") * F.log(F.col("clean_texts") / (both * (1 - toxic_share)))).otherwise(0.0))
+        telling = (F.col("toxic_texts") > both * toxic_share) & (surprise >= 1.3 * math.log(size[1]["texts"]))
         rows = _sums(sample, _entries_of).where(F.col("toxic_texts") >= least_texts).withColumn("weight", log_ratio) \
-            .where((F.col("weight") >= math.log(least_ratio)) & (spread >= least_ratio / 2)) \
+            .where((F.col("weight") >= math.log(least_ratio)) & telling) \
             .orderBy(F.desc("toxic_texts"), "entry").limit(most_entries).select("entry", "weight").collect()
         entries = {r["entry"]: r["weight"] for r in rows}
 
