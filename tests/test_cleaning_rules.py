@@ -68,30 +68,31 @@ def test_route_lists(spark, text, valid, invalid):
     assert (row.valid_routes, row.invalid_routes) == (valid, invalid)
 
 
-FOUR_ROWS = [
-    (2, "1001", "Birinci Durak", "38.41", "27.11", "21-910-21"),
-    (3, None, "ID Eksik Durak", "38.42", "27.12", "35"),
-    (4, "1002", "İkinci Durak", "38.43", "27.13", "920-930-920"),
-    (5, "1002", "Tekrarlanan Durak", "38.43", "27.13", "920"),
+SMALL_FEED = [
+    (2, "4410", "Fener Yolu", "38.39", "27.05", "7-64-7"),
+    (3, "4411", "Bağ Sokak", "38.47", "27.21", "64-802-802"),
+    (4, None, "Değirmen", "38.35", "27.18", "7"),
+    (5, "4411", "Bağ Sokak 2", "38.47", "27.21", "802"),
+    (6, "4415", "Yeni Liman", "38.44", "27.14", ""),
 ]
 
 
-def test_four_row_feed(spark):
-    m = StopModel.from_feed(feed(spark, FOUR_ROWS))
+def test_small_feed(spark):
+    m = StopModel.from_feed(feed(spark, SMALL_FEED))
     assert [(r.stop_id, r.stop_name) for r in m.stops.orderBy("stop_id").collect()] == [
-        (1001, "Birinci Durak"), (1002, "İkinci Durak")]
+        (4410, "Fener Yolu"), (4411, "Bağ Sokak"), (4415, "Yeni Liman")]
     assert sorted(tuple(r) for r in m.stop_routes.collect()) == [
-        (1001, "21"), (1001, "910"), (1002, "920"), (1002, "930")]
+        (4410, "64"), (4410, "7"), (4411, "64"), (4411, "802")]
     [rejected] = m.rejected_rows.collect()
-    assert rejected.source_row_number == 3 and rejected.rejection_reason == C.REASON_MISSING_ID
+    assert rejected.source_row_number == 4 and rejected.rejection_reason == C.REASON_MISSING_ID
 
 
 def test_repeated_id_merges_routes_but_keeps_first_attributes(spark):
-    rows = FOUR_ROWS[:3] + [(5, "1002", "Tekrarlanan Durak", "0", "0", "940")]
+    rows = SMALL_FEED[:3] + [(5, "4411", "Bağ Sokak 2", "0", "0", "33")]
     m = StopModel.from_feed(feed(spark, rows))
-    assert sorted(r.route_number for r in m.stop_routes.where("stop_id = 1002").collect()) == ["920", "930", "940"]
-    stop = m.stops.where("stop_id = 1002").first()
-    assert stop.stop_name == "İkinci Durak" and stop.has_valid_coordinate == 1
+    assert sorted(r.route_number for r in m.stop_routes.where("stop_id = 4411").collect()) == ["33", "64", "802"]
+    stop = m.stops.where("stop_id = 4411").first()
+    assert stop.stop_name == "Bağ Sokak" and stop.has_valid_coordinate == 1
 
 
 def test_issue_log_rules_and_numbering(spark):
@@ -139,7 +140,7 @@ def test_fill_name_and_exact_names(spark):
 def test_stop_name_variants(spark):
     import unicodedata
     from transitlens.operators import reports
-    # Dotless ı is a letter of its own, so "Parkı" and "PARKI" stay apart; "Parki" and "PARKI" do not.
+    # "PARKI" is the upper case of "Parkı" in Turkish and of "Parki" elsewhere.
     names = ["Lale Parki", "LALE PARKI", "Lale Parki", unicodedata.normalize("NFD", "Çarşı Meydanı"),
              "Çarşı Meydanı", "çarşı meydanı", "Hill", "Lale Parkı"]
     stops = spark.createDataFrame([(i, n, None, None, 0) for i, n in enumerate(names)], schemas.STOPS)
@@ -147,8 +148,8 @@ def test_stop_name_variants(spark):
     nfd = unicodedata.normalize("NFD", "Çarşı Meydanı")
     expected_ca = sorted([nfd, "Çarşı Meydanı", "çarşı meydanı"])
     assert got == [
+        ("LALE PARKI", 3, 4, "LALE PARKI | Lale Parki | Lale Parkı"),
         (expected_ca[0], 3, 3, " | ".join(expected_ca)),
-        ("LALE PARKI", 2, 3, "LALE PARKI | Lale Parki"),
     ]
 
 

@@ -26,11 +26,13 @@ def parse_stop_id(trimmed: Column) -> Column:
     # Significant digits; trailing zeros move into the exponent.
     significant = F.ltrim(mantissa, F.lit("0"))
     core = F.rtrim(significant, F.lit("0"))
-    exponent = F.when(exp_text == F.lit(""), F.lit(0)).otherwise(exp_text.try_cast("int"))
+    exponent = F.when(exp_text == F.lit(""), F.lit(0)).otherwise(exp_text.try_cast("bigint"))
+    # An exponent near the limits of 64 bits reaches no whole number either way, so clamping it changes nothing.
+    exponent = F.greatest(F.least(exponent, F.lit(1 << 40)), F.lit(-(1 << 40)))
     scale = exponent - F.length(frac_part) + (F.length(significant) - F.length(core))
     digits = F.when(
         (scale >= 0) & (F.length(core) + scale <= 19),
-        F.concat(core, F.repeat(F.lit("0"), F.greatest(scale, F.lit(0)))),
+        F.concat(core, F.repeat(F.lit("0"), F.least(F.greatest(scale, F.lit(0)), F.lit(19)).cast("int"))),
     )
     signed = F.concat(F.when(sign == F.lit("-"), F.lit("-")).otherwise(F.lit("")), digits)
     value = F.when(core == F.lit(""), F.lit(0).cast("bigint")).otherwise(signed.try_cast("bigint"))

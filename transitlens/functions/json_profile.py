@@ -7,6 +7,7 @@ need no copy of the package to run it.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 
@@ -17,6 +18,55 @@ def _reject_constant(name):
     raise ValueError("not JSON: " + name)
 
 
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*"'
+_TOKEN = re.compile(rf"[ \t\n\r]*(?:({_STRING})|(-?(?:0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)|(true|false|null)|([\[\]{{}},:]))")
+
+
+def _parse_nested(text: str):
+    """`json.loads` for bodies nested too deeply for it: the same values, with an explicit stack."""
+    holder: list = []
+    open_values, keys, expected, at = [holder], [None], "value", 0
+    end = len(text.rstrip(" \t\n\r"))
+    while at < end:
+        token = _TOKEN.match(text, at)
+        if token is None:
+            raise ValueError("not JSON")
+        at = token.end()
+        string, number, fraction, exponent, word, mark = token.groups()
+        top = open_values[-1]
+        if mark is None or mark in "[{":
+            if expected in ("key", "key or end") and string is not None:
+                keys[-1], expected = json.loads(string), "colon"
+                continue
+            if expected not in ("value", "value or end"):
+                raise ValueError("not JSON")
+            value = ([] if mark == "[" else {} if mark else "" if string is not None
+                     else {"true": True, "false": False, "null": None}[word] if word else 0.0 if fraction or exponent else 0)
+            if isinstance(top, dict):
+                top[keys[-1]] = value
+            else:
+                top.append(value)
+            if mark:
+                open_values.append(value)
+                keys.append(None)
+                expected = "value or end" if mark == "[" else "key or end"
+            else:
+                expected = "comma or end"
+        elif mark == ":" and expected == "colon":
+            expected = "value"
+        elif mark == "," and expected == "comma or end" and len(open_values) > 1:
+            expected = "key" if isinstance(top, dict) else "value"
+        elif mark in "]}" and expected.endswith("or end") and len(open_values) > 1 and isinstance(top, dict) == (mark == "}"):
+            open_values.pop()
+            keys.pop()
+            expected = "comma or end"
+        else:
+            raise ValueError("not JSON")
+    if len(open_values) != 1 or len(holder) != 1:
+        raise ValueError("not JSON")
+    return holder[0]
+
+
 def type_name(value) -> str:
     """Python type name of a parsed JSON value, as reported by the probe."""
     if value is None:
@@ -36,8 +86,12 @@ def profile_body(body):
     if body is None:
         return None, None, None, None
     try:
-        doc = json.loads(body, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
+        try:
+            # Only the type of a number matters, and its digits may be more than int() converts.
+            doc = json.loads(body, parse_constant=_reject_constant, parse_int=lambda _: 0)
+        except RecursionError:
+            doc = _parse_nested(body)
+    except ValueError:
         return False, "none", None, None
     if isinstance(doc, list):
         shape = "list" if doc else "empty"

@@ -127,15 +127,16 @@ def check_routeless_stops(stops: DataFrame, bridge: DataFrame, issues: DataFrame
     )
 
 
-def check_row_counts(parsed: DataFrame, stops: DataFrame, rejected: DataFrame) -> DataFrame:
-    feed = parsed.agg(
-        F.count(F.lit(1)).alias("feed_rows"),
+def check_row_counts(feed: DataFrame, parsed: DataFrame, stops: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Every row of the feed itself must have been parsed or rejected, and no stop may lack an ID in it."""
+    ids = parsed.agg(
         F.count(F.col("stop_id")).alias("parsed_rows"),
         F.count_distinct(F.col("stop_id")).alias("distinct_ids"),
     )
     s = _count(stops).select(F.col("n").alias("stop_rows"))
     r = _count(rejected).select(F.col("n").alias("rejected_rows"))
-    row = side_by_side([feed, s, r])
+    f = _count(feed).select(F.col("n").alias("feed_rows"))
+    row = side_by_side([f, ids, s, r])
     return _union([
         row.select(F.lit("feed_rows_unaccounted").alias("check_name"),
                    F.abs(F.col("feed_rows") - F.col("parsed_rows") - F.col("rejected_rows")).cast("long").alias("violations"),
@@ -165,14 +166,6 @@ def check_network(bridge: DataFrame, edges: DataFrame, routes: DataFrame, metric
     return _union([edge_row, unconnected, nonpositive])
 
 
-def key_violations(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of `df` whose key repeats, as one check row."""
-    return _count(_repeated_values(df, keys)).select(
-        F.lit(name).alias("check_name"), F.col("n").cast("long").alias("violations"), F.lit(ERROR).alias("severity"))
-
-
-def count_violations(name: str, df: DataFrame, bad: Column, severity: str = ERROR) -> DataFrame:
-    return _rows(df, [(name, F.count_if(bad), severity)])
 
 
 def set_difference_violations(name: str, left: DataFrame, right: DataFrame) -> DataFrame:

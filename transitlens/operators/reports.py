@@ -261,15 +261,15 @@ def stop_degree_distribution(stops: DataFrame, bridge: DataFrame) -> DataFrame:
 def stop_name_variants(stops: DataFrame) -> DataFrame:
     """Groups of stop names that differ only in letter case, accents or Unicode form (NFC against NFD).
 
-    Names are compared under Spark's case- and accent-insensitive Unicode collation (so dotless ı stays a
-    letter of its own, while NFD and NFC spellings meet). Stops are first counted
+    Names are compared under Spark's case- and accent-insensitive Unicode collation, with the Turkish I, İ, ı
+    and i as one letter, since each is the other case of one of them. Stops are first counted
     per exact name, so the grouping sees one row per distinct spelling, never one per stop. Columns:
     variant_key (the group's smallest spelling in code-point order), variant_count (distinct spellings),
     stop_count, and variants (the spellings in code-point order, joined by ' | '). Only groups with at least
     two spellings are listed; most stops first, then variant_key.
     """
     spellings = stops.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n"))
-    grouped = spellings.groupBy(F.collate("stop_name", "UNICODE_CI_AI").alias("_key")).agg(
+    grouped = spellings.groupBy(F.collate(F.translate("stop_name", "Iİı", "iii"), "UNICODE_CI_AI").alias("_key")).agg(
         F.count(F.lit(1)).alias("variant_count"),
         F.sum("n").alias("stop_count"),
         F.array_sort(F.collect_list(F.collate("stop_name", "UTF8_BINARY"))).alias("_names"),

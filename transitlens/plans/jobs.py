@@ -314,7 +314,7 @@ def validation_report(model: StopModel) -> DataFrame:
                              graph.route_metrics(connections)),
     ]
     if m.parsed is not None:
-        frames.append(checks.check_row_counts(m.parsed, m.stops, m.rejected_rows))
+        frames.append(checks.check_row_counts(m.feed, m.parsed, m.stops, m.rejected_rows))
     return evaluate_checks(frames).unionByName(report_checks(m))
 
 
@@ -381,7 +381,7 @@ def end_to_end_refresh(feed: DataFrame, out_dir: str, stage_hook=None) -> DataFr
                 _run_stage(stage, model, spark, out_dir, log)
             except Exception as exc:
                 log.stages.append({"stage": stage, "status": "failed", "seconds": round(time.time() - start, 3),
-                                   "error": f"{type(exc).__name__}: {exc}"[:500]})
+                                   "error": f"{type(exc).__name__}: {exc}"})
                 log.status = "failed"
                 break
             log.stages.append({"stage": stage, "status": "success", "seconds": round(time.time() - start, 3)})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.config import DEFAULT, FeedConfig
 from transitlens.operators import cleaning
-from transitlens.sources.tables import read_stop_feed
+from transitlens.sources.tables import read_stop_feed, table_path, table_version
 
 
 @dataclass
@@ -98,23 +98,29 @@ class StopModel:
 
 
 _LOCK = threading.Lock()
-_MODELS: dict[tuple[int, str, str], StopModel] = {}
+_MODELS: dict[tuple[int, str, str], tuple[int, StopModel]] = {}
 
 
 def model_for(spark: SparkSession, tables_dir: str) -> StopModel:
-    """The persisted model of the stop_feed table in `tables_dir`, built once per session and folder."""
+    """The persisted model of the stop_feed table in `tables_dir`, built once per session, folder and content.
+
+    When the table's files have changed, also from outside Spark, the old model is released and built anew.
+    """
     key = (id(spark), spark.sparkContext.applicationId, os.path.abspath(tables_dir))
     with _LOCK:
-        model = _MODELS.get(key)
-        if model is None:
+        version = table_version(spark, table_path(tables_dir, "stop_feed"))
+        known, model = _MODELS.get(key, (None, None))
+        if known != version:
+            if model is not None:
+                model.release()
             model = StopModel.from_feed(read_stop_feed(spark, tables_dir)).persisted()
-            _MODELS[key] = model
+            _MODELS[key] = version, model
         return model
 
 
 def forget_models() -> None:
     """Release every cached model."""
     with _LOCK:
-        for model in _MODELS.values():
+        for _, model in _MODELS.values():
             model.release()
         _MODELS.clear()

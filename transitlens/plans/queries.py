@@ -383,7 +383,7 @@ def check_routeless_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row accounted for; no more stops than distinct IDs."""
     m = model_for(spark, tables_dir)
-    return checks.check_row_counts(m.parsed, m.stops, m.rejected_rows)
+    return checks.check_row_counts(m.feed, m.parsed, m.stops, m.rejected_rows)
 
 
 def check_network(spark: SparkSession, tables_dir: str) -> DataFrame:

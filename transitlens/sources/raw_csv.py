@@ -32,13 +32,14 @@ def _clean_header(name: str) -> str:
     return HEADER_ALIASES.get(stripped, stripped)
 
 
-def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool = False) -> DataFrame:
+def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool = True) -> DataFrame:
     """Read one or more export files into (source_row_number, durak_id, ..., duraktan_gecen_hatlar).
 
     Cells are read as text with no null detection, so NA tokens survive for the cleaning rules. All files
     share one column layout, given by the header. A missing required column raises at once; a record with
     more fields than the header makes any job that reads the feed fail, instead of being cut silently.
-    `multiline` allows quoted line breaks but makes each file one split.
+    Quoted line breaks are part of their cell; for large files known to have
+    none, `multiline=False` lets a file be read in several splits.
     """
     reader = (
         spark.read.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')

@@ -15,8 +15,31 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+_SEEN: dict[tuple[str, str], int] = {}
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """A number that changes when any file of the table at `path` is added, removed or replaced.
+
+    On a change Spark is told to forget the table's files and cached rows, so no later read is served from an
+    old copy, whoever replaced it.
+    """
+    jvm, files = spark.sparkContext._jvm, []
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    listed = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(place, True)
+    while listed.hasNext():
+        file = listed.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    version, key = hash(tuple(sorted(files))), (spark.sparkContext.applicationId, path)
+    if _SEEN.get(key, version) != version:
+        spark.catalog.refreshByPath(path)
+    _SEEN[key] = version
+    return version
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
     """Read one table and project it onto its declared schema, so only declared columns are scanned."""
+    table_version(spark, table_path(tables_dir, name))
     df = spark.read.parquet(table_path(tables_dir, name))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

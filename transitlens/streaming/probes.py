@@ -13,10 +13,9 @@ the rest, so every capture lands exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from transitlens import schemas
 from transitlens.operators.responses import probe_records
@@ -24,13 +23,20 @@ from transitlens.operators.responses import probe_records
 PROBE_COLUMNS = [f.name for f in schemas.PROBE_RECORD.fields]
 
 
+def _capture_date() -> Column:
+    """The UTC day of a capture, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("timestamp_utc") / 86_400).cast("int"))
+
+
 def _stored_keys(spark: SparkSession, table_dir: str, dates: list) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(table_dir)
-    except AnalysisException:
+    """Keys of stored captures of these dates; only the folders of the dates are listed and read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folders = [f"{table_dir}/capture_date={d}" for d in dates]
+    there = [f for f in folders if (p := jvm.org.apache.hadoop.fs.Path(f)).getFileSystem(conf).exists(p)]
+    if not there:
         return None
-    # A filter on the partition column: only the folders of these dates are listed and read.
-    return stored.where(F.col("capture_date").isin(dates)).select("capture_date", "capture_id")
+    return spark.read.schema("capture_id long, capture_date date").option("basePath", table_dir).parquet(*there) \
+        .select("capture_date", "capture_id")
 
 
 def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
@@ -40,29 +46,34 @@ def append_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     captures and appends only what is still missing.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["capture_id"]).withColumn("capture_date", F.to_date("timestamp_utc"))
+    batch = batch.persist()
+    try:
+        _append_new(spark, batch.dropDuplicates(["capture_id"]).withColumn("capture_date", _capture_date()), table_dir)
+    finally:
+        batch.unpersist()
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
     # The calendar days a batch spans: a handful of values however many captures the batch holds.
     dates = [r[0] for r in rows.select("capture_date").distinct().collect()]
     stored = _stored_keys(spark, table_dir, dates)
     if stored is not None:
         rows = rows.join(stored, ["capture_date", "capture_id"], "left_anti")
-    out = probe_records(rows.drop("capture_date")).withColumn("capture_date", F.to_date("timestamp_utc"))
+    out = probe_records(rows.drop("capture_date")).withColumn("capture_date", _capture_date())
     out.write.mode("append").partitionBy("capture_date").parquet(table_dir)
 
 
 def start_probe_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start (or resume, from `checkpoint_dir`) the stream from `landing_dir` into the table at `table_dir`.
 
     With `available_now` the query processes every file present at start in batches of `files_per_batch`
-    files, then stops; otherwise it keeps polling the landing folder.
+    files (default: all that are there), then stops; otherwise it keeps polling the landing folder.
     """
-    captures = (
-        spark.readStream.schema(schemas.ARRIVAL_CAPTURES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True)
-        .parquet(landing_dir)
-    )
+    source = spark.readStream.schema(schemas.ARRIVAL_CAPTURES).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    captures = source.parquet(landing_dir)
     writer = (
         captures.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(lambda df, batch_id: append_batch(df, batch_id, table_dir))
