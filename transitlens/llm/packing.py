@@ -124,7 +124,7 @@ def minimum_bin_slack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return bins, offsets, n
 
 
-def pack(parts: DataFrame, capacity: int = 1024, lot: int = 20_000) -> DataFrame:
+def pack(parts: DataFrame, capacity: int = 1024, lot: int = 5_000) -> DataFrame:
     """`parts` (doc_id, piece, length, ...) with `sequence_id` and `offset`, gapless from 0 in each sequence.
 
     Pieces of full length are sequences of their own. The others are dealt by hash into lots of about `lot`
@@ -152,7 +152,7 @@ def pack(parts: DataFrame, capacity: int = 1024, lot: int = 20_000) -> DataFrame
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = False,
-                   lot: int = 20_000) -> DataFrame:
+                   lot: int = 5_000) -> DataFrame:
     """Tokenises and packs whole documents: one row per piece with its place in its sequence.
 
     (doc_id, piece, start, length, ids_crc32[, ids], sequence_id, offset). With `with_ids` the rows of a
