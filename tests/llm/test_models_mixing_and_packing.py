@@ -137,3 +137,14 @@ def test_page_texts(spark):
     found = html_text.extract_text(pages).orderBy("page_id").collect()
     assert [r.text for r in found] == [text for _, text in PAGES]
     assert [r.n_chars for r in found] == [len(text) for _, text in PAGES]
+
+
+def test_word_codes_follow_the_words():
+    texts = [b"", b" \t ", b"Hello hello  World\n", b"\x0bx", "\u00e7ar\u015f\u0131 a A".encode(), b"z" * 70_000 + b" q", b"q"]
+    codes, sizes = language_model._encode(texts)
+    assert sizes.tolist() == [len(t.split()) for t in texts]
+    words = [w.lower() for t in texts for w in t.split()]
+    found = codes[codes != language_model.OUTSIDE].tolist()
+    assert len(found) == len(words) and len(codes) == len(words) + 2 * (len(texts) + 1)
+    assert len(set(zip(words, found))) == len(set(words))
+    assert language_model._encode([])[1].tolist() == []

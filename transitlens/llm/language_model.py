@@ -8,7 +8,6 @@ copies, weighted by what they saw. Summed conditional log-probabilities over all
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, fields
 
@@ -26,24 +25,31 @@ OUTSIDE = CODES
 REACH = 2
 
 
-class _Codes(dict):
-    """Word to code, remembered; dropped when it grows large."""
+_SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
+_LETTERS = np.random.default_rng(1).integers(1, 2 ** 63, 256, np.uint64)
+_LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
+_PLACES = np.random.default_rng(2).integers(0, 2 ** 62, 256, np.uint64) * 2 + 1
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = code = zlib.crc32(word) % CODES
-        return code
 
+def _encode(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all texts in one array, each text followed by places outside, and the number of words of each.
 
-def _encode(texts: Iterable[bytes], codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all texts in one array, each text followed by places outside, and the number of words of each."""
-    parts, sizes, gap = [np.full(REACH, OUTSIDE)], [], np.full(REACH, OUTSIDE)
-    for text in texts:
-        words = text.lower().split()
-        parts += [np.fromiter(map(codes.__getitem__, words), np.int64, len(words)), gap]
-        sizes.append(len(words))
-    return np.concatenate(parts), np.array(sizes, np.int64)
+    A word's code is a hash of its bytes and their places in it, A-Z folded, for all words at once.
+    """
+    texts = list(texts)
+    letters = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[letters]))
+    starts, ends = edges[::2] + 1, edges[1::2] + 1
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    sizes = np.diff(np.searchsorted(starts, text_ends, side="right"), prepend=0)
+    codes = np.full(len(starts) + REACH * (len(texts) + 1), OUTSIDE)
+    if len(starts):
+        lengths = ends - starts
+        place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        mixed = _LETTERS[letters[~_SPACE[letters]]] * _PLACES[place % 256]
+        hashed = np.add.reduceat(mixed, np.cumsum(lengths) - lengths)
+        codes[np.arange(len(starts)) + REACH * (1 + np.repeat(np.arange(len(texts)), sizes))] = (hashed >> np.uint64(40)) % CODES
+    return codes, sizes
 
 
 @dataclass
@@ -72,34 +78,35 @@ class WindowNetwork:
         return WindowNetwork(*np.split(rows.astype(np.float32), ends[:-1]))
 
     def _look(self, codes: np.ndarray, at: np.ndarray):
-        """The window's vector and the log-probabilities of both digits at the places `at`."""
+        """The window's vector at the places `at`, and a column of scores for each place and digit."""
         window = np.tanh(self.left[codes[at - 1]] + self.left[codes[at - 2]] + self.right[codes[at + 1]] + self.right[codes[at + 2]])
-        high, bias = codes[at] // DIGIT, self.bias.reshape(2, DIGIT)
-        informed = window + self.digit[high]
-        return window, informed, _log_softmax(window @ self.first.T + bias[0]), _log_softmax(informed @ self.second.T + bias[1])
+        bias = self.bias.reshape(2, DIGIT, 1)
+        informed = window + self.digit[codes[at] // DIGIT]
+        return window, informed, self.first @ window.T + bias[0], self.second @ informed.T + bias[1]
 
     def log_probabilities(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        out, n = np.empty(len(at), np.float32), 1 << 14
+        out, n = np.zeros(len(at), np.float32), 1 << 11
         for k in range(0, len(at), n):
             here = at[k:k + n]
             _, _, one, two = self._look(codes, here)
-            place = np.arange(len(here))
-            out[k:k + n] = one[place, codes[here] // DIGIT] + two[place, codes[here] % DIGIT]
+            for scores_of, digit in ((one, codes[here] // DIGIT), (two, codes[here] % DIGIT)):
+                scores_of -= scores_of.max(axis=0)
+                out[k:k + n] += scores_of[digit, np.arange(len(here))] - np.log(np.exp(scores_of).sum(axis=0))
         return out
 
     def learn(self, codes: np.ndarray, at: np.ndarray, seen: dict[str, np.ndarray], rate: float) -> None:
         """One step on the places `at`, scaled by each row's gradients so far (`seen`)."""
         window, informed, one, two = self._look(codes, at)
         place, high, low = np.arange(len(at)), codes[at] // DIGIT, codes[at] % DIGIT
-        one, two = np.exp(one), np.exp(two)
-        one[place, high] -= 1
-        two[place, low] -= 1
-        back_two = two @ self.second
-        back = (one @ self.first + back_two) * (1 - window ** 2)
+        one, two = _softmax(one), _softmax(two)
+        one[high, place] -= 1
+        two[low, place] -= 1
+        back_two = two.T @ self.second
+        back = (one.T @ self.first + back_two) * (1 - window ** 2)
         marks = np.zeros((DIGIT, len(at)), np.float32)
         marks[high, place] = 1
-        dense = {"first": one.T @ window, "second": two.T @ informed, "digit": marks @ back_two,
-                 "bias": np.concatenate([one.sum(axis=0), two.sum(axis=0)]).reshape(self.bias.shape)}
+        dense = {"first": one @ window, "second": two @ informed, "digit": marks @ back_two,
+                 "bias": np.concatenate([one.sum(axis=1), two.sum(axis=1)]).reshape(self.bias.shape)}
         for name, slope in dense.items():
             seen[name] += (slope ** 2).mean(axis=1)
             getattr(self, name)[:] -= rate * slope / np.sqrt(seen[name] + 1e-6)[:, None]
@@ -112,9 +119,9 @@ class WindowNetwork:
             getattr(self, name)[rows] -= rate * slope / np.sqrt(seen[name][rows] + 1e-6)[:, None]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=0))
+    return x / x.sum(axis=0)
 
 
 def _bytes_of(docs: DataFrame) -> DataFrame:
@@ -135,12 +142,12 @@ def train(docs: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float =
         start = network
 
         def trained(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, codes_of, total = start.replaced(start.rows().copy()), _Codes(), 0
+            own, total = start.replaced(start.rows().copy()), 0
             seen = {f.name: np.zeros(len(getattr(own, f.name)), np.float32) for f in fields(own)}
             draw = np.random.default_rng(turn)
             for frame in frames:
                 for k in range(0, len(frame), 256):
-                    codes, _ = _encode(frame["text"].iloc[k:k + 256], codes_of)
+                    codes, _ = _encode(frame["text"].iloc[k:k + 256])
                     at = np.flatnonzero(codes != OUTSIDE)
                     at = draw.permutation(at[draw.random(len(at)) < masked])
                     for b in range(0, len(at), batch):
@@ -165,11 +172,10 @@ def scores(docs: DataFrame, network: WindowNetwork) -> DataFrame:
     A text without words, or a null one, has likelihood 0 and no mean.
     """
     def scored(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes_of = _Codes()
         for frame in frames:
             for k in range(0, len(frame), 256):
                 part = frame.iloc[k:k + 256]
-                codes, sizes = _encode(part["text"], codes_of)
+                codes, sizes = _encode(part["text"])
                 logs = network.log_probabilities(codes, np.flatnonzero(codes != OUTSIDE))
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(logs, dtype=np.float64)])[np.concatenate([[0], np.cumsum(sizes)])])
                 yield pd.DataFrame({"doc_id": part["doc_id"], "n_words": sizes, "log_likelihood": sums})
