@@ -32,10 +32,12 @@ def test_single_partition_only_after_an_aggregate(spark, small_dir, name):
         assert "HashAggregate" in lines[i + 1], lines[i:i + 2]
 
 
-def test_lookup_filter_reaches_the_scan(spark, small_dir):
-    from transitlens.sources.tables import read_stop_feed
-    from pyspark.sql import functions as F
-    df = read_stop_feed(spark, small_dir).where(F.col("source_row_number") == 10).select("durak_id")
-    text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(source_row_number), EqualTo(source_row_number,10)]" in text
-    assert "ReadSchema: struct<source_row_number:bigint,durak_id:string>" in text
+@pytest.mark.parametrize("name, key", [
+    ("stop_detail", "EqualTo(stop_id,10007)"), ("routes_for_stop", "EqualTo(stop_id,10007)"),
+    ("stops_for_route", "EqualTo(route_number,2)"), ("route_stop_map", "EqualTo(route_number,1)"),
+    ("common_stops", "EqualTo(route_number,2)"), ("shared_routes_for_route", "EqualTo(route_number,2)"),
+])
+def test_lookup_filter_reaches_the_scan(spark, small_dir, name, key):
+    text = plan_text(getattr(q, name)(spark, small_dir))
+    pushed = [line for line in text.splitlines() if "FileScan parquet" in line and key in line]
+    assert pushed and "InMemoryTableScan" not in text

@@ -166,8 +166,6 @@ def check_network(bridge: DataFrame, edges: DataFrame, routes: DataFrame, metric
     return _union([edge_row, unconnected, nonpositive])
 
 
-
-
 def set_difference_violations(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows in one frame but not the other (multiset, both ways)."""
     a = _count(left.exceptAll(right)).select(F.col("n").alias("a"))

@@ -42,12 +42,14 @@ def _is_star_forest(e: DataFrame) -> bool:
     return several.unionByName(chained).count() == 0
 
 
-def component_roots(edges: DataFrame, a: str, b: str, max_rounds: int | None = None) -> DataFrame:
+def component_roots(edges: DataFrame, a: str, b: str, max_rounds: int | None = None,
+                    written: list[str] | None = None) -> DataFrame:
     """(node, root) for every node that has an edge to another node and isn't its component's smallest node.
 
     `root` is the smallest node of the component in the order of the column's type. Rounds run until the
     edges form a star forest (the steps provably get there); `max_rounds`, when given, turns a longer run
-    into an error. Edges with a null end are ignored.
+    into an error. Edges with a null end are ignored. The result reads one table in the checkpoint folder, whose
+    path is added to `written` for callers that remove it after use.
     """
     spark = edges.sparkSession
     stars, path = materialize(_oriented(edges, a, b).distinct(), "component-edges")
@@ -59,4 +61,6 @@ def component_roots(edges: DataFrame, a: str, b: str, max_rounds: int | None = N
         remove_materialized(spark, path)
         path = next_path
         rounds += 1
+    if written is not None:
+        written.append(path)
     return stars.select(F.col("u").alias("node"), F.col("v").alias("root"))

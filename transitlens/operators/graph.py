@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.operators.components import component_roots
-from transitlens.operators.numbering import sequential_ids, width_bucket
+from transitlens.operators.numbering import even_buckets, sequential_ids
 from transitlens.operators.scalars import side_by_side
-from transitlens.session import materialize
+from transitlens.session import materialize, remove_materialized
 
 
 def bipartite_nodes(stops: DataFrame, routes: DataFrame) -> DataFrame:
@@ -39,21 +39,25 @@ def bipartite_edges(bridge: DataFrame) -> DataFrame:
     )
 
 
-def route_roots(bridge: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def route_roots(bridge: DataFrame, max_rounds: int | None = None, written: list[str] | None = None) -> DataFrame:
     """(route_number, root): root is the smallest route (text order) of the route's component."""
     first = bridge.groupBy("stop_id").agg(F.min("route_number").alias("first_route"))
     links = bridge.join(first, "stop_id").select("route_number", "first_route")
-    roots = component_roots(links, "route_number", "first_route", max_rounds)
+    roots = component_roots(links, "route_number", "first_route", max_rounds, written)
     routes = bridge.select("route_number").distinct()
     return routes.join(roots.withColumnRenamed("node", "route_number"), "route_number", "left") \
         .select("route_number", F.coalesce("root", "route_number").alias("root"))
 
 
 class Components:
-    """Component labels of the bipartite graph. A component is keyed by its smallest stop ID."""
+    """Component labels of the bipartite graph. A component is keyed by its smallest stop ID.
+
+    They live in tables in the checkpoint folder until `release`.
+    """
 
     def __init__(self, stops: DataFrame, bridge: DataFrame, max_rounds: int | None = None):
-        roots = route_roots(bridge, max_rounds)
+        self.written: list[str] = []
+        roots = route_roots(bridge, max_rounds, self.written)
         per_stop = bridge.groupBy("stop_id").agg(
             F.min("route_number").alias("first_route"), F.count(F.lit(1)).alias("degree")
         )
@@ -62,7 +66,7 @@ class Components:
             F.min("stop_id").alias("key"), F.count(F.lit(1)).alias("stop_count"), F.sum("degree").alias("edge_count")
         )
         routes_by_root = roots.groupBy("root").agg(F.count(F.lit(1)).alias("route_count"))
-        linked, _ = materialize(by_root.join(routes_by_root, "root").select(
+        linked, sizes_path = materialize(by_root.join(routes_by_root, "root").select(
             "root", "key", "stop_count", "route_count", "edge_count"
         ), "component-sizes")
         lonely = stops.join(bridge.select("stop_id"), "stop_id", "left_anti").select(
@@ -70,14 +74,22 @@ class Components:
             F.lit(0).cast("long").alias("route_count"), F.lit(0).cast("long").alias("edge_count"),
         )
         sized = linked.unionByName(lonely).withColumn("node_count", F.col("stop_count") + F.col("route_count"))
-        self.components, _ = materialize(sequential_ids(
-            sized, [F.col("node_count").desc(), F.col("key")],
-            [-F.col("node_count"), width_bucket(F.col("key"))], "component_id",
-        ), "components")
+        self.components, path = materialize(sequential_ids(
+            even_buckets(sized, "key", "bucket"), [F.col("node_count").desc(), F.col("key")],
+            [-F.col("node_count"), F.col("bucket")], "component_id",
+        ).drop("bucket"), "components")
+        remove_materialized(stops.sparkSession, sizes_path)
+        self.written.append(path)
         self.stop_roots = stop_roots
         self.route_roots = roots
         self.stops = stops
 
+    def release(self) -> None:
+        """Remove the tables; frames taken from this object can't be read afterwards."""
+        for path in self.written:
+            remove_materialized(self.stops.sparkSession, path)
+        self.written.clear()
+
     def table(self) -> DataFrame:
         """One row per component, numbered by size (descending), then smallest stop ID."""
         return self.components.select(

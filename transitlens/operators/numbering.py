@@ -11,6 +11,7 @@ total order (unique per row).
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,21 @@ def width_bucket(c: Column, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(c.cast("double") / F.lit(float(width))).cast("long")
 
 
+def even_buckets(df: DataFrame, value_col: str, bucket_col: str, rows: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add `bucket_col`: buckets of about `rows` rows that never decrease as `value_col` grows, however sparse it is.
+
+    Their bounds, one number for each `rows` rows, are taken once and stay fixed in the returned plan, so every
+    job over it buckets alike. Repeated values share a bucket.
+    """
+    cuts = df.count() // rows
+    if not cuts:
+        return df.withColumn(bucket_col, F.lit(0.0))
+    shares = [(k + 1) / (cuts + 1) for k in range(cuts)]
+    bounds = df.agg(F.percentile_approx(F.col(value_col).cast("double"), shares, max(10_000, 20 * cuts))).first()[0]
+    splits = [float("-inf"), *sorted(set(bounds)), float("inf")]
+    return Bucketizer(splits=splits, inputCol=value_col, outputCol=bucket_col).transform(df)
+
+
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add `rank_col`: the dense rank of `value_col` in descending order (largest is 1, ties share a rank).
 

@@ -14,6 +14,7 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,7 +25,7 @@ from transitlens.operators.scalars import side_by_side
 from transitlens.plans.model import StopModel
 from transitlens.plans.parallel import run_all
 from transitlens.sources import sinks
-from transitlens.sources.tables import table_path
+from transitlens.sources.tables import table_path, table_version
 
 TABLE_COUNTS = StructType([StructField("table_name", StringType()), StructField("row_count", LongType())])
 REPORT_COUNTS = StructType([StructField("report_name", StringType()), StructField("row_count", LongType())])
@@ -64,6 +65,14 @@ def _counts_frame(spark: SparkSession, schema: StructType, counts: dict[str, int
 
 # Cleaning and loading
 
+def _key_checks(m: StopModel) -> DataFrame:
+    """Key and foreign key checks of a persisted model, evaluated once."""
+    return m.memo("key_checks", lambda: evaluate_checks([
+        checks.check_keys(m.stops, m.stop_routes, m.routes),
+        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
+    ]))
+
+
 def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
     """Validate the cleaned tables, then replace stops, stop_routes, data_quality_issues and rejected_rows.
 
@@ -71,11 +80,7 @@ def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
     with its coordinates. The model's tables are persisted, so the checks and the writes share one computation.
     """
     m = model.persisted()
-    checks.raise_on_errors(evaluate_checks([
-        checks.check_keys(m.stops, m.stop_routes, m.routes),
-        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
-        checks.check_coordinates(m.stops),
-    ]))
+    checks.raise_on_errors(_key_checks(m).unionByName(evaluate_checks([checks.check_coordinates(m.stops)])))
     tables = {"stops": m.stops, "stop_routes": m.stop_routes, "data_quality_issues": m.data_quality_issues,
               "rejected_rows": m.rejected_rows}
     counts = run_all([(name, lambda n=name, df=df: sinks.write_parquet(df, table_path(out_dir, n)))
@@ -83,24 +88,24 @@ def clean_feed(model: StopModel, out_dir: str) -> DataFrame:
     return _counts_frame(m.stops.sparkSession, TABLE_COUNTS, counts)
 
 
-def load_model_tables(model: StopModel, out_dir: str) -> DataFrame:
+def load_model_tables(model: StopModel, out_dir: str, cleaned: dict[str, int] | None = None) -> DataFrame:
     """Full refresh of stops, routes, stop_routes and data_quality_issues, checked before anything is replaced.
 
     Keys and foreign keys are checked on the built tables first; after the writes the stored row counts are
-    compared with the counts observed while writing, and a difference raises.
+    compared with the counts observed while writing, and a difference raises. `cleaned` holds the row counts of
+    tables that `clean_feed` has just stored in `out_dir` for the same model; those are not written again.
     """
     m = model.persisted()
-    checks.raise_on_errors(evaluate_checks([
-        checks.check_keys(m.stops, m.stop_routes, m.routes),
-        checks.check_foreign_keys(m.stops, m.stop_routes, m.routes),
-    ]))
+    checks.raise_on_errors(_key_checks(m))
     spark = m.stops.sparkSession
     tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
               "data_quality_issues": m.data_quality_issues}
-    counts = run_all([
+    cleaned = cleaned or {}
+    written = run_all([
         (name, lambda n=name, df=df: sinks.write_parquet(
             df.select(*[f.name for f in schemas.MODEL_TABLES[n].fields]), table_path(out_dir, n)))
-        for name, df in tables.items()])
+        for name, df in tables.items() if name not in cleaned])
+    counts = {name: written[name] if name in written else cleaned[name] for name in tables}
     stored = run_all([(name, lambda n=name: spark.read.parquet(table_path(out_dir, n)).count()) for name in tables])
     if stored != counts:
         raise ValueError(f"stored row counts {stored} differ from built counts {counts}")
@@ -114,6 +119,7 @@ def stored_model(spark: SparkSession, tables_dir: str, feed_model: StopModel | N
     """
     def read(name: str) -> DataFrame:
         schema = schemas.MODEL_TABLES[name]
+        table_version(spark, table_path(tables_dir, name))
         df = spark.read.parquet(table_path(tables_dir, name))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -163,12 +169,41 @@ def _require_names(found: list[str], expected: list[str], what: str) -> None:
         raise ValueError(f"{what}: missing {missing}, repeated {repeated}")
 
 
+def _write_reports(m: StopModel, frames: dict[str, DataFrame], folder: str) -> dict[str, int]:
+    """Write CSV reports side by side; the model remembers their row counts for `stored_report_checks`."""
+    counts = run_all([(name, lambda n=name, df=df: sinks.write_csv_report(df, os.path.join(folder, n)))
+                      for name, df in frames.items()])
+    m.memo("written_reports", dict).update({os.path.join(folder, n): rows for n, rows in counts.items()})
+    return counts
+
+
+def stored_report_checks(m: StopModel) -> DataFrame:
+    """<report>_stored: rows that each report written from this model lacks, or has too many, when read back.
+
+    A report that is gone lacks all its rows, and at least one.
+    """
+    spark = m.stops.sparkSession
+
+    def difference(path: str, rows: int) -> int:
+        try:
+            stored = spark.read.schema("first string").option("header", True).option("multiLine", True) \
+                .option("escape", '"').csv(path).count()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return max(rows, 1)
+        return abs(stored - rows)
+
+    found = run_all([(path, lambda p=path, n=rows: difference(p, n)) for path, rows in m.memo("written_reports", dict).items()])
+    return spark.createDataFrame([(f"{os.path.basename(p)}_stored", n, checks.ERROR) for p, n in found.items()],
+                                 schemas.CHECK_RESULT)
+
+
 def named_reports(model: StopModel, out_dir: str) -> DataFrame:
     """Run the fourteen named reports, save each as a CSV report folder and return their row counts."""
     frames = named_report_frames(model)
     _require_names([n for n, _ in frames], NAMED_REPORTS, "named reports")
-    counts = run_all([(name, lambda n=name, df=df: sinks.write_csv_report(df, os.path.join(out_dir, "reports", n)))
-                      for name, df in frames])
+    counts = _write_reports(model, dict(frames), os.path.join(out_dir, "reports"))
     return _counts_frame(model.stops.sparkSession, REPORT_COUNTS, counts)
 
 
@@ -234,8 +269,7 @@ def advanced_views(model: StopModel, out_dir: str) -> DataFrame:
     results = report_results(model)
     for view, query in ADVANCED_VIEWS.items():
         results[query].createOrReplaceTempView(view)
-    counts = run_all([(view, lambda v=view: sinks.write_csv_report(spark.table(v), os.path.join(out_dir, "views", v)))
-                      for view in ADVANCED_VIEWS])
+    counts = _write_reports(model, {view: spark.table(view) for view in ADVANCED_VIEWS}, os.path.join(out_dir, "views"))
     checks.raise_on_errors(report_checks(model))
     return _counts_frame(spark, VIEW_COUNTS, counts)
 
@@ -294,6 +328,8 @@ def bipartite_network_job(model: StopModel, out_dir: str) -> DataFrame:
 def validation_report(model: StopModel) -> DataFrame:
     """Every integrity, domain, count, network and report check as (check_name, violations, severity) rows.
 
+    Reports written from the model are read back; give a `stored_model` to check stored tables.
+
     The checks run as separate concurrent jobs; only their result rows (a few dozen) reach the driver.
     """
     m = model
@@ -315,7 +351,7 @@ def validation_report(model: StopModel) -> DataFrame:
     ]
     if m.parsed is not None:
         frames.append(checks.check_row_counts(m.feed, m.parsed, m.stops, m.rejected_rows))
-    return evaluate_checks(frames).unionByName(report_checks(m))
+    return evaluate_checks(frames).unionByName(report_checks(m)).unionByName(stored_report_checks(m))
 
 
 def evaluate_checks(frames: list[DataFrame]) -> DataFrame:
@@ -343,11 +379,12 @@ RUN_SUMMARY = StructType([StructField("run_status", StringType())] +
 
 @dataclass
 class RunLog:
-    """Status, counts and stage durations of one refresh run."""
+    """Status, counts and stage durations of one refresh run, and the rows of each table that cleaning stored."""
 
     status: str = "running"
     counts: dict[str, int | None] = field(default_factory=lambda: {n: None for n in COUNT_NAMES})
     stages: list[dict] = field(default_factory=list)
+    cleaned: dict[str, int] = field(default_factory=dict)
 
     def as_json(self) -> str:
         return json.dumps({"run_status": self.status, "counts": self.counts, "stages": self.stages})
@@ -399,13 +436,14 @@ def _run_stage(stage: str, model: StopModel, spark: SparkSession, out_dir: str,
     tables_dir = os.path.join(out_dir, "tables")
     if stage == "clean_feed":
         written = {r.table_name: r.row_count for r in clean_feed(model, tables_dir).collect()}
+        log.cleaned = written
         raw = cleaning.count_feed_records(model.feed).first()[0]
         log.counts.update(raw_record_count=raw, clean_stop_count=written["stops"],
                           rejected_record_count=written["rejected_rows"],
                           stop_route_relation_count=written["stop_routes"],
                           data_quality_issue_count=written["data_quality_issues"])
     elif stage == "load_model_tables":
-        written = {r.table_name: r.row_count for r in load_model_tables(model, tables_dir).collect()}
+        written = {r.table_name: r.row_count for r in load_model_tables(model, tables_dir, log.cleaned).collect()}
         log.counts["unique_route_count"] = written["routes"]
         flags = spark.read.parquet(table_path(tables_dir, "stops")).agg(
             F.count_if(F.col("has_valid_coordinate") == 1), F.count_if(F.col("has_valid_coordinate") == 0)).first()

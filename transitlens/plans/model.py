@@ -86,14 +86,16 @@ class StopModel:
         )
 
     def release(self) -> None:
-        """Drop every cached table and derived frame of this model."""
+        """Drop every cached table and derived result of this model."""
         derived = []
         for value in self.derived.values():
             derived.extend(value.values() if isinstance(value, dict) else [value])
-        for df in (self.parsed, self.stops, self.stop_routes, self.routes, self.data_quality_issues,
-                   self.rejected_rows, *derived):
+        tables = [self.parsed, self.stops, self.stop_routes, self.routes, self.data_quality_issues, self.rejected_rows]
+        for df in (tables if self.is_persisted else []) + derived:
             if isinstance(df, DataFrame):
                 df.unpersist()
+            elif hasattr(df, "release"):
+                df.release()
         self.derived.clear()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitlens.operators import checks, cleaning, graph, lookups, reports, responses, runs
 from transitlens.plans import jobs
 from transitlens.plans.model import StopModel, model_for
-from transitlens.session import output_root
+from transitlens.session import checkpoint_root, fresh_subdir, output_root
 from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages, read_stop_feed
 
 
@@ -24,6 +24,18 @@ def _pair_counts(m: StopModel) -> DataFrame:
     return jobs.pair_counts(m)
 
 
+def _stored(spark: SparkSession, tables_dir: str) -> StopModel:
+    """The model as tables, stored once per content of the feed, so that a lookup's filters reach the scan."""
+    m = model_for(spark, tables_dir)
+
+    def store() -> str:
+        folder = fresh_subdir(checkpoint_root(spark), "lookup-tables")
+        jobs.load_model_tables(m, folder, {r.table_name: r.row_count for r in jobs.clean_feed(m, folder).collect()})
+        return folder
+
+    return jobs.stored_model(spark, m.memo("lookup_tables", store), m)
+
+
 def _components(m: StopModel) -> graph.Components:
     return m.memo("components", lambda: graph.Components(m.stops, m.stop_routes))
 
@@ -230,35 +242,35 @@ def mappable_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stop_detail(spark: SparkSession, tables_dir: str, stop_id: int = 10007) -> DataFrame:
     """One stop by ID."""
-    return lookups.stop_detail(model_for(spark, tables_dir).stops, stop_id)
+    return lookups.stop_detail(_stored(spark, tables_dir).stops, stop_id)
 
 
 def routes_for_stop(spark: SparkSession, tables_dir: str, stop_id: int = 10007) -> DataFrame:
     """The routes of one stop, in numeric order."""
-    return lookups.routes_for_stop(model_for(spark, tables_dir).stop_routes, stop_id)
+    return lookups.routes_for_stop(_stored(spark, tables_dir).stop_routes, stop_id)
 
 
 def stops_for_route(spark: SparkSession, tables_dir: str, route_number: str = "2") -> DataFrame:
     """The stops of one route."""
-    m = model_for(spark, tables_dir)
+    m = _stored(spark, tables_dir)
     return lookups.stops_for_route(m.stops, m.stop_routes, route_number)
 
 
 def route_stop_map(spark: SparkSession, tables_dir: str, route_number: str = "1") -> DataFrame:
     """Map points of one route's stops."""
-    m = model_for(spark, tables_dir)
+    m = _stored(spark, tables_dir)
     return lookups.route_stop_map(m.stops, m.stop_routes, route_number)
 
 
 def common_stops(spark: SparkSession, tables_dir: str, route_1: str = "1", route_2: str = "2") -> DataFrame:
     """Stops served by both of two routes."""
-    m = model_for(spark, tables_dir)
+    m = _stored(spark, tables_dir)
     return lookups.common_stops(m.stops, m.stop_routes, route_1, route_2)
 
 
 def shared_routes_for_route(spark: SparkSession, tables_dir: str, route_number: str = "2") -> DataFrame:
     """Routes sharing stops with one route, and how many."""
-    return lookups.shared_routes_for_route(model_for(spark, tables_dir).stop_routes, route_number)
+    return lookups.shared_routes_for_route(_stored(spark, tables_dir).stop_routes, route_number)
 
 
 def quality_issues_by_type(spark: SparkSession, tables_dir: str, issue_type: str = "Geçersiz koordinat") -> DataFrame:
@@ -273,13 +285,13 @@ def rejected_row_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_hubs_by_name(spark: SparkSession, tables_dir: str, search_text: str = " aktarma ") -> DataFrame:
     """Transfer hubs whose name contains the search text (A-Z case folded)."""
-    m = model_for(spark, tables_dir)
+    m = _stored(spark, tables_dir)
     return lookups.search_hubs_by_name(m.stops, m.stop_routes, search_text)
 
 
 def search_hubs_by_id(spark: SparkSession, tables_dir: str, search_text: str = "1000") -> DataFrame:
     """Transfer hubs whose stop ID contains the search text."""
-    m = model_for(spark, tables_dir)
+    m = _stored(spark, tables_dir)
     return lookups.search_hubs_by_id(m.stops, m.stop_routes, search_text)
 
 
@@ -444,12 +456,12 @@ def job_dir(spark: SparkSession, tables_dir: str) -> str:
 
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning job: check, then write stops, bridge, issues and rejected rows; rows written per table."""
-    return jobs.clean_feed(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "clean"))
+    return jobs.clean_feed(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "tables"))
 
 
 def load_model_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model load: check, then replace the four model tables; rows stored per table."""
-    return jobs.load_model_tables(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "model"))
+    return jobs.load_model_tables(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "tables"))
 
 
 def named_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -473,8 +485,14 @@ def bipartite_network_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every check over the model and its reports, written and returned."""
-    return jobs.validate_outputs(model_for(spark, tables_dir), job_dir(spark, tables_dir), fail=False)
+    """Every check over the tables and reports as stored, read back; they are stored first if this feed's aren't yet."""
+    m, out_dir = model_for(spark, tables_dir), job_dir(spark, tables_dir)
+    m.memo("outputs", lambda: [job(spark, tables_dir) for job in (clean_feed, load_model_tables, named_reports, advanced_views)])
+    stored = jobs.stored_model(spark, os.path.join(out_dir, "tables"), m)
+    stored.derived["written_reports"] = m.derived["written_reports"]
+    report = jobs.validate_outputs(stored, out_dir, fail=False)
+    stored.release()
+    return report
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

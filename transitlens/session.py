@@ -34,11 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Default folder for job outputs: `spark.transitlens.output.dir`, else a folder beside the checkpoints."""
+    """Default folder for job outputs: `spark.transitlens.output.dir`, else a folder in `spark.checkpoint.dir`.
+
+    Both stay the same for every application, so a rerun replaces what an earlier one wrote.
+    """
     configured = spark.conf.get("spark.transitlens.output.dir", None)
     if configured:
         return configured
-    return os.path.join(checkpoint_root(spark).rstrip("/"), "transitlens-output")
+    return os.path.join(os.path.dirname(checkpoint_root(spark).rstrip("/")), "transitlens-output")
 
 
 def fresh_subdir(root: str, name: str) -> str:
