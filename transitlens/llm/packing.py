@@ -53,12 +53,12 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int =
     schema = pa.schema(kinds + [("ids", pa.list_(pa.int32()))] * with_ids)
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks_file).encode
+        encode = byte_bpe(ranks_file).encode_to_numpy
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.array([*encode(text, allowed_special="all"), end_id], "<u4")
+                    ids = np.append(encode(text, allowed_special="all"), np.uint32(end_id)).astype("<u4", copy=False)
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         own = ids[start:start + length]
                         rows.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), own.view("<i4"))[:len(schema)])
