@@ -139,6 +139,21 @@ def test_page_texts(spark):
     assert [r.n_chars for r in found] == [len(text) for _, text in PAGES]
 
 
+def paragraphs(name, sizes):
+    return "".join(f"<p>{f'{name}{k} '.ljust(n, 'x')}.</p>" for k, n in enumerate(sizes))
+
+
+@pytest.mark.parametrize("page", ["<body><div>{}</div></body>", "<body>{}</body>", "<body><div><div>{}</div></div></body>"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_text_in_several_blocks_is_whole(page, tag):
+    # Invented text; the third block is far thinner than the others.
+    blocks = [paragraphs("a", [200] * 5), paragraphs("b", [200] * 5), paragraphs("c", [60] * 2), paragraphs("d", [150] * 4)]
+    links = "<div><ul>" + "<li><a href=/>Another page</a></li>" * 9 + "</ul></div>"
+    html = page.format("<h1>Title</h1>" + links + "".join(f"<{tag}>{b}</{tag}>" for b in blocks) + "<div>Imprint</div>")
+    expected = ["Title", *"".join(blocks).replace("<p>", " ").replace("</p>", " ").split()]
+    assert html_text.main_text(html).split() == expected
+
+
 def test_word_codes_follow_the_words():
     texts = [b"", b" \t ", b"Hello hello  World\n", b"\x0bx", "\u00e7ar\u015f\u0131 a A".encode(), b"z" * 70_000 + b" q", b"q"]
     codes, sizes = language_model._encode(texts)

@@ -1,8 +1,9 @@
 """Main text of web pages by composite text density.
 
 Every node of a page's tree gets a density: characters per tag, lowered by the share of its text that stands in
-links. The node whose children's densities sum highest holds the article; the least density between it and the
-body is the bar that its surroundings must reach to belong to it. Parts that name themselves as menus, adverts,
+links. The node whose children's densities sum highest holds the article or its largest part; the least density
+between it and the body is the bar that other parts must reach to belong to it. Beside that part, thinner blocks
+of running text, such as headings and short sections, belong to it too; blocks of links do not. Parts that name themselves as menus, adverts,
 notices, forms or comments are left out before densities are taken.
 """
 
@@ -37,16 +38,20 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 ARTICLE = frozenset(("article", "main"))
+#: Elements made for running text.
+PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure section".split())
 _hidden = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _names = re.compile(r"[A-Za-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "last", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density")
+    __slots__ = ("tag", "parent", "out", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density", "own",
+                 "own_links", "prose")
 
     def __init__(self, tag: str, parent: int, out: bool, link: bool):
         self.tag, self.parent, self.out, self.link = tag, parent, out, link
-        self.chars = self.tags = self.link_chars = self.link_tags = self.last = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.own = self.own_links = 0
+        self.prose = tag in PROSE
         self.sum = self.density = 0.0
 
 
@@ -75,11 +80,6 @@ class _Page(HTMLParser):
                 or bool(names & LEFT_OUT_NAMES) or "header" in names and not inside
                 or bool(_hidden.search(given.get("style", ""))))
 
-    def _close_from(self, depth: int) -> None:
-        for k in self.open[depth:]:
-            self.nodes[k].last = len(self.nodes) - 1
-        del self.open[depth:]
-
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             ends, within = CLOSES.get(tag, ({"p"}, {"table", "td", "th", "li", "object", "button"}))
@@ -88,7 +88,7 @@ class _Page(HTMLParser):
                 if name in within:
                     break
                 if name in ends and tag != "br":
-                    self._close_from(depth)
+                    del self.open[depth:]
                     break
         parent = self.open[-1]
         above = self.nodes[parent]
@@ -96,7 +96,6 @@ class _Page(HTMLParser):
             self.texts.append((parent, " "))
         node = _Node(tag, parent, above.out or self._left_out(tag, attrs), above.link or tag == "a")
         self.nodes.append(node)
-        node.last = len(self.nodes) - 1
         if tag not in VOID:
             self.open.append(len(self.nodes) - 1)
 
@@ -106,7 +105,7 @@ class _Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.nodes[self.open[depth]].tag == tag:
-                self._close_from(depth)
+                del self.open[depth:]
                 break
         if tag not in INLINE:
             self.texts.append((self.open[-1], " "))
@@ -125,17 +124,36 @@ def _density(node: _Node, body: _Node) -> float:
     return node.chars / tags * math.log(max(node.chars / links * tags / link_tags, 1.0) + 1e-9) / max(math.log(base), 1.0)
 
 
+def _surroundings(nodes: list[_Node], path: list[int]) -> set[int]:
+    """Parts of the page beside `path`, which leads from the article's largest part up to the body, that belong to it.
+
+    A node of the path itself stands for the text right in it.
+    """
+    bar = min((nodes[k].density for k in path if nodes[k].parent >= 0 and nodes[k].density), default=0.0)
+    above, passed, found = set(path[1:]), set(), set()
+    loose = {k for k in above if nodes[k].own and 2 * nodes[k].own_links <= nodes[k].own}
+    for k, node in enumerate(nodes):
+        if node.out or not node.chars or k in path or node.parent not in above and node.parent not in passed:
+            continue
+        running = 2 * node.link_chars <= node.chars and (node.prose or node.tag in INLINE and node.parent in loose)
+        if node.density >= bar or running and node.parent in above:
+            found.add(k)
+        else:
+            passed.add(k)
+    return found | loose
+
+
 def main_text(html: str) -> str:
     """The article of one page as text: blocks in page order, joined by one space; empty if there is none."""
     page = _Page()
     page.feed(html)
     page.close()
-    page._close_from(0)
     nodes = page.nodes
     for at, text in page.texts:
         if not nodes[at].out and (n := len(text) - text.count(" ")):
             nodes[at].chars += n
             nodes[at].link_chars += n * nodes[at].link
+            nodes[at].own += n
     for node in reversed(nodes[1:]):
         if not node.out:
             above = nodes[node.parent]
@@ -143,6 +161,10 @@ def main_text(html: str) -> str:
             above.link_chars += node.link_chars
             above.tags += node.tags + 1
             above.link_tags += node.link_tags + (node.tag == "a")
+            above.prose |= node.prose and node.chars > 0
+            if node.tag in INLINE:
+                above.own += node.chars
+                above.own_links += node.link_chars
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     for node in nodes[1:]:
         if not node.out:
@@ -152,19 +174,14 @@ def main_text(html: str) -> str:
     path = [best]
     while path[-1] > 0 and nodes[path[-1]].tag != "body":
         path.append(nodes[path[-1]].parent)
-    bar = min((nodes[k].density for k in path if nodes[k].parent >= 0 and nodes[k].density), default=0.0)
-    # The article's own element, if the page has one, holds its title and short blocks; else the
-    # surroundings join as long as they are neither the body nor thinner than the bar.
+    # The article's own element, if the page has one, holds its title and short blocks.
     named = [k for k in path if nodes[k].tag in ARTICLE]
-    if named:
-        best = named[0]
-    else:
-        for k in path[1:]:
-            if nodes[k].tag in ("body", "html", "#page") or nodes[k].density < 2 * bar:
-                break
-            best = k
-    last = nodes[best].last
-    chosen = "".join(text for at, text in page.texts if best <= at <= last and not nodes[at].out)
+    top = named[0] if named else best
+    around, above = (set(), set()) if named else (_surroundings(nodes, path), set(path[1:]))
+    inside: list[bool] = []
+    for k, node in enumerate(nodes):
+        inside.append(not node.out and (k == top or k in around or k > 0 and inside[node.parent] and node.parent not in above))
+    chosen = "".join(text if inside[at] else " " for at, text in page.texts if not nodes[at].out)
     return " ".join(chosen.split())
 
 
