@@ -154,6 +154,25 @@ def test_text_in_several_blocks_is_whole(page, tag):
     assert html_text.main_text(html).split() == expected
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='layout has-sidebar'>", "</div>"), ("<div class=no-comments>", "</div>"), ("<div id=with_related>", "</div>"),
+    ("<div class='sidebar layout'>", "</div>"), ("<form><div class='page banner'>", "</div></form>"), ("<div style='display:none'>", "</div>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_do_not_hide_the_article(start, end, tag):
+    # Invented page; its clutter stays out although the wrapper around all of it is kept.
+    text = paragraphs("a", [200] * 3)
+    html = (f"<body><nav><a href=/>Home</a></nav>{start}<div class=sidebar><p>Latest news</p></div><{tag}><h1>Title</h1>{text}</{tag}>"
+            f"<div class=comments>{'<article class=comment><p>I liked reading this.</p></article>' * 60}</div>{end}<div>Imprint</div></body>")
+    assert html_text.main_text(html).split() == ["Title", *text.replace("<p>", " ").replace("</p>", " ").split()]
+
+
+def test_teasers_and_long_comments_stay_out():
+    # Invented pages.
+    text, more = paragraphs("a", [200] * 3), paragraphs("b", [200] * 5)
+    for clutter in (f"<div class=comments>{more}</div>", "<div class=related><article><p>A short teaser.</p></article></div>"):
+        assert html_text.main_text(f"<body><div>{text}</div>{clutter}</body>").split() == text.replace("<p>", " ").replace("</p>", " ").split()
+
+
 def test_word_codes_follow_the_words():
     texts = [b"", b" \t ", b"Hello hello  World\n", b"\x0bx", "\u00e7ar\u015f\u0131 a A".encode(), b"z" * 70_000 + b" q", b"q"]
     codes, sizes = language_model._encode(texts)

@@ -4,7 +4,7 @@ Every node of a page's tree gets a density: characters per tag, lowered by the s
 links. The node whose children's densities sum highest holds the article or its largest part; the least density
 between it and the body is the bar that other parts must reach to belong to it. Beside that part, thinner blocks
 of running text, such as headings and short sections, belong to it too; blocks of links do not. Parts that name themselves as menus, adverts,
-notices, forms or comments are left out before densities are taken.
+notices, forms or comments are left out before densities are taken, unless they wrap the article itself.
 """
 
 from __future__ import annotations
@@ -22,15 +22,21 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rb rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr img".split())
-LEFT_OUT = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea input iframe object "
-    "embed svg canvas audio video map menu dialog".split())
+#: Elements that never hold an article.
+NO_TEXT = frozenset(
+    "head title script style noscript template button select textarea input iframe object embed svg canvas audio video map".split())
+LEFT_OUT = frozenset("nav footer aside form menu dialog".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
 #: Words in a class or id that mark a part as not belonging to the article.
 LEFT_OUT_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar footer cookie cookies consent gdpr notice notices notification popup modal overlay "
     "newsletter subscribe signup login comment comments disqus reply replies share sharing social related recommended widget".split())
+#: Those of them whose text can be longer than the article's.
+LONG_NAMES = frozenset("comment comments disqus reply replies cookie cookies consent gdpr".split())
+#: How a part is marked: as the page's text; as left out unless it wraps the article, which hidden parts and those with
+#: long names do only if there is hardly any text beside them; as left out always.
+TEXT, CLUTTER, HIDDEN, LONG_CLUTTER, NEVER = range(5)
 #: Elements that a new one of the same kind closes, with the elements that keep it open.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -41,15 +47,17 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements made for running text.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure section".split())
 _hidden = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+#: Class names such as has-sidebar or no-comments, which tell how a part is laid out, not what it is.
+_layout = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-]\S*", re.IGNORECASE)
 _names = re.compile(r"[A-Za-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "out", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density", "own",
+    __slots__ = ("tag", "parent", "mark", "out", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density", "own",
                  "own_links", "prose")
 
-    def __init__(self, tag: str, parent: int, out: bool, link: bool):
-        self.tag, self.parent, self.out, self.link = tag, parent, out, link
+    def __init__(self, tag: str, parent: int, mark: int, link: bool):
+        self.tag, self.parent, self.mark, self.link, self.out = tag, parent, mark, link, False
         self.chars = self.tags = self.link_chars = self.link_tags = self.own = self.own_links = 0
         self.prose = tag in PROSE
         self.sum = self.density = 0.0
@@ -60,25 +68,71 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.nodes = [_Node("#page", -1, False, False)]
+        self.nodes = [_Node("#page", -1, TEXT, False)]
         self.open = [0]
         self.texts: list[tuple[int, str]] = []
 
-    def _left_out(self, tag: str, attrs: list) -> bool:
+    def _mark(self, tag: str, attrs: list) -> int:
+        if tag in NO_TEXT:
+            return NEVER
         if tag in LEFT_OUT:
-            return True
+            return CLUTTER
         inside = any(self.nodes[k].tag in ARTICLE for k in self.open)
         if tag == "header" and not inside:
-            return True
+            return CLUTTER
         if tag in ARTICLE or tag in ("html", "body"):
-            return False
+            return TEXT
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
         if not given:
-            return False
-        names = {n.lower() for n in _names.findall(f"{given.get('class', '')} {given.get('id', '')}")}
-        return ("hidden" in given or given.get("aria-hidden") == "true" or given.get("role", "").lower() in LEFT_OUT_ROLES
-                or bool(names & LEFT_OUT_NAMES) or "header" in names and not inside
-                or bool(_hidden.search(given.get("style", ""))))
+            return TEXT
+        names = {n.lower() for n in _names.findall(_layout.sub(" ", f"{given.get('class', '')} {given.get('id', '')}"))}
+        if names & LONG_NAMES:
+            return LONG_CLUTTER
+        if "hidden" in given or given.get("aria-hidden") == "true" or _hidden.search(given.get("style", "")):
+            return HIDDEN
+        if given.get("role", "").lower() in LEFT_OUT_ROLES or names & LEFT_OUT_NAMES or "header" in names and not inside:
+            return CLUTTER
+        return TEXT
+
+    def leave_out(self) -> None:
+        """Set `out` for all nodes in marked parts, except for parts around the article or most of the page's text."""
+        nodes = self.nodes
+        part, article = [0] * len(nodes), [0] * len(nodes)
+        for k, node in enumerate(nodes[1:], 1):
+            above = part[node.parent]
+            part[k] = above if nodes[above].mark == NEVER or node.mark == TEXT else k
+            article[k] = article[node.parent] or k * (node.tag in ARTICLE)
+        sizes, lengths = [0] * len(nodes), [0] * len(nodes)
+        for at, text in self.texts:
+            n = len(text) - text.count(" ")
+            sizes[part[at]] += n
+            if nodes[part[at]].mark != NEVER:
+                lengths[article[at]] += n
+
+        def free(k: int) -> None:
+            while k > 0:
+                if nodes[k].mark != TEXT:
+                    nodes[k].mark = TEXT
+                    sizes[0] += sizes[k]
+                    sizes[k] = 0
+                k = nodes[k].parent
+
+        def free_largest(*marks: int) -> None:
+            largest = max((k for k, node in enumerate(nodes) if node.mark in marks), key=lambda k: (sizes[k], -k), default=0)
+            if largest and sizes[largest] > sizes[0] * (1 if nodes[largest].mark == CLUTTER and not found else 10):
+                free(largest)
+
+        articles = [k for k in set(article) if k and nodes[part[k]].mark != NEVER]
+        found = any(lengths[k] and not part[k] for k in articles)
+        free_largest(CLUTTER, HIDDEN)
+        # Articles in clutter can also be teasers or comments beside a longer text that has no such element.
+        if articles:
+            longest = max(articles, key=lambda k: (nodes[k].tag == "main", lengths[k], -k))
+            if nodes[longest].tag == "main" or sizes[0] <= 2 * lengths[longest]:
+                free(longest)
+        free_largest(LONG_CLUTTER)
+        for node in nodes[1:]:
+            node.out = nodes[node.parent].out or node.mark != TEXT
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
@@ -94,7 +148,7 @@ class _Page(HTMLParser):
         above = self.nodes[parent]
         if tag not in INLINE:
             self.texts.append((parent, " "))
-        node = _Node(tag, parent, above.out or self._left_out(tag, attrs), above.link or tag == "a")
+        node = _Node(tag, parent, self._mark(tag, attrs), above.link or tag == "a")
         self.nodes.append(node)
         if tag not in VOID:
             self.open.append(len(self.nodes) - 1)
@@ -148,6 +202,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    page.leave_out()
     nodes = page.nodes
     for at, text in page.texts:
         if not nodes[at].out and (n := len(text) - text.count(" ")):
