@@ -71,6 +71,22 @@ def test_language_model_prefers_texts_like_the_corpus(spark):
     assert found[0].n_words == 200 and (found[998].n_words, found[999].log_likelihood, found[999].mean_log_likelihood) == (0, 0.0, None)
 
 
+def test_every_word_has_a_probability_of_its_own(spark):
+    # Made-up words, more than there are classes; each stands once, beside a few frequent ones.
+    rare = [f"w{k}" for k in range(9_000)]
+    rows = [(k, " ".join(w for r in rare[k::90] for w in (*WORDS, r))) for k in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = language_model.train(docs)
+    codes = language_model._encode([" ".join([*WORDS, *rare, "unseen"]).encode()])[0][2:-2]
+    classes = (codes >> language_model.SHIFT) % language_model.CLASSES
+    logs = model.shares.log_shares(codes)
+    beside = np.isin(classes[10:], classes[:10])
+    assert beside.any() and logs[10:][beside].max() < np.log(1 / 900) < np.log(0.9) < logs[:10].min()
+    sums = np.bincount(classes[:-1], np.exp(logs[:-1]))
+    assert np.allclose(sums[sums > 0], 1, atol=1e-3)
+    assert len(language_model.WindowNetwork.fresh(3_000_000).left) > 40_000
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(4)
     rows = [(k, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "a", "b", "c", None])) for k in range(3_000)]
