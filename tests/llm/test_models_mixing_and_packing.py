@@ -77,6 +77,7 @@ def test_every_word_has_a_probability_of_its_own(spark):
     rows = [(k, " ".join(w for r in rare[k::90] for w in (*WORDS, r))) for k in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     model = language_model.train(docs)
+    assert model.learnt == sum(len(t.split()) for _, t in rows)
     codes = language_model._encode([" ".join([*WORDS, *rare, "unseen"]).encode()])[0][2:-2]
     classes = (codes >> language_model.SHIFT) % language_model.CLASSES
     logs = model.shares.log_shares(codes)

@@ -4,7 +4,7 @@ The network sees two words on each side of a position and predicts the word ther
 of its class from the window, the second from the window and the first, and the word itself from its share of all
 words of the class in the corpus. Every word of the corpus so has a probability of its own, and the number of
 vectors that the window is made of grows with the number of distinct words. In each round every task trains a copy
-of the network on masked positions of all its documents, and Spark averages the copies, weighted by what they saw.
+of the network on the positions of all its documents, and Spark averages the copies, weighted by what they saw.
 Summed conditional log-probabilities over all positions score a document.
 """
 
@@ -167,16 +167,19 @@ class WordShares:
 
 @dataclass
 class LanguageModel:
+    """A trained network, the shares of words, and the number of positions that the network learnt from."""
+
     network: WindowNetwork
     shares: WordShares
+    learnt: int
 
 
 def count_words(docs: DataFrame) -> tuple[WordShares, int]:
     """The shares of all words of `docs`, and the number of distinct ones."""
     def counted(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            codes, _ = _encode(frame["text"])
-            found, n = np.unique(codes[codes != OUTSIDE], return_counts=True)
+            parts = [_encode(frame["text"].iloc[k:k + 256])[0] for k in range(0, len(frame), 256)]
+            found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *[p[p != OUTSIDE] for p in parts]]), return_counts=True)
             yield pd.DataFrame({"code": found, "n": n})
 
     words, _ = materialize(_bytes_of(docs).select("text").mapInPandas(counted, "code long, n long")
@@ -185,26 +188,29 @@ def count_words(docs: DataFrame) -> tuple[WordShares, int]:
         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     totals = np.ones(CLASSES)
     totals[classes["class"].to_numpy(int)] = classes["n"]
-    repeated = words.where("n > 1").select("code", F.log("n").cast("float").alias("n")).toPandas().sort_values("code")
-    return WordShares(repeated["code"].to_numpy(np.int64), repeated["n"].to_numpy(np.float32),
-                      np.log(totals).astype(np.float32)), int(classes["words"].sum())
+    # Arrow keeps millions of words as plain arrays on the driver.
+    repeated = words.where("n > 1").select("code", F.log("n").cast("float").alias("n")).toArrow()
+    codes = repeated["code"].to_numpy()
+    order = np.argsort(codes)
+    return WordShares(codes[order], repeated["n"].to_numpy()[order], np.log(totals).astype(np.float32)), int(classes["words"].sum())
 
 
 def _mean_rows(parts: pd.DataFrame) -> pd.DataFrame:
     """One block of rows, averaged over the copies of the network."""
     total = sum(seen * np.frombuffer(rows, np.float32).astype(np.float64) for seen, rows in zip(parts["seen"], parts["rows"], strict=True))
-    return pd.DataFrame({"block": parts["block"].iloc[:1], "rows": [(total / parts["seen"].sum()).astype(np.float32).tobytes()]})
+    return pd.DataFrame({"block": parts["block"].iloc[:1], "seen": [parts["seen"].sum()], "rows": [(total / parts["seen"].sum()).astype(np.float32).tobytes()]})
 
 
-def train(docs: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float = 0.1, batch: int = 2_048) -> LanguageModel:
+def train(docs: DataFrame, rounds: int = 1, masked: float = 1.0, rate: float = 0.1, batch: int = 2_048) -> LanguageModel:
     """A model trained on all of `docs`: in each round a share `masked` of the positions of every document.
 
+    The window never holds the word that it predicts, so all positions can be learnt from at once.
     Averaged weights and the counts of repeated words reach the driver. Documents without words teach nothing; if
     none has words the network stays as it was drawn.
     """
     shares, words = count_words(docs)
     network = WindowNetwork.fresh(words)
-    block = 1_024
+    block, learnt = 1_024, 0
     for turn in range(rounds):
         start = network
 
@@ -227,10 +233,11 @@ def train(docs: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float =
                     yield pd.DataFrame({"block": [k // block], "seen": [float(total)], "rows": [rows[k:k + block].tobytes()]})
 
         means = _bytes_of(docs).select("text").mapInPandas(trained, "block int, seen double, rows binary") \
-            .groupBy("block").applyInPandas(_mean_rows, "block int, rows binary").toPandas().sort_values("block")
+            .groupBy("block").applyInPandas(_mean_rows, "block int, seen double, rows binary").toArrow().to_pandas().sort_values("block")
         if len(means):
+            learnt += int(means["seen"].iloc[0])
             network = network.replaced(np.frombuffer(b"".join(means["rows"]), np.float32).reshape(-1, start.left.shape[1]))
-    return LanguageModel(network, shares)
+    return LanguageModel(network, shares, learnt)
 
 
 def scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
