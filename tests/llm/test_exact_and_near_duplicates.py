@@ -101,6 +101,15 @@ def test_shared_lines_stay_in_one_document(spark):
     assert got[7] == (None, 0) and got[8] == ("", 0) and got[None] == ("", 1)
 
 
+def test_short_shared_lines_go_with_their_neighbours(spark):
+    shared, unspaced = "all rights reserved here", "版权所有保留一切权利"
+    rows = [(k, f"Yes.\nown text {k}\nShare\n\nRead more\n{shared}\nYes.\n\nOk\nthe end of {k}\nYes.\n{unspaced}", f"s{k}") for k in range(1, 6)]
+    rows += [(9, "Yes.\nRead more\nno shared line beside them", "s9")]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_boilerplate(frame(spark, rows)).collect()}
+    assert got[1] == (rows[0][1], 0) and got[9] == (rows[-1][1], 0)
+    assert all(got[k] == (f"Yes.\nown text {k}\n\n\nthe end of {k}", 7) for k in range(2, 6))
+
+
 def test_many_sites_are_counted_by_sketch(spark):
     rows = [(k, "far above the threshold", f"s{k}") for k in range(40)] + [(100 + k, "just below the threshold", f"s{k}") for k in range(9)]
     got = line_dedup.without_boilerplate(frame(spark, rows), least_sites=10).where("removed_lines > 0")

@@ -2,7 +2,8 @@
 
 The spread of a line is the number of distinct sites that carry it. One HyperLogLog sketch per line hash is built
 where the rows lie and merged by the aggregation, so a line that every document carries costs one sketch per
-task. Lines whose estimate lies near the threshold are counted exactly; the others are far enough from it.
+task. Lines whose estimate lies near the threshold are counted exactly; the others are far enough from it. Very
+short lines also repeat by chance, so they go only where they stand next to a line that goes.
 Everything here is built from DataFrame functions.
 """
 
@@ -15,6 +16,10 @@ from transitlens.llm.documents import text_of
 from transitlens.session import materialize
 
 
+#: Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
 def _key(line: Column) -> Column:
     """96 bits of hash of the line without outer spaces, which tell apart the lines of a very large corpus."""
     line = F.trim(line)
@@ -39,28 +44,49 @@ def boilerplate(lines: DataFrame, least_sites: int, sketch_bits: int = 10) -> Da
     return materialize(far.unionByName(counted.select("key", "owner")), "boilerplate-lines")[0]
 
 
+def _is_long(line: Column, least_words: int) -> Column:
+    """Whether the line has at least `least_words` words; two letters count as one where words are not spaced."""
+    return (F.size(F.split(F.trim(line), " +")) >= least_words) | line.rlike(f"^(?:[^{UNSPACED}]*+[{UNSPACED}]){{{2 * least_words}}}")
+
+
+def _kept(lines: Column, keys: Column, short: Column) -> Column:
+    """`lines` without those in `keys`, and without those in `short` that only such or blank lines part from them.
+
+    Each line becomes a letter (r removed, s short, b blank, k kept), so that runs of them are found by pattern.
+    """
+    letters = F.array_join(F.transform(F.transform(lines, _key), lambda key: F.when(F.array_contains(keys, key), "r")
+                                       .when(F.array_contains(short, key), "s").when(key == _key(F.lit("")), "b").otherwise("k")), "")
+    letters = F.regexp_replace(letters, r"(?:(?<=r)|(?!^)\G)(b*+)s", "$1r")
+    letters = F.regexp_replace(letters, r"s(?=[bs]*+r)", "r")
+    marked = F.arrays_zip(lines.alias("line"), F.split(letters, "").alias("letter"))
+    return F.transform(F.filter(marked, lambda m: m["letter"] != "r"), lambda m: m["line"])
+
+
 def without_boilerplate(docs: DataFrame, least_sites: int = 3, least_words: int = 3, site: str = "source") -> DataFrame:
     """`docs` with boilerplate lines taken out of `text`, and `removed_lines`, the number of lines taken out.
 
     A line is boilerplate if it has at least `least_words` words and at least `least_sites` sites carry it;
-    the document with the smallest doc_id among those that have it keeps it. Every row stays, with its columns,
+    the document with the smallest doc_id among those that have it keeps it. A shorter line on as many sites is
+    taken out wherever it stands next to a line taken out, blank lines aside. Every row stays, with its columns,
     even if its text becomes empty. A null text stays null, a null site counts as one site, and rows that repeat
     an id are treated as one document. Lines in rows without an id are always removed if boilerplate.
     An existing column `removed_lines` is replaced. An empty table gives no rows.
     """
     found = docs.select(F.col("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                         F.explode(F.split(text_of(), "\n")).alias("line")) \
-        .where(F.size(F.split(F.trim("line"), " +")) >= least_words).select(_key(F.col("line")).alias("key"), "site", "doc_id")
+        .where(F.trim("line") != "") \
+        .select(_key(F.col("line")).alias("key"), "site", "doc_id", _is_long(F.col("line"), least_words).alias("long"))
     shared = boilerplate(found, least_sites)
-    removed = found.select("key", "doc_id").join(shared, "key") \
-        .where(~F.col("doc_id").eqNullSafe(F.col("owner"))) \
-        .groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    removed = found.select("key", "doc_id", "long").join(shared, "key") \
+        .where(~F.col("long") | ~F.col("doc_id").eqNullSafe(F.col("owner"))) \
+        .groupBy("doc_id").agg(F.collect_set(F.when(F.col("long"), F.col("key"))).alias("keys"),
+                               F.collect_set(F.when(~F.col("long"), F.col("key"))).alias("short")).where(F.size("keys") > 0)
 
     rows = docs.select(F.struct("*").alias("row")).join(
-        removed.select(F.col("doc_id").alias("id"), "keys"), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+        removed.select(F.col("doc_id").alias("id"), "keys", "short"), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
     lines = F.split("row.text", "\n")
-    kept = F.when(F.col("keys").isNotNull(), F.filter(lines, lambda line: ~F.array_contains(F.col("keys"), _key(line)))).otherwise(lines)
-    cleaned = rows.select("row", lines.alias("lines"), kept.alias("kept"))
+    kept = F.when(F.col("keys").isNotNull(), _kept(F.col("lines"), F.col("keys"), F.col("short"))).otherwise(F.col("lines"))
+    cleaned = rows.select("row", "keys", "short", lines.alias("lines")).select("row", "lines", kept.alias("kept"))
     columns = [F.array_join("kept", "\n").alias("text") if c == "text" else F.col("row")[c].alias(c)
                for c in docs.columns if c != "removed_lines"]
     return cleaned.select(*columns, F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).alias("removed_lines"))
