@@ -77,6 +77,14 @@ def test_simhash_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in staying.collect()) == sorted(set(group.values()))
 
 
+def test_different_texts_without_an_id_of_their_own_stay(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("one two three four five six seven eight".split(), k=300)) for _ in range(6)]
+    rows = [(None, t) for t in texts[:3]] * 2 + [(5, texts[3]), (5, texts[4]), (6, texts[4]), (None, texts[5]), (7, texts[5])]
+    got = [(r.doc_id, r.text) for r in simhash.without_near_duplicates(frame(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted([*rows[:3], (5, texts[3]), (5, texts[4]), (7, texts[5])], key=str)
+
+
 def test_links_are_found_across_chunks(spark):
     rng = np.random.default_rng(1)
     base = 0x0123456789ABCDEF

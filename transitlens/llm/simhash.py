@@ -49,15 +49,21 @@ def fingerprint(text: bytes, shingle: int = 4, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame:
-    """(doc_id, simhash) for every row; simhash is the fingerprint's 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42, with_hash: bool = False) -> DataFrame:
+    """(doc_id, simhash) for every row; simhash is the fingerprint's 64 bits as a signed long.
+
+    `with_hash` adds text_hash, a plain hash of the text.
+    """
+    more = ["text_hash"] if with_hash else []
+
     def batches(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
             prints = np.array([fingerprint(t.as_py(), shingle, seed) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints)], ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), *batch.columns[2:]], ["doc_id", "simhash", *more])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().cast("binary").alias("text")) \
-        .mapInArrow(batches, "doc_id long, simhash long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of().cast("binary").alias("text"),
+                       *[F.xxhash64(text_of()).alias(c) for c in more]) \
+        .mapInArrow(batches, ", ".join(f"{c} long" for c in ("doc_id", "simhash", *more)))
 
 
 def _masks(blocks: int, agreeing: int) -> list[int]:
@@ -115,6 +121,14 @@ def links(prints: DataFrame, distance: int = 4, blocks: int = 7, chunk: int = 4_
     return compared.mapInPandas(joined, "a long, b long").distinct()
 
 
+def _rooted(prints: DataFrame, distance: int, blocks: int) -> DataFrame:
+    """(simhash, first_id, root): the smallest doc_id of each fingerprint, and one fingerprint that names its group."""
+    groups, _ = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-groups")
+    roots = component_roots(links(groups.select("simhash"), distance, blocks), "a", "b")
+    return groups.join(roots, groups.simhash == roots.node, "left") \
+        .select("simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
     """One row per document: (doc_id, simhash, component_id).
 
@@ -124,22 +138,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks
     none: its component_id is null. An empty table gives no rows.
     """
     prints, _ = materialize(fingerprints(docs, shingle), "simhashes")
-    groups, _ = materialize(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-groups")
-    roots = component_roots(links(groups.select("simhash"), distance, blocks), "a", "b")
-    rooted = groups.join(roots, groups.simhash == roots.node, "left") \
-        .select("simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
+    rooted = _rooted(prints, distance, blocks)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components, _ = materialize(rooted.join(named, "root").select("simhash", "component_id"), "simhash-components")
     return prints.join(components, "simhash").select("doc_id", "simhash", "component_id")
 
 
-def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of `docs`, with all their columns, that stay when each group keeps the document that names it.
+def without_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
+    """One row of `docs`, with all its columns, for each group of `near_duplicates`: one with the group's smallest doc_id.
 
-    Rows that repeat the id that stays count as one document, of which one row is kept.
+    Rows are told apart by id and text, so different texts stay even if they have no id or share one.
     """
-    found = near_duplicates(docs, **options)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
-    staying = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-    return staying.dropDuplicates(["id"]).select("row.*")
+    prints, _ = materialize(fingerprints(docs, shingle, with_hash=True), "simhashes")
+    kept = prints.join(_rooted(prints, distance, blocks).select("simhash", "root"), "simhash").groupBy("root") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept")).select("kept.*")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_of()).alias("hash"))
+    staying = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left_semi")
+    return staying.dropDuplicates(["id", "hash"]).select("row.*")
