@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import exact_dedup, html_text, language_model, line_dedup, minhash, mixing, packing, quality, simhash, toxicity
+from transitlens.llm import (
+    chunked_bpe, exact_dedup, html_text, language_model, lexical_search, line_dedup, minhash, mixing, packing, quality, simhash, toxicity,
+)
 from transitlens.llm.documents import read
 
 
@@ -79,3 +81,16 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
     grades = labels.where(~held_out()).select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
     return quality.expected_grades(docs, quality.train(docs, grades)).withColumn("held_out", held_out())
+
+
+def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of every document, and digests of its token ids and of the text they decode to."""
+    found = chunked_bpe.encode(read(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.search(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
