@@ -115,6 +115,26 @@ def clean_stops(parsed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
     )
 
 
+def repeated_stop_records(parsed: DataFrame, cfg: FeedConfig = DEFAULT) -> DataFrame:
+    """(stop_id, records, kept_row_number, distinct_names, distinct_locations, distinct_route_sets) of repeated IDs.
+
+    Names are filled as in `clean_stops`, a missing coordinate is a value of its own, and route sets have no order.
+    Each kind of value is reduced to its distinct ones per ID before they are counted, so an ID that fills much of
+    the feed stays spread over all tasks until little of it is left.
+    """
+    filled = F.coalesce(F.nullif(F.col("name"), F.lit("")), F.lit(cfg.fill_name))
+    rows = parsed.where(F.col("stop_id").isNotNull())
+    kinds = {"distinct_names": F.struct(filled), "distinct_locations": F.struct("latitude", "longitude"),
+             "distinct_route_sets": F.struct(F.array_sort("valid_routes"))}
+    values = F.array(*[F.struct(F.lit(kind).alias("kind"), F.to_json(value, {"ignoreNullFields": "false"}).alias("value"))
+                       for kind, value in kinds.items()])
+    distinct = rows.select("stop_id", "source_row_number", F.explode(values).alias("v")).groupBy("stop_id", "v.kind", "v.value").agg(
+        F.count(F.lit(1)).alias("records"), F.min("source_row_number").alias("kept_row_number"))
+    return distinct.groupBy("stop_id").agg(
+        F.sum(F.when(F.col("kind") == "distinct_names", F.col("records"))).alias("records"), F.min("kept_row_number").alias("kept_row_number"),
+        *[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]).where(F.col("records") > 1)
+
+
 def stop_routes(parsed: DataFrame) -> DataFrame:
     """Distinct (stop_id, route_number) over all rows of each ID; duplicates collapse map-side."""
     return (

@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 
 from transitlens import config as C
 from transitlens.functions import json_profile
-from transitlens.sources.tables import spread
 
 cloudpickle.register_pickle_by_value(json_profile)
 
@@ -33,8 +32,7 @@ _profile = pandas_udf(json_profile.profile_bodies, _PROFILE)
 
 def probe_records(captures: DataFrame) -> DataFrame:
     """One probe record per capture: copied request fields, shape, field names and types, error, snippet."""
-    p = spread(captures, "capture_id").withColumn("_p", F.when(F.col("transport_error").isNull() & F.col("body").isNotNull(),
-                                         _profile(F.col("body"))))
+    p = captures.withColumn("_p", F.when(F.col("transport_error").isNull() & F.col("body").isNotNull(), _profile(F.col("body"))))
     transport = F.col("transport_error").isNotNull()
     invalid = ~transport & (F.col("_p.valid") == F.lit(False))
     valid = ~transport & (F.col("_p.valid") == F.lit(True))

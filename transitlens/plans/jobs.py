@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from transitlens import schemas
-from transitlens.operators import checks, cleaning, graph, lookups, reports
+from transitlens.operators import arrivals, checks, cleaning, graph, lookups, reports
 from transitlens.operators.scalars import side_by_side
 from transitlens.plans.model import StopModel
 from transitlens.plans.parallel import run_all
@@ -279,6 +279,43 @@ def report_checks(m: StopModel) -> DataFrame:
     return m.memo("report_checks", lambda: evaluate_checks(checks.report_check_frames(report_results(m))))
 
 
+# Download files: the columns of each report, and the headers that readers of the files see.
+_ISSUE_HEADERS = {"id": "id", "issue_type": "sorun_turu", "stop_id": "durak_id", "field_name": "alan_adi", "raw_value": "ham_deger",
+                  "source_row_number": "kaynak_satir_numarasi", "description": "sorun_aciklamasi"}
+_STOP_HEADERS = {c: c for c in ("stop_id", "stop_name", "latitude", "longitude", "has_valid_coordinate")}
+DOWNLOADS = StructType([StructField("report_name", StringType()), StructField("header", StringType()), StructField("row_count", LongType())])
+
+
+def export_quality_reports(model: StopModel, out_dir: str) -> DataFrame:
+    """Write the three quality reports offered for download as CSV folders; return name, header and rows of each.
+
+    Read back with line breaks allowed and '"' as escape, every value is unchanged; nulls are empty fields.
+    """
+    m = model.persisted()
+    files = {
+        "filtrelenen_veri_kalitesi_sorunlari": (m.data_quality_issues, _ISSUE_HEADERS),
+        "reddedilen_satirlar": (lookups.rejected_row_issues(m.data_quality_issues), _ISSUE_HEADERS),
+        "gecersiz_koordinatlar": (lookups.unlocatable_stops(m.stops), _STOP_HEADERS),
+    }
+    counts = run_all([(name, lambda n=name, df=df, headers=headers: sinks.write_csv_report(df, os.path.join(out_dir, n), headers=headers))
+                      for name, (df, headers) in files.items()])
+    return m.stops.sparkSession.createDataFrame(
+        [(name, ",".join(headers.values()), counts[name]) for name, (_, headers) in files.items()], DOWNLOADS)
+
+
+# Live arrivals
+
+def store_arrivals(captures: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the tables arrivals and unusable_captures in `out_dir`; return the arrivals as stored."""
+    answers = arrivals.parsed_answers(captures).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_parquet(arrivals.arrivals(answers), table_path(out_dir, "arrivals"))
+        sinks.write_parquet(arrivals.unusable_captures(captures, answers), table_path(out_dir, "unusable_captures"))
+    finally:
+        answers.unpersist()
+    return captures.sparkSession.read.parquet(table_path(out_dir, "arrivals"))
+
+
 # Graph jobs
 
 def route_network_job(model: StopModel, out_dir: str) -> DataFrame:

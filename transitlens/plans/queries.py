@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import checks, cleaning, graph, lookups, reports, responses, runs
+from transitlens.operators import arrivals, checks, cleaning, critical, graph, lookups, nearest, reports, responses, rides, runs
 from transitlens.plans import jobs
 from transitlens.plans.model import StopModel, model_for
 from transitlens.session import checkpoint_root, fresh_subdir, output_root
@@ -82,6 +82,11 @@ def data_quality_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_for(spark, tables_dir).data_quality_issues
 
 
+def repeated_stop_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop IDs with several feed rows, and how many names, places and route sets those rows give."""
+    return cleaning.repeated_stop_records(model_for(spark, tables_dir).parsed)
+
+
 def count_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records holding at least one non-blank cell."""
     return cleaning.count_feed_records(model_for(spark, tables_dir).feed)
@@ -351,6 +356,24 @@ def route_network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.route_network_summary(connections, graph.route_metrics(connections))
 
 
+def critical_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops whose closure splits the network, with the groups that are left."""
+    m = model_for(spark, tables_dir)
+    return critical.critical_stops(m.stops, m.stop_routes)
+
+
+def fewest_rides_from_stop(spark: SparkSession, tables_dir: str, stop_id: int = 10007) -> DataFrame:
+    """The fewest rides from one stop to every other."""
+    m = model_for(spark, tables_dir)
+    return rides.fewest_rides(m.stops, m.stop_routes, stop_id)
+
+
+def nearest_served_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every stop without routes, the nearest stop that has one."""
+    m = model_for(spark, tables_dir)
+    return nearest.nearest_served_stops(m.stops, m.stop_routes)
+
+
 # Checks
 
 def _model_tables(m: StopModel) -> dict[str, DataFrame]:
@@ -433,6 +456,17 @@ def response_shape_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.response_shape_summary(read_arrival_captures(spark, tables_dir))
 
 
+def store_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed arrivals and the captures without a usable answer as tables; return the arrivals as stored."""
+    return jobs.store_arrivals(read_arrival_captures(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "live"))
+
+
+def live_route_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's stop-route links beside the routes seen live at each stop."""
+    answers = arrivals.parsed_answers(read_arrival_captures(spark, tables_dir))
+    return arrivals.live_route_check(model_for(spark, tables_dir).stop_routes, answers)
+
+
 # Run log
 
 def stage_timing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,6 +488,11 @@ def job_dir(spark: SparkSession, tables_dir: str) -> str:
     return os.path.join(output_root(spark), f"{os.path.basename(os.path.normpath(tables_dir))}-{tag}")
 
 
+def export_quality_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three quality reports written as CSV with display headers; header and rows per report."""
+    return jobs.export_quality_reports(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "downloads"))
+
+
 def clean_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning job: check, then write stops, bridge, issues and rejected rows; rows written per table."""
     return jobs.clean_feed(model_for(spark, tables_dir), os.path.join(job_dir(spark, tables_dir), "tables"))

@@ -33,8 +33,13 @@ def _csv_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_csv_report(df: DataFrame, path: str, sep: str = ",") -> int:
-    """Replace the CSV report at `path` (header, UTF-8, values written untrimmed); return rows written."""
+def write_csv_report(df: DataFrame, path: str, sep: str = ",", headers: dict[str, str] | None = None) -> int:
+    """Replace the CSV report at `path` (header, UTF-8, values written untrimmed); return rows written.
+
+    `headers` chooses columns, in order, and names each in the file.
+    """
+    if headers:
+        df = df.select(*[F.col(c).alias(shown) for c, shown in headers.items()])
     observed, obs = _observed(_csv_ready(df))
     (observed.write.mode("overwrite")
      .option("header", True).option("sep", sep).option("escape", '"')

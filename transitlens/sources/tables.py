@@ -49,7 +49,8 @@ def read_stop_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_arrival_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "arrival_captures", schemas.ARRIVAL_CAPTURES)
+    """The captures, over enough partitions for every core: parsing their bodies is most of the work."""
+    return spread(read_table(spark, tables_dir, "arrival_captures", schemas.ARRIVAL_CAPTURES), "capture_id")
 
 
 def read_run_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
     A table stored as one or a few files is read by as many tasks; spreading it by a hash of `key` (so a
     recomputed task gets the same rows) lets every core work on it. A table already split into enough
-    partitions is returned as it is, with no shuffle.
+    partitions is returned as it is, with no shuffle. Only for tables just read: asking a shuffled frame for its
+    partitions would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
