@@ -118,6 +118,14 @@ def test_short_shared_lines_go_with_their_neighbours(spark):
     assert all(got[k] == (f"Yes.\nown text {k}\n\n\nthe end of {k}", 7) for k in range(2, 6))
 
 
+def test_lines_match_whatever_their_line_end(spark):
+    line = "the same line on four sites"
+    rows = [(1, f"{line}\r\nfirst of its kind\r", "a"), (2, f"{line}\nsecond of its kind", "b"), (3, f"\t{line} \r\nthird of its kind", "c"), (4, line, "d")]
+    found = line_dedup.without_boilerplate(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in found] == [0, 1, 1, 1] and found[0].text == rows[0][1]
+    assert line_dedup.without_boilerplate(frame(spark, rows).limit(0)).collect() == []
+
+
 def test_many_sites_are_counted_by_sketch(spark):
     rows = [(k, "far above the threshold", f"s{k}") for k in range(40)] + [(100 + k, "just below the threshold", f"s{k}") for k in range(9)]
     got = line_dedup.without_boilerplate(frame(spark, rows), least_sites=10).where("removed_lines > 0")

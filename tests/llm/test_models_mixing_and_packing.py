@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from transitlens.llm import html_text, language_model, mixing, packing, quality, toxicity
 
+RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = "river stone light garden window paper morning table music forest".split()
 
 
@@ -49,8 +51,17 @@ def test_quality_grades_on_held_out_texts(spark):
     found = {r.doc_id: r for r in quality.expected_grades(docs, quality.train(docs, grades)).collect()}
     held_out = [k for k in range(180) if k % 4 == 0]
     assert np.mean([found[k].kept == (k < n) for k in held_out]) > 0.9
-    with pytest.raises(ValueError):
-        quality.train(docs, grades.where("grade = 1"))
+    # One grade alone teaches nothing, and no rows give none.
+    even = quality.train(docs, grades.where("grade = 1"))
+    assert {r.chance for r in quality.expected_grades(docs, even).collect()} == {0.5}
+    assert quality.expected_grades(docs.limit(0), quality.train(docs.limit(0), grades)).collect() == []
+
+
+def test_features_tell_all_three_characters_of_a_triple():
+    places = quality._Places()
+    one, other = (set(quality.features(text, places)[0]) for text in (b"aaa aaa", b"Aaa aaa"))
+    forms = {int(((a << 16) + (b << 8) + c) * 2654435761 & 0xFFFFFFFF) >> 16 for a, b, c in [(2, 1, 1)]}
+    assert forms <= other and not forms & one
 
 
 def test_thresholds_stay_in_order():
@@ -199,3 +210,26 @@ def test_word_codes_follow_the_words():
     assert len(found) == len(words) and len(codes) == len(words) + 2 * (len(texts) + 1)
     assert len(set(zip(words, found))) == len(set(words))
     assert language_model._encode([])[1].tolist() == []
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p>a</p><![foo[x]]><p>b</p><![if gte mso 9]>c<![endif]>", "a b c"),
+    ("<p>kept</p><!-- a <p>abc</p>", "kept"),
+    ("<p>kept</p><a title='never closed <p>abc</p>", "kept"),
+    ("<div>" * 20_000 + "deep" + "</div>" * 20_000, "deep"),
+    ("<a " * 30_000, ""),
+    ("<a x='" * 20_000 + ">", ""),
+    ("<b>" * 20_000 + "bold", "bold"),
+])
+def test_odd_markup_is_read_at_once(html, text):
+    started = time.process_time()
+    assert html_text.main_text(html) == text
+    assert time.process_time() - started < 5
+
+
+def test_long_runs_of_white_space_are_packed(spark):
+    texts = [" " * 1_000_000 + "a", "\n" * 1_000_000, "a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = packing.pieces(docs, RANKS).groupBy("doc_id").sum("length").collect()
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    assert {r[0]: r[1] for r in found} == {k: 1 + len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -53,7 +54,7 @@ _names = re.compile(r"[A-Za-z]+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "mark", "out", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density", "own",
+    __slots__ = ("tag", "parent", "mark", "in_article", "out", "chars", "tags", "link_chars", "link_tags", "sum", "link", "density", "own",
                  "own_links", "prose")
 
     def __init__(self, tag: str, parent: int, mark: int, link: bool):
@@ -69,7 +70,9 @@ class _Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.nodes = [_Node("#page", -1, TEXT, False)]
+        self.nodes[0].in_article = False
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
         self.texts: list[tuple[int, str]] = []
 
     def _mark(self, tag: str, attrs: list) -> int:
@@ -77,7 +80,7 @@ class _Page(HTMLParser):
             return NEVER
         if tag in LEFT_OUT:
             return CLUTTER
-        inside = any(self.nodes[k].tag in ARTICLE for k in self.open)
+        inside = self.nodes[self.open[-1]].in_article
         if tag == "header" and not inside:
             return CLUTTER
         if tag in ARTICLE or tag in ("html", "body"):
@@ -134,32 +137,56 @@ class _Page(HTMLParser):
         for node in nodes[1:]:
             node.out = nodes[node.parent].out or node.mark != TEXT
 
+    # The parser sees the whole page at once, so a tag or comment that doesn't end takes all that follows.
+
+    def parse_starttag(self, i: int) -> int:
+        return self.or_all(super().parse_starttag(i))
+
+    def parse_endtag(self, i: int) -> int:
+        return self.or_all(super().parse_endtag(i))
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self.or_all(super().parse_comment(i, report))
+
+    def or_all(self, end: int) -> int:
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Sections such as <![if x]> are comments up to the next '>'."""
+        return self.parse_bogus_comment(i, report)
+
+    def close_from(self, depth: int) -> None:
+        self.open_tags.subtract(self.nodes[k].tag for k in self.open[depth:])
+        del self.open[depth:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             ends, within = CLOSES.get(tag, ({"p"}, {"table", "td", "th", "li", "object", "button"}))
-            for depth in range(len(self.open) - 1, 0, -1):
+            for depth in range(len(self.open) - 1, 0, -1) if any(self.open_tags[name] for name in ends) else ():
                 name = self.nodes[self.open[depth]].tag
                 if name in within:
                     break
                 if name in ends and tag != "br":
-                    del self.open[depth:]
+                    self.close_from(depth)
                     break
         parent = self.open[-1]
         above = self.nodes[parent]
         if tag not in INLINE:
             self.texts.append((parent, " "))
         node = _Node(tag, parent, self._mark(tag, attrs), above.link or tag == "a")
+        node.in_article = above.in_article or tag in ARTICLE
         self.nodes.append(node)
         if tag not in VOID:
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             if self.nodes[self.open[depth]].tag == tag:
-                del self.open[depth:]
+                self.close_from(depth)
                 break
         if tag not in INLINE:
             self.texts.append((self.open[-1], " "))
@@ -184,10 +211,10 @@ def _surroundings(nodes: list[_Node], path: list[int]) -> set[int]:
     A node of the path itself stands for the text right in it.
     """
     bar = min((nodes[k].density for k in path if nodes[k].parent >= 0 and nodes[k].density), default=0.0)
-    above, passed, found = set(path[1:]), set(), set()
+    above, passed, found, on_path = set(path[1:]), set(), set(), set(path)
     loose = {k for k in above if nodes[k].own and 2 * nodes[k].own_links <= nodes[k].own}
     for k, node in enumerate(nodes):
-        if node.out or not node.chars or k in path or node.parent not in above and node.parent not in passed:
+        if node.out or not node.chars or k in on_path or node.parent not in above and node.parent not in passed:
             continue
         running = 2 * node.link_chars <= node.chars and (node.prose or node.tag in INLINE and node.parent in loose)
         if node.density >= bar or running and node.parent in above:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.llm.documents import text_of
-from transitlens.session import materialize
+from transitlens.session import materialize, remove_materialized
 
 DIGIT = 64
 CLASSES = DIGIT * DIGIT
@@ -131,9 +131,11 @@ class WindowNetwork:
             seen[name] += (slope ** 2).mean(axis=1)
             getattr(self, name)[:] -= rate * slope / np.sqrt(seen[name] + 1e-6)[:, None]
         for name, places in (("left", (at - 1, at - 2)), ("right", (at + 1, at + 2))):
-            used = np.concatenate([codes[p] for p in places])
-            order = np.argsort(used, kind="stable")
-            rows, starts = np.unique(used[order], return_index=True)
+            used = np.concatenate([codes[p] for p in places]).astype(np.int32)
+            order = np.argsort(used)
+            used = used[order]
+            starts = np.flatnonzero(np.diff(used, prepend=-1))
+            rows = used[starts]
             slope = np.add.reduceat(back[order % len(at)], starts, axis=0)
             seen[name][rows] += (slope ** 2).mean(axis=1)
             getattr(self, name)[rows] -= rate * slope / np.sqrt(seen[name][rows] + 1e-6)[:, None]
@@ -182,7 +184,7 @@ def count_words(docs: DataFrame) -> tuple[WordShares, int]:
             found, n = np.unique(np.concatenate([np.zeros(0, np.int64), *[p[p != OUTSIDE] for p in parts]]), return_counts=True)
             yield pd.DataFrame({"code": found, "n": n})
 
-    words, _ = materialize(_bytes_of(docs).select("text").mapInPandas(counted, "code long, n long")
+    words, path = materialize(_bytes_of(docs).select("text").mapInPandas(counted, "code long, n long")
                            .groupBy("code").agg(F.sum("n").alias("n")), "word-counts")
     classes = words.groupBy((F.shiftright("code", SHIFT) % CLASSES).alias("class")) \
         .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
@@ -192,6 +194,7 @@ def count_words(docs: DataFrame) -> tuple[WordShares, int]:
     repeated = words.where("n > 1").select("code", F.log("n").cast("float").alias("n")).toArrow()
     codes = repeated["code"].to_numpy()
     order = np.argsort(codes)
+    remove_materialized(docs.sparkSession, path)
     return WordShares(codes[order], repeated["n"].to_numpy()[order], np.log(totals).astype(np.float32)), int(classes["words"].sum())
 
 

@@ -20,9 +20,14 @@ from transitlens.session import materialize
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 
+def _trim(line: Column) -> Column:
+    """The line without outer spaces and tabs, and without the other half of its line end."""
+    return F.trim(line, F.lit(" \t\r"))
+
+
 def _key(line: Column) -> Column:
-    """96 bits of hash of the line without outer spaces, which tell apart the lines of a very large corpus."""
-    line = F.trim(line)
+    """96 bits of hash of the trimmed line, which tell apart the lines of a very large corpus."""
+    line = _trim(line)
     return F.struct(F.xxhash64(line).alias("h"), F.hash(line).alias("g"))
 
 
@@ -46,7 +51,7 @@ def boilerplate(lines: DataFrame, least_sites: int, sketch_bits: int = 10) -> Da
 
 def _is_long(line: Column, least_words: int) -> Column:
     """Whether the line has at least `least_words` words; two letters count as one where words are not spaced."""
-    return (F.size(F.split(F.trim(line), " +")) >= least_words) | line.rlike(f"^(?:[^{UNSPACED}]*+[{UNSPACED}]){{{2 * least_words}}}")
+    return (F.size(F.split(_trim(line), "[ \\t]+")) >= least_words) | line.rlike(f"^(?:[^{UNSPACED}]*+[{UNSPACED}]){{{2 * least_words}}}")
 
 
 def _kept(lines: Column, keys: Column, short: Column) -> Column:
@@ -74,7 +79,7 @@ def without_boilerplate(docs: DataFrame, least_sites: int = 3, least_words: int
     """
     found = docs.select(F.col("doc_id"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
                         F.explode(F.split(text_of(), "\n")).alias("line")) \
-        .where(F.trim("line") != "") \
+        .where(_trim(F.col("line")) != "") \
         .select(_key(F.col("line")).alias("key"), "site", "doc_id", _is_long(F.col("line"), least_words).alias("long"))
     shared = boilerplate(found, least_sites)
     removed = found.select("key", "doc_id", "long").join(shared, "key") \

@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from transitlens.llm.documents import text_of
 from transitlens.session import materialize
@@ -35,6 +36,24 @@ def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+class Encoder:
+    """Token ids of texts by the fast library, and by the thorough one where the fast one gives up.
+
+    The fast one fails on extremely long runs of white space. The thorough one reads the same vocabulary from the
+    `.json` file beside the file of ranks.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.fast, self.file, self.thorough = byte_bpe(ranks_file), os.path.splitext(ranks_file)[0] + ".json", None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.thorough = self.thorough or Tokenizer.from_file(self.file)
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(length: int, capacity: int) -> Iterator[tuple[int, int]]:
     """(start, length) of a document's pieces: all of `capacity` but the first, which has the rest."""
     first = length % capacity or min(length, capacity)
@@ -53,12 +72,12 @@ def pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int =
     schema = pa.schema(kinds + [("ids", pa.list_(pa.int32()))] * with_ids)
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks_file).encode_to_numpy
+        encode = Encoder(ranks_file)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encode(text, allowed_special="all"), np.uint32(end_id)).astype("<u4", copy=False)
+                    ids = np.append(encode(text), np.uint32(end_id)).astype("<u4", copy=False)
                     for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                         own = ids[start:start + length]
                         rows.append((doc_id, piece, start, length, zlib.crc32(own.tobytes()), own.view("<i4"))[:len(schema)])

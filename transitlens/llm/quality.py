@@ -51,7 +51,7 @@ def features(text: bytes, places: _Places) -> tuple[np.ndarray, np.ndarray]:
               b"\0lines": len(set(lines)) / len(lines), b"\0size": min(np.log1p(len(words)) / 10, 1.0), b"\0one": 1.0}
     # A share is told by the bin it falls in, so that weights can bend.
     bins = [places[name + b"%d" % int(10 * share)] for name, share in shares.items()]
-    return (np.concatenate([own, triples * 2654435761 % FEATURES, bins]),
+    return (np.concatenate([own, (triples * 2654435761 & 0xFFFFFFFF) * FEATURES >> 32, bins]),
             np.concatenate([np.full(len(own), 1 / np.sqrt(max(len(own), 1))), 3 * np.sqrt(counts / max(counts.sum(), 1)), np.ones(len(bins))]))
 
 
@@ -69,6 +69,10 @@ class GradeModel:
         return _curve(levels[:, None] - self.thresholds[None, :])
 
 
+#: What is known without ratings.
+EVEN = GradeModel(np.zeros(FEATURES), np.zeros(1))
+
+
 def _curve(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -111,12 +115,13 @@ def train(docs: DataFrame, grades: DataFrame, most_per_grade: int = 3_000) -> Gr
     """Fits the model on about `most_per_grade` rated documents of each grade, chosen by hash of their id.
 
     `grades` has doc_id and grade (0, 1, ...); rows without either are left out. Only hashed features of that
-    bounded sample reach the driver. Ratings of fewer than two grades raise ValueError.
+    bounded sample reach the driver. Without rated documents of at least two grades, as in an empty table, nothing
+    can be learnt, and the model gives every text an even chance.
     """
     rated = grades.where("doc_id IS NOT NULL AND grade >= 0").groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("ratings of at least two grades are needed")
+        return EVEN
     rank = {grade: k for k, grade in enumerate(sorted(sizes))}
     share = F.lit(0.0)
     for grade, n in sizes.items():
@@ -134,7 +139,7 @@ def train(docs: DataFrame, grades: DataFrame, most_per_grade: int = 3_000) -> Gr
     sample = docs.select("doc_id", text_of().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id") \
         .select("text", "grade").mapInPandas(hashed, "grade int, at array<int>, values array<float>").toPandas()
     if sample["grade"].nunique() < 2:
-        raise ValueError("rated documents of at least two grades are needed")
+        return EVEN
     present = {grade: k for k, grade in enumerate(g for g in rank if g in set(sample["grade"]))}
     return fit(list(zip(sample["at"], sample["values"], strict=True)), sample["grade"].map(present).to_numpy())
 
@@ -143,7 +148,7 @@ def expected_grades(docs: DataFrame, model: GradeModel, least_grade: int = 1, le
     """(doc_id, expected_grade, chance, kept) for every row.
 
     `chance` is that of `least_grade` or better, and documents with at least `least_chance` are kept. Null texts
-    count as empty; an empty text has a level like any other.
+    count as empty; an empty text has a level like any other. Repeated rows are graded alike; no rows give none.
     """
     def graded(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         places = _Places()

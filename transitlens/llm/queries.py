@@ -76,10 +76,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document: 0 for poor text, 1 for good but toxic text, 2 for good and clean text.
 
-    Documents that likely reach grade 1 are kept; toxicity has a filter of its own.
+    Documents that likely reach grade 1 are kept; toxicity has a filter of its own. Documents whose quality, or
+    toxicity if they are good, wasn't rated teach nothing.
     """
     docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
-    grades = labels.where(~held_out()).select("doc_id", F.when(F.col("quality") == 0, 0).otherwise(2 - F.col("toxic")).alias("grade"))
+    grades = labels.where(~held_out()).select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic")).alias("grade"))
     return quality.expected_grades(docs, quality.train(docs, grades)).withColumn("held_out", held_out())
 
 
