@@ -1,4 +1,4 @@
-"""Cleaning rules on literal values and on a four-row feed, including dirty and odd cells."""
+"""Cleaning rules on literal values and on small feeds made for each rule, including dirty and odd cells."""
 
 from __future__ import annotations
 
@@ -68,31 +68,26 @@ def test_route_lists(spark, text, valid, invalid):
     assert (row.valid_routes, row.invalid_routes) == (valid, invalid)
 
 
-SMALL_FEED = [
-    (2, "4410", "Fener Yolu", "38.39", "27.05", "7-64-7"),
-    (3, "4411", "Bağ Sokak", "38.47", "27.21", "64-802-802"),
-    (4, None, "Değirmen", "38.35", "27.18", "7"),
-    (5, "4411", "Bağ Sokak 2", "38.47", "27.21", "802"),
-    (6, "4415", "Yeni Liman", "38.44", "27.14", ""),
-]
+def test_spellings_of_one_id_are_one_stop_with_the_attributes_of_the_lowest_record(spark):
+    rows = [(90, " 31 ", "Sahil", "0", "0", "8"), (12, "31.0", "Iskele", "38.2", "26.9", None), (55, "0031", "Kale", "38.3", "26.8", "5-X1")]
+    m = StopModel.from_feed(feed(spark, rows))
+    assert [tuple(r) for r in m.stops.collect()] == [(31, "Iskele", 38.2, 26.9, 1)]
+    assert {tuple(r) for r in m.stop_routes.collect()} == {(31, "8"), (31, "5")}
+    assert m.rejected_rows.count() == 0
 
 
-def test_small_feed(spark):
-    m = StopModel.from_feed(feed(spark, SMALL_FEED))
-    assert [(r.stop_id, r.stop_name) for r in m.stops.orderBy("stop_id").collect()] == [
-        (4410, "Fener Yolu"), (4411, "Bağ Sokak"), (4415, "Yeni Liman")]
-    assert sorted(tuple(r) for r in m.stop_routes.collect()) == [
-        (4410, "64"), (4410, "7"), (4411, "64"), (4411, "802")]
-    [rejected] = m.rejected_rows.collect()
-    assert rejected.source_row_number == 4 and rejected.rejection_reason == C.REASON_MISSING_ID
+def test_an_id_that_is_no_whole_number_sets_the_record_aside(spark):
+    m = StopModel.from_feed(feed(spark, [(7, "31/2", " Pazar ", "38.2", "x", "8")]))
+    assert [tuple(r) for r in m.rejected_rows.collect()] == [(7, "31/2", "Pazar", "38.2", "x", "8", C.REASON_BAD_ID)]
+    assert m.stops.count() == m.stop_routes.count() == m.routes.count() == 0
 
 
-def test_repeated_id_merges_routes_but_keeps_first_attributes(spark):
-    rows = SMALL_FEED[:3] + [(5, "4411", "Bağ Sokak 2", "0", "0", "33")]
-    m = StopModel.from_feed(feed(spark, rows))
-    assert sorted(r.route_number for r in m.stop_routes.where("stop_id = 4411").collect()) == ["33", "64", "802"]
-    stop = m.stops.where("stop_id = 4411").first()
-    assert stop.stop_name == "Bağ Sokak" and stop.has_valid_coordinate == 1
+def test_repeated_stop_records(spark):
+    rows = [(2, "7", "Han", "38.1", "27.1", "1-2"), (3, "007", " Han ", "38.10", "27.1", "2-1-2"), (4, "7.0", "HAN", None, "27.1", "-"),
+            (5, "8", None, None, None, None), (6, "8", C.FILL_STOP_NAME, "9", "9", "X"), (7, "9", "Alone", "38.1", "27.1", "1"),
+            (8, None, "a", "1", "1", "1"), (9, None, "a", "1", "1", "1")]
+    found = cleaning.repeated_stop_records(cleaning.parse_feed(feed(spark, rows)))
+    assert sorted(tuple(r) for r in found.collect()) == [(7, 3, 2, 2, 2, 2), (8, 2, 5, 1, 1, 1)]
 
 
 def test_issue_log_rules_and_numbering(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 
 import pytest
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from transitlens import schemas
 from transitlens.operators.numbering import dense_rank_desc, sequential_ids, width_bucket
+from transitlens.plans import jobs
+from transitlens.plans.model import StopModel
 from transitlens.sources import sinks
 from transitlens.sources.raw_csv import read_raw_feed
 
@@ -27,6 +31,39 @@ def test_csv_report_keeps_quotes_spaces_and_turkish_letters(spark, scratch):
     assert spark.read.option("header", True).csv(path).count() == 1
 
 
+def test_download_files_keep_every_value(spark, scratch):
+    texts = ['a "quoted" part', "two\nlines", "three\r\nlines\r", " outer spaces\t", "a,b;c", "\\", '"', "'", "ğüşİ", None]
+    rows = [(2 + k, text, "Name", "x", "27.1", text and f"{text}-1") for k, text in enumerate(texts)]
+    model = StopModel.from_feed(spark.createDataFrame(rows, schemas.RAW_FEED))
+    listed = {r.report_name: r for r in jobs.export_quality_reports(model, scratch).collect()}
+    name = "filtrelenen_veri_kalitesi_sorunlari"
+    found, headers = [], set()
+    for part in sorted(glob.glob(os.path.join(scratch, name, "*.csv"))):
+        with open(part, encoding="utf-8", newline="") as file:
+            header, *records = csv.reader(file)
+            headers.add(",".join(header))
+            found += [tuple(r) for r in records]
+    issues = model.data_quality_issues.select("id", "issue_type", "stop_id", "field_name", "raw_value", "source_row_number", "description")
+    assert headers == {listed[name].header} and len(found) == listed[name].row_count > len(texts)
+    assert sorted(found) == sorted(tuple("" if v is None else str(v) for v in r) for r in issues.collect())
+    assert (len(listed), listed["gecersiz_koordinatlar"].row_count) == (3, 0)
+
+
+def test_each_export_file_is_read_by_its_own_header(spark, scratch):
+    # Made-up exports with columns in different orders.
+    for name, text in {"a": "DURAK_ID;DURAK_ADI;ENLEM;BOYLAM;DURAKTAN_GECEN_HATLAR\n1;One;38.1;27.1;5\n",
+                       "b": '"BOYLAM";ENLEM; DURAK_ADI;NOTE;sDURAK_ID;DURAKTAN_GECEN_HATLAR\n27.2;38.2;"Two\nlines";n;2;6\n'}.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as file:
+            file.write(text)
+    assert sorted(tuple(r) for r in read_raw_feed(spark, scratch).collect()) == [
+        (2, "1", "One", "38.1", "27.1", "5"), (3, "2", "Two\nlines", "38.2", "27.2", "6")]
+    with open(os.path.join(scratch, "a.csv"), "a", encoding="utf-8") as file:
+        file.write("3;Three;38.1;27.1;5;one too many\n")
+    for column in ("durak_id", "durak_adi", "source_row_number"):
+        with pytest.raises(Exception, match="more fields than its header"):
+            read_raw_feed(spark, scratch).select(column).collect()
+
+
 def test_raw_export_ingest(spark, scratch):
     # A made-up export: BOM before the header, the `sDURAK_ID` header spelling, quoted cells with ';' and
     # doubled quotes, padded cells, NA tokens and an extra column.

@@ -27,18 +27,26 @@ EXPORT_COLUMNS = {
 HEADER_ALIASES = {"sDURAK_ID": "DURAK_ID"}
 
 
-def _clean_header(name: str) -> str:
-    stripped = name.replace("\ufeff", "").strip()
-    return HEADER_ALIASES.get(stripped, stripped)
+def _headers(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """(_file, _names): each file's column names, in order.
+
+    The header is the first line that names all required columns; other lines are only scanned for those names.
+    """
+    spellings = [(F.lit(spelling), F.lit(name)) for spelling, name in HEADER_ALIASES.items()]
+    written = F.transform(F.split(F.translate("value", "\ufeff\"\r", ""), ";"), lambda n: F.trim(n))
+    names = F.transform(written, lambda n: F.coalesce(*[F.when(n == spelling, name) for spelling, name in spellings], n))
+    wanted = F.array(*[F.lit(c) for c in EXPORT_COLUMNS])
+    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("at"), names.alias("names")) \
+        .where(F.size(F.array_except(wanted, "names")) == 0).groupBy("_file").agg(F.min_by("names", "at").alias("_names"))
 
 
 def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool = True) -> DataFrame:
     """Read one or more export files into (source_row_number, durak_id, ..., duraktan_gecen_hatlar).
 
-    Cells are read as text with no null detection, so NA tokens survive for the cleaning rules. All files
-    share one column layout, given by the header. A missing required column raises at once; a record with
-    more fields than the header makes any job that reads the feed fail, instead of being cut silently.
-    Quoted line breaks are part of their cell; for large files known to have
+    Cells are read as text with no null detection, so NA tokens survive for the cleaning rules. Each file is read by
+    its own header, so files may order their columns differently. A file without the required columns raises at
+    once. A record with more fields than its header makes any job that reads the feed fail, whatever columns it
+    selects, instead of being cut silently. Quoted line breaks are part of their cell; for large files known to have
     none, `multiline=False` lets a file be read in several splits.
     """
     reader = (
@@ -46,28 +54,27 @@ def read_raw_feed(spark: SparkSession, paths: list[str] | str, multiline: bool =
         .option("encoding", "UTF-8").option("inferSchema", False).option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
-    header = [_clean_header(c) for c in reader.csv(paths).columns]
-    missing = [c for c in EXPORT_COLUMNS if c not in header]
-    if missing:
-        raise ValueError(f"raw export lacks required columns: {missing}")
-    # One spare column past the header catches records with too many fields.
-    positions = StructType([StructField(f"_c{i}", StringType()) for i in range(len(header) + 1)])
+    headers = _headers(spark, paths)
+    files = spark.read.text(paths).select(F.col("_metadata.file_path").alias("_file")).distinct()
+    unread = files.join(headers, "_file", "left_anti").first()
+    if unread:
+        raise ValueError(f"raw export {unread[0]} lacks a header with the columns {list(EXPORT_COLUMNS)}")
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or len(EXPORT_COLUMNS)
+    # One spare column past the longest header catches records with too many fields.
+    positions = StructType([StructField(f"_c{i}", StringType()) for i in range(width + 1)])
     raw = reader.schema(positions).option("enforceSchema", True).csv(paths)
-    spare = F.col(f"_c{len(header)}")
-    column = {name: F.col(f"_c{i}") for i, name in reversed(list(enumerate(header)))}
-    guarded_id = F.when(
-        spare.isNotNull(),
-        F.raise_error(F.concat(F.lit("export record has more fields than its header: "),
-                               F.col("_metadata.file_path"))).cast("string"),
-    ).otherwise(column["DURAK_ID"])
     located = raw.select(
-        guarded_id.alias("durak_id"),
-        *[column[src].alias(dst) for src, dst in EXPORT_COLUMNS.items() if src != "DURAK_ID"],
+        F.array(*positions.names).alias("_cells"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_scan"),
-    )
+    ).join(headers, "_file")
+    too_many = F.exists(F.slice("_cells", F.size("_names") + 1, width + 1), lambda cell: cell.isNotNull())
+    checked = located.where(F.when(too_many, F.raise_error(F.concat(
+        F.lit("export record has more fields than its header: "), F.col("_file"))).cast("boolean")).otherwise(True))
+    named = checked.select("_file", "_block", "_scan", *[
+        F.get("_cells", F.array_position("_names", F.lit(source)).cast("int") - 1).alias(name) for source, name in EXPORT_COLUMNS.items()])
     numbered = sequential_ids(
-        located, [F.col("_file"), F.col("_block"), F.col("_scan")], [F.col("_file"), F.col("_block")], "_n"
+        named, [F.col("_file"), F.col("_block"), F.col("_scan")], [F.col("_file"), F.col("_block")], "_n"
     )
     return numbered.select((F.col("_n") + F.lit(1)).alias("source_row_number"), *EXPORT_COLUMNS.values())

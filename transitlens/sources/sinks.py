@@ -36,14 +36,15 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 def write_csv_report(df: DataFrame, path: str, sep: str = ",", headers: dict[str, str] | None = None) -> int:
     """Replace the CSV report at `path` (header, UTF-8, values written untrimmed); return rows written.
 
-    `headers` chooses columns, in order, and names each in the file.
+    `headers` chooses columns, in order, and names each in the file. Such files go to other programs, so every cell
+    is quoted and any reader finds it as it was.
     """
     if headers:
         df = df.select(*[F.col(c).alias(shown) for c, shown in headers.items()])
     observed, obs = _observed(_csv_ready(df))
     (observed.write.mode("overwrite")
      .option("header", True).option("sep", sep).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("quoteAll", bool(headers))
      .csv(path))
     return int(obs.get["rows"])
 

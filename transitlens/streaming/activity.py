@@ -1,9 +1,9 @@
 """Hourly activity of each route, kept up to date while captures arrive.
 
-The stream keeps the sightings of every capture in a table partitioned by hour, and the figures in a second one.
-A batch adds its new sightings and then counts its hours again from all that is stored, so exact distinct counts stay
+The stream keeps the sightings of every capture in a table partitioned by day, and the figures in a second one.
+A batch adds its new sightings and then counts its days again from all that is stored, so exact distinct counts stay
 right however late a capture comes. A batch that is repeated after a failure finds its captures stored, adds nothing,
-and counts the same hours again.
+and counts the same days again.
 """
 
 from __future__ import annotations
@@ -15,27 +15,28 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.operators.arrivals import arrivals, parsed_answers
 from transitlens.streaming.probes import read_stored, start_stream
 
-_SIGHTING = "hour long, capture_id long, route_number long, bus_id long, arrivals long"
+_SIGHTING = "day long, hour long, capture_id long, route_number long, bus_id long, arrivals long"
 
 
 def update_activity(batch: DataFrame, batch_id: int, sightings_dir: str, table_dir: str) -> None:
-    """Add the sightings of one micro-batch and replace the figures of its hours."""
+    """Add the sightings of one micro-batch and replace the figures of its days."""
     spark = batch.sparkSession
+    hour = F.floor(F.unix_seconds("timestamp_utc") / 3600)
     seen = arrivals(parsed_answers(batch)).where(F.col("route_number").isNotNull()) \
-        .groupBy(F.floor(F.unix_seconds("timestamp_utc") / 3600).alias("hour"), "capture_id", "route_number", "bus_id") \
+        .groupBy(F.floor(hour / 24).alias("day"), hour.alias("hour"), "capture_id", "route_number", "bus_id") \
         .agg(F.count(F.lit(1)).alias("arrivals")).persist()
     try:
-        # The hours a batch spans: a handful of values however many captures it holds.
-        hours = [r.hour for r in seen.select("hour").distinct().collect()]
-        stored = read_stored(spark, sightings_dir, "hour", hours, _SIGHTING)
-        new = seen if stored is None else seen.join(stored.select("hour", "capture_id").distinct(), ["hour", "capture_id"], "left_anti")
-        # Rows of an hour go to one task, or a few if there are very many, so that an hour gets few files.
-        new.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(sightings_dir)
-        stored = read_stored(spark, sightings_dir, "hour", hours, _SIGHTING)
+        # The days a batch spans: a handful of values however many captures it holds.
+        days = [r.day for r in seen.select("day").distinct().collect()]
+        stored = read_stored(spark, sightings_dir, "day", days, _SIGHTING)
+        new = seen if stored is None else seen.join(stored.select("day", "capture_id").distinct(), ["day", "capture_id"], "left_anti")
+        # Rows of a day go to one task, or a few if there are very many, so that a day gets few files.
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(sightings_dir)
+        stored = read_stored(spark, sightings_dir, "day", days, _SIGHTING)
         if stored is not None:
-            stored.groupBy("hour", "route_number").agg(
+            stored.groupBy("day", "hour", "route_number").agg(
                 F.count_distinct("capture_id").alias("captures"), F.sum("arrivals").alias("arrivals"), F.count_distinct("bus_id").alias("buses"),
-            ).hint("rebalance", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table_dir)
+            ).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
     finally:
         seen.unpersist()
 
