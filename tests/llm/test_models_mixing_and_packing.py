@@ -42,6 +42,7 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_look_alikes_are_folded():
     assert toxicity.words_of("1D10T іdіоt id!ot i­diot") == ["idiot"] * 4
+    assert toxicity.words_of("ｉｄｉｏｔ 𝐈𝐝𝐢𝐨𝐭 ĭḍīőť ⓘⓓⓘⓞⓣ i̲d̲i̲o̲t̲") == ["idiot"] * 5
 
 
 def test_quality_grades_on_held_out_texts(spark):

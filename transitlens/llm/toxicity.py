@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,14 +35,20 @@ INVISIBLE = dict.fromkeys(map(ord, "­​‌‍⁠﻿"))
 
 _symbol = re.compile(r"(?<=\w)[@$!|]+(?=\w)")
 _word = re.compile(r"[^\W_]+")
+#: Latin letters with accents beyond Latin-1, and accents that stand on no such letter.
+_accented, _mark = re.compile("[\u0100-\u024f\u1e00-\u1eff]"), re.compile("[\u0300-\u036f]+")
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words of the folded text."""
-    text = text.lower()
+    """Lower-case words of the folded text.
+
+    Styled and wide letters become plain ones, and letters lose rare accents. Those of western languages stay, as
+    they tell words apart.
+    """
     if not text.isascii():
-        text = text.translate(INVISIBLE)
-    text = text.translate(LOOKALIKES)
+        text = unicodedata.normalize("NFKC", text.translate(INVISIBLE))
+        text = _mark.sub("", _accented.sub(lambda m: unicodedata.normalize("NFD", m[0])[0], text))
+    text = text.lower().translate(LOOKALIKES)
     if "@" in text or "$" in text or "!" in text or "|" in text:
         text = _symbol.sub(lambda m: "".join(SYMBOLS[c] for c in m[0]), text)
     return _word.findall(text)
