@@ -137,13 +137,18 @@ class WindowNetwork:
             starts = np.flatnonzero(np.diff(used, prepend=-1))
             rows = used[starts]
             slope = np.add.reduceat(back[order % len(at)], starts, axis=0)
-            seen[name][rows] += (slope ** 2).mean(axis=1)
-            getattr(self, name)[rows] -= rate * slope / np.sqrt(seen[name][rows] + 1e-6)[:, None]
+            total = seen[name][rows] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            seen[name][rows] = total
+            slope *= (rate / np.sqrt(total + 1e-6))[:, None]
+            getattr(self, name)[rows] -= slope
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=0))
-    return x / x.sum(axis=0)
+    """Each column's softmax, in place."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 def _bytes_of(docs: DataFrame) -> DataFrame:
