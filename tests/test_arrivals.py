@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from datetime import datetime, timedelta, timezone
 
 from transitlens import schemas
@@ -90,3 +91,30 @@ def test_no_valid_body_stops_the_profile(spark):
     rows = responses.probe_records(captures(spark, [(i, "1", 0, b) for i, b in enumerate(bodies)])).orderBy("capture_id").collect()
     assert len(set(rows[0].field_names)) == 3 and sorted(rows[0].field_types.values()) == ["float", "int", "str"]
     assert rows[1].field_types == {"a\\udfff": "NoneType"} and rows[2].field_types == {"k": "str"}
+
+
+def test_silences_match_walking_through_each_routes_answers(spark):
+    rng = random.Random(3)
+    bridge = sorted({(rng.randrange(6), rng.choice(["7", "07", "8", "9", "10"])) for _ in range(14)} | {(50, "99"), (1, "66")})
+    made = []
+    for i in range(300):  # several answers share a time, and hours without any lie between
+        named = [r for r in (7, 8, 9, 10) if rng.random() < 0.2]
+        body = rng.choice(["{}", "[1", None]) if rng.random() < 0.1 else json.dumps([{"HatNumarasi": r} for r in named] + [{}])
+        made.append((i, str(rng.randrange(7)), rng.randrange(40) * 25 + (3000 if i % 2 else 0), body))
+    expected = {}
+    for route in {r.lstrip("0") for _, r in bridge}:
+        own = {str(s) for s, r in bridge if r.lstrip("0") == route}
+        answers = sorted((m, i, f'"HatNumarasi": {route}}}' in body) for i, stop, m, body in made if stop in own and body and body[-1] == "]")
+        runs, run = [], []
+        for m, _, seen in [*answers, (0, 0, True)]:
+            if seen:
+                runs, run = [*runs, run], []
+            else:
+                run.append((START + timedelta(minutes=m)).replace(tzinfo=None))
+        best = max(runs, key=len)
+        if answers:
+            expected[route] = (len(answers), sum(a[2] for a in answers), len(best), best[0] if best else None, best[-1] if best else None)
+    rng.shuffle(made)
+    got = arrivals.route_silences(spark.createDataFrame(bridge, "stop_id long, route_number string"),
+                                  arrivals.parsed_answers(captures(spark, made + made[:50])))
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == expected and "99" not in expected and "66" in expected

@@ -102,3 +102,26 @@ def test_nearest_served_stop_matches_measuring_every_pair(spark):
         assert row.nearest_stop_name == f"Stop {row.nearest_stop_id}"
     nobody = nearest.nearest_served_stops(stops, bridge.where(F.lit(False)))
     assert {(r.nearest_stop_id, r.nearest_stop_name, r.distance_m) for r in nobody.collect()} == {(None, None, None)}
+
+
+def test_stop_reach_matches_riding(spark):
+    rng = random.Random(9)
+    links = sorted({*random_links(4), *[(1000 + i, "long") for i in range(3000)], *[(1000 + rng.randrange(3000), f"side {k % 3}") for k in range(2500)],
+                    (5000, "alone"), (5001, "x"), (5002, "x"), (5002, "y"), (5003, "y")})
+    stops, bridge = network(spark, links, [900])
+    by_stop, by_route = defaultdict(set), defaultdict(set)
+    for stop, route in links:
+        by_stop[stop].add(route)
+        by_route[route].add(stop)
+
+    def ride(places):
+        return set().union(*[by_route[r] for r in set().union(*[by_stop[p] for p in places])])
+
+    found = {r.stop_id: r for r in rides.stop_reach(stops, bridge).collect()}
+    assert set(found) == {900, *by_stop}
+    one = {frozenset(by_stop[s]): ride([s]) for s in found}
+    two = {routes: ride(reached) for routes, reached in one.items()}
+    for stop, row in found.items():
+        for reached, number in ((one, row.direct_stops), (two, row.one_change_stops)):
+            exact = len(reached[frozenset(by_stop[stop])] - {stop})
+            assert abs(number - exact) <= (0.1 * exact if exact > 500 else 0)

@@ -63,6 +63,17 @@ def unusable_captures(captures: DataFrame, answers: DataFrame) -> DataFrame:
     return captures.dropDuplicates(["capture_id"]).join(answers.where(~F.col("answer.valid")).select("capture_id"), "capture_id", "left_semi")
 
 
+def _plain_number(route: str) -> Column:
+    """A route of the feed without leading zeros, as live answers name it."""
+    stripped = F.ltrim(route, F.lit("0"))
+    return F.when(stripped == "", "0").otherwise(stripped)
+
+
+def _routes_named() -> Column:
+    """The distinct route numbers that an answer names."""
+    return F.array_compact(F.array_distinct(F.transform("answer.arrivals", lambda a: _whole(a["route_number"]).cast("string"))))
+
+
 def live_route_check(bridge: DataFrame, answers: DataFrame) -> DataFrame:
     """The links of the feed beside those seen live, one row for each stop and route on either side.
 
@@ -70,15 +81,40 @@ def live_route_check(bridge: DataFrame, answers: DataFrame) -> DataFrame:
     stop, `answered_captures` all captures of the stop that were answered with an array, an empty one included.
     """
     stop_route = ["stop_id", "route_number"]
-    stripped = F.ltrim("route_number", F.lit("0"))
-    feed = bridge.select("stop_id", F.when(stripped == "", "0").otherwise(stripped).alias("route_number"), F.lit(True).alias("in_feed"),
+    feed = bridge.select("stop_id", _plain_number("route_number").alias("route_number"), F.lit(True).alias("in_feed"),
                          F.lit(None).cast("long").alias("capture_id"), F.lit(None).cast("timestamp").alias("seen"))
     # A capture's routes, once each, and a null that stands for the answer itself.
-    routes = F.array_distinct(F.transform("answer.arrivals", lambda a: _whole(a["route_number"]).cast("string")))
     live = answers.where(F.col("answer.is_array") & F.col("stop_id").isNotNull()).select(
-        "stop_id", F.explode(F.array_append(F.array_compact(routes), F.lit(None).cast("string"))).alias("route_number"),
+        "stop_id", F.explode(F.array_append(_routes_named(), F.lit(None).cast("string"))).alias("route_number"),
         F.lit(False).alias("in_feed"), "capture_id", F.col("timestamp_utc").alias("seen"))
     links = feed.unionByName(live).groupBy(*stop_route).agg(
         F.max("in_feed").alias("in_feed"), F.count("capture_id").alias("live_captures"), F.max("seen").alias("last_seen"))
     answered = F.max(F.when(F.col("route_number").isNull(), F.col("live_captures"))).over(Window.partitionBy("stop_id"))
     return links.withColumn("answered_captures", F.coalesce(answered, F.lit(0))).where(F.col("route_number").isNotNull())
+
+
+def route_silences(bridge: DataFrame, answers: DataFrame) -> DataFrame:
+    """The longest silence of each route: the most answers in a row, from stops it serves, that never name it.
+
+    (route_number, answers, sightings, silent_answers, silent_from, silent_to), for routes with at least one answer.
+    Routes match by number. Answers are arrays, empty ones included, in order of time and capture; of equally long
+    silences the first is given. Sightings are counted hour by hour and the hours are then added up, so even the busiest
+    route is never put in order by one task.
+    """
+    feed = bridge.select("stop_id", _plain_number("route_number").alias("route_number")).distinct()
+    heard = answers.where(F.col("answer.is_array")).select("stop_id", "capture_id", "timestamp_utc", _routes_named().alias("named"))
+    hourly = Window.partitionBy("route_number", "hour")
+    rows = heard.join(feed, "stop_id").select(
+        "route_number", "capture_id", "timestamp_utc", F.floor(F.unix_seconds("timestamp_utc") / 3600).alias("hour"),
+        F.array_contains("named", F.col("route_number")).alias("seen"),
+    ).withColumn("seen_in_hour", F.count_if("seen").over(hourly.orderBy("timestamp_utc", "capture_id")))
+    earlier = rows.groupBy("route_number", "hour").agg(F.max("seen_in_hour").alias("n")).select("route_number", "hour", F.coalesce(
+        F.sum("n").over(Window.partitionBy("route_number").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("seen_earlier"))
+    # Answers with as many sightings before them belong to one silence.
+    silent_time = F.when(~F.col("seen"), F.col("timestamp_utc"))
+    silences = rows.join(earlier, ["route_number", "hour"]).groupBy("route_number", (F.col("seen_earlier") + F.col("seen_in_hour")).alias("place")).agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if("seen").alias("sightings"), F.count(silent_time).alias("silent_answers"),
+        F.min(silent_time).alias("silent_from"), F.max(silent_time).alias("silent_to"))
+    longest = F.max_by(F.struct("silent_answers", "silent_from", "silent_to"), F.struct(F.col("silent_answers"), -F.col("place")))
+    return silences.groupBy("route_number").agg(F.sum("answers").alias("answers"), F.sum("sightings").alias("sightings"), longest.alias("longest")) \
+        .select("route_number", "answers", "sightings", "longest.*")

@@ -30,7 +30,7 @@ def great_circle_m(lat_1: Column, lon_1: Column, lat_2: Column, lon_2: Column) -
     return F.asin(F.sqrt(F.least(share, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
 
 
-def _on_sphere(places: DataFrame) -> DataFrame:
+def on_sphere(places: DataFrame) -> DataFrame:
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return places.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
@@ -41,7 +41,7 @@ def _cell(level: int) -> Column:
     return F.array(*[F.least(F.floor((F.col(a) + 1) / 2 * cells), F.lit(cells - 1)).cast("int") for a in _AXES])
 
 
-def _length(parts: list[Column]) -> Column:
+def length(parts: list[Column]) -> Column:
     return F.sqrt(sum((p * p for p in parts[1:]), parts[0] * parts[0]))
 
 
@@ -55,9 +55,9 @@ def nearest_served_stops(stops: DataFrame, bridge: DataFrame) -> DataFrame:
     served = bridge.select("stop_id").distinct()
     lonely = placed.join(served, "stop_id", "left_anti")
     # One stop for each place will do: of stops at the same place the smallest ID wins anyway.
-    targets = _on_sphere(placed.join(served, "stop_id", "left_semi").groupBy("latitude", "longitude").agg(
+    targets = on_sphere(placed.join(served, "stop_id", "left_semi").groupBy("latitude", "longitude").agg(
         F.min_by(F.struct("stop_id", "stop_name"), "stop_id").alias("stop")))
-    places = _on_sphere(lonely.select("latitude", "longitude").distinct())
+    places = on_sphere(lonely.select("latitude", "longitude").distinct())
 
     live = places.withColumn("cell", _cell(0))
     per_place = Window.partitionBy("latitude", "longitude")
@@ -69,8 +69,8 @@ def nearest_served_stops(stops: DataFrame, bridge: DataFrame) -> DataFrame:
         gap = [F.greatest(F.get("child", F.lit(i)) * width - 1 - F.col(a), F.col(a) - (F.get("child", F.lit(i)) + 1) * width + 1, F.lit(0.0))
                for i, a in enumerate(_AXES)]
         live = live.join(cells, "cell") \
-            .withColumn("farthest", F.min(_length([F.col(a) - F.col(f"some.{a}") for a in _AXES])).over(per_place)) \
-            .where(_length(gap) <= F.col("farthest") + SLACK) \
+            .withColumn("farthest", F.min(length([F.col(a) - F.col(f"some.{a}") for a in _AXES])).over(per_place)) \
+            .where(length(gap) <= F.col("farthest") + SLACK) \
             .select("latitude", "longitude", *_AXES, F.col("child").alias("cell"))
 
     found = live.select("latitude", "longitude", "cell").join(

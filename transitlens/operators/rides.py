@@ -43,3 +43,30 @@ def fewest_rides(stops: DataFrame, bridge: DataFrame, stop_id: int) -> DataFrame
     remove_materialized(spark, ridden_path)
     reached = spark.read.schema("stop_id long, rides long").parquet(folder)
     return stops.select("stop_id", "stop_name").join(reached, "stop_id", "left")
+
+
+def stop_reach(stops: DataFrame, bridge: DataFrame) -> DataFrame:
+    """(stop_id, stop_name, direct_stops, one_change_stops): how many other stops one ride, or up to two, lead to.
+
+    The stops within reach are kept as sketches of a few KB that merge from routes to stops and back, never as pairs of
+    stops. Numbers up to about 500 are exact, larger ones are off by 2 % as a rule. Stops with the same routes reach the
+    same stops, so sketches are merged for one of them and shared.
+    """
+    # Two stops have the same routes if two independent 64-bit hashes over the routes agree.
+    same = bridge.groupBy("stop_id").agg(*[F.bit_xor(F.xxhash64("route_number", F.lit(i))).alias(f"h{i}") for i in (0, 1)])
+    shown = same.groupBy("h0", "h1").agg(F.min("stop_id").alias("shown_by"))
+    links = bridge.join(shown.select(F.col("shown_by").alias("stop_id")), "stop_id", "left_semi")
+
+    def carried(sketches: DataFrame, key: str, other: str) -> DataFrame:
+        return links.join(sketches, key).groupBy(other).agg(F.hll_union_agg("reached").alias("reached"))
+
+    direct = carried(bridge.groupBy("route_number").agg(F.hll_sketch_agg("stop_id", F.lit(12)).alias("reached")), "route_number", "stop_id")
+    changed = carried(carried(direct, "stop_id", "route_number"), "route_number", "stop_id")
+
+    def others(sketches: DataFrame, name: str) -> DataFrame:
+        # Every stop with a route reaches itself, which doesn't count.
+        return sketches.select(F.col("stop_id").alias("shown_by"), (F.hll_sketch_estimate("reached") - 1).alias(name))
+
+    counts = shown.join(others(direct, "direct_stops"), "shown_by").join(others(changed, "one_change_stops"), "shown_by")
+    return stops.select("stop_id", "stop_name").join(same.join(counts, ["h0", "h1"]), "stop_id", "left").select(
+        "stop_id", "stop_name", *[F.coalesce(n, F.lit(0)).alias(n) for n in ("direct_stops", "one_change_stops")])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from transitlens import schemas
-from transitlens.operators import arrivals, checks, cleaning, graph, lookups, reports
+from transitlens.operators import areas, arrivals, checks, cleaning, graph, lookups, reports
 from transitlens.operators.scalars import side_by_side
 from transitlens.plans.model import StopModel
 from transitlens.plans.parallel import run_all
@@ -316,6 +316,14 @@ def store_arrivals(captures: DataFrame, out_dir: str) -> DataFrame:
     return captures.sparkSession.read.parquet(table_path(out_dir, "arrivals"))
 
 
+def map_tiles(model: StopModel, out_dir: str) -> DataFrame:
+    """Replace the table map_tiles in `out_dir`, a folder for each zoom level; return it as stored."""
+    path = table_path(out_dir, "map_tiles")
+    tiles = areas.map_tiles(model.stops, model.stop_routes)
+    tiles.hint("rebalance", "zoom").write.mode("overwrite").partitionBy("zoom").parquet(path)
+    return model.stops.sparkSession.read.schema(tiles.schema).parquet(path).select(*tiles.columns)
+
+
 # Graph jobs
 
 def route_network_job(model: StopModel, out_dir: str) -> DataFrame:

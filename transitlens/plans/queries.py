@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlens.operators import arrivals, checks, cleaning, critical, graph, lookups, nearest, reports, responses, rides, runs
+from transitlens.operators import areas, arrivals, checks, cleaning, critical, graph, lookups, nearest, reports, responses, rides, runs
 from transitlens.plans import jobs
 from transitlens.plans.model import StopModel, model_for
 from transitlens.session import checkpoint_root, fresh_subdir, output_root
@@ -374,6 +374,23 @@ def nearest_served_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_served_stops(m.stops, m.stop_routes)
 
 
+def stop_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other stops a passenger reaches from each stop without changing, and with one change at most."""
+    m = model_for(spark, tables_dir)
+    return rides.stop_reach(m.stops, m.stop_routes)
+
+
+def stop_areas(spark: SparkSession, tables_dir: str, max_distance_m: float = 2000.0) -> DataFrame:
+    """Neighbouring stops of the same name as one place, with the routes found there."""
+    m = model_for(spark, tables_dir)
+    return areas.stop_areas(m.stops, m.stop_routes, max_distance_m)
+
+
+def map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tiles of a stop map at every zoom level, written as a table and read back."""
+    return jobs.map_tiles(model_for(spark, tables_dir), job_dir(spark, tables_dir))
+
+
 # Checks
 
 def _model_tables(m: StopModel) -> dict[str, DataFrame]:
@@ -467,6 +484,12 @@ def live_route_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.live_route_check(model_for(spark, tables_dir).stop_routes, answers)
 
 
+def route_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of live answers that never mention a route, for every route that could have been mentioned."""
+    answers = arrivals.parsed_answers(read_arrival_captures(spark, tables_dir))
+    return arrivals.route_silences(model_for(spark, tables_dir).stop_routes, answers)
+
+
 # Run log
 
 def stage_timing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
