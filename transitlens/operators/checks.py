@@ -79,14 +79,12 @@ def check_keys(stops: DataFrame, bridge: DataFrame, routes: DataFrame) -> DataFr
 
 
 def check_foreign_keys(stops: DataFrame, bridge: DataFrame, routes: DataFrame) -> DataFrame:
-    missing_stop = bridge.join(stops.select("stop_id"), "stop_id", "left_anti")
-    missing_route = bridge.join(routes.select("route_number"), "route_number", "left_anti")
-    return _union([
-        _count(missing_stop).select(F.lit("stop_routes_missing_stop").alias("check_name"),
-                                    F.col("n").cast("long").alias("violations"), F.lit(ERROR).alias("severity")),
-        _count(missing_route).select(F.lit("stop_routes_missing_route").alias("check_name"),
-                                     F.col("n").cast("long").alias("violations"), F.lit(ERROR).alias("severity")),
-    ])
+    def missing(name: str, key: str, table: DataFrame) -> DataFrame:
+        # Links are counted per key before the join, so a route with very many stops is one row there.
+        links = bridge.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(table.select(key), key, "left_anti")
+        return links.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(F.lit(name).alias("check_name"), "violations", F.lit(ERROR).alias("severity"))
+
+    return _union([missing("stop_routes_missing_stop", "stop_id", stops), missing("stop_routes_missing_route", "route_number", routes)])
 
 
 def check_domains(stops: DataFrame, routes: DataFrame, bridge: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The rounds follow Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Every round is one
 written table of edges in the shared checkpoint folder, so lineage stays short and a lost executor costs the
-current round only. A round's table is removed once the next one is written.
+current round only. A round's table is removed once the next one is written. The neighbours of a hub are dealt over
+several tasks.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.operators.spread import join_spread
 from transitlens.session import materialize, remove_materialized
 
 
@@ -22,14 +24,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     """Large-star step. Its output may repeat an edge (at most two rows per input edge); the small-star step
     that always follows removes repeats, so no separate shuffle is spent on them here."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = both.join(smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = join_spread(both, smallest, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _oriented(linked, "a", "b")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    smallest = e.groupBy("u").agg(F.min("v").alias("m"))
-    neighbours = e.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    smallest = e.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    neighbours = join_spread(e, smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return _oriented(neighbours.unionByName(own), "a", "b").distinct()
 

@@ -65,10 +65,11 @@ def even_buckets(df: DataFrame, value_col: str, bucket_col: str, rows: int = DEF
 def dense_rank_desc(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
     """Add `rank_col`: the dense rank of `value_col` in descending order (largest is 1, ties share a rank).
 
-    Only the distinct values are ranked, in one window, and joined back. Distinct values of a count are at
-    most its largest value, so the ranked table stays small however many rows share them.
+    Only the distinct values are ranked, in one window, and sent to every task, since most rows share a few of them.
+    `value_col` must be a count: different counts that add up to T are at most the square root of 2T, which is about
+    a million for a trillion things counted.
     """
     ranks = df.select(value_col).distinct().select(
         value_col, F.row_number().over(Window.orderBy(F.col(value_col).desc())).cast("long").alias(rank_col)
     )
-    return df.join(ranks, value_col)
+    return df.join(F.broadcast(ranks), value_col)

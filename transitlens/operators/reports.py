@@ -14,6 +14,7 @@ from transitlens.functions import natural_route_key, numeric_route_key
 from transitlens.operators.numbering import dense_rank_desc
 from transitlens.operators.pairs import route_pair_counts, stop_route_pairs
 from transitlens.operators.scalars import side_by_side
+from transitlens.operators.spread import join_spread
 
 STOP_COLUMNS = ["stop_id", "stop_name", "latitude", "longitude", "has_valid_coordinate"]
 
@@ -80,8 +81,8 @@ def duplicate_stop_names(stops: DataFrame) -> DataFrame:
 
 def duplicate_name_stops(stops: DataFrame) -> DataFrame:
     """Stops whose exact name is shared with another stop ID."""
-    shared = stops.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("stop_name")
-    return stops.join(shared, "stop_name", "left_semi").select("stop_id", "stop_name", "latitude", "longitude")
+    shared = stops.groupBy("stop_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return join_spread(stops, shared, "stop_name", "left_semi").select("stop_id", "stop_name", "latitude", "longitude")
 
 
 def stops_without_routes(stops: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -209,11 +210,14 @@ def top_hubs(stops: DataFrame, bridge: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy(F.col("route_count").desc(), "stop_id")
 
 
+def route_links(pair_counts: DataFrame) -> DataFrame:
+    """The weighted route graph: pairs with shared_stop_count, in no order."""
+    return pair_counts.select("route_1", "route_2", F.col("common_stop_count").alias("shared_stop_count"))
+
+
 def route_connections(pair_counts: DataFrame) -> DataFrame:
-    """The weighted route graph: pairs with shared_stop_count; heaviest first, then the pair."""
-    return pair_counts.select(
-        "route_1", "route_2", F.col("common_stop_count").alias("shared_stop_count")
-    ).orderBy(F.col("shared_stop_count").desc(), "route_1", "route_2")
+    """The weighted route graph as a report: heaviest links first, then the pair."""
+    return route_links(pair_counts).orderBy(F.col("shared_stop_count").desc(), "route_1", "route_2")
 
 
 def top_route_pairs(pair_counts: DataFrame, k: int = 10) -> DataFrame:

@@ -329,15 +329,16 @@ def map_tiles(model: StopModel, out_dir: str) -> DataFrame:
 def route_network_job(model: StopModel, out_dir: str) -> DataFrame:
     """Write route_connections, route_metrics and the one-row summary (JSON); return the summary as stored."""
     spark = model.stops.sparkSession
-    connections = reports.route_connections(pair_counts(model))
-    metrics = graph.route_metrics(connections).persist(StorageLevel.MEMORY_AND_DISK)
+    links = reports.route_links(pair_counts(model))
+    metrics = graph.route_metrics(links).persist(StorageLevel.MEMORY_AND_DISK)
     base = os.path.join(out_dir, "route_network")
     summary_path = os.path.join(base, "route_network_summary")
     run_all([
-        ("route_connections", lambda: sinks.write_csv_report(connections, os.path.join(base, "route_connections"))),
+        ("route_connections", lambda: sinks.write_csv_report(
+            reports.route_connections(pair_counts(model)), os.path.join(base, "route_connections"))),
         ("route_metrics", lambda: sinks.write_csv_report(metrics, os.path.join(base, "route_metrics"))),
         ("summary", lambda: sinks.write_json_report(
-            graph.route_network_summary(connections, metrics).coalesce(1), summary_path)),
+            graph.route_network_summary(links, metrics).coalesce(1), summary_path)),
     ])
     metrics.unpersist()
     return spark.read.schema(ROUTE_NETWORK_SUMMARY).json(summary_path)
@@ -380,7 +381,7 @@ def validation_report(model: StopModel) -> DataFrame:
     m = model
     tables = {"stops": m.stops, "routes": m.routes, "stop_routes": m.stop_routes,
               "data_quality_issues": m.data_quality_issues, "rejected_rows": m.rejected_rows}
-    connections = reports.route_connections(pair_counts(m))
+    connections = reports.route_links(pair_counts(m))
     routeless = checks.check_routeless_stops(m.stops, m.stop_routes, m.data_quality_issues).select(
         F.lit("routeless_stops_vs_route_issues").alias("check_name"), F.abs(F.col("difference")).alias("violations"),
         F.lit(checks.WARNING).alias("severity"))

@@ -100,7 +100,7 @@ class StopModel:
 
 
 _LOCK = threading.Lock()
-_MODELS: dict[tuple[int, str, str], tuple[int, StopModel]] = {}
+_MODELS: dict[tuple[int, str, str], tuple[str, StopModel]] = {}
 
 
 def model_for(spark: SparkSession, tables_dir: str) -> StopModel:

@@ -11,26 +11,45 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlens.operators import areas, arrivals, checks, cleaning, critical, graph, lookups, nearest, reports, responses, rides, runs
 from transitlens.plans import jobs
 from transitlens.plans.model import StopModel, model_for
-from transitlens.session import checkpoint_root, fresh_subdir, output_root
-from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages, read_stop_feed
+from transitlens.session import fresh_subdir, output_root
+from transitlens.sources.tables import read_arrival_captures, read_run_metrics, read_run_stages, read_stop_feed, table_path, table_version
 
 
 def _pair_counts(m: StopModel) -> DataFrame:
     return jobs.pair_counts(m)
 
 
+#: Raise this when the cleaning rules change, so that tables stored by the old rules aren't used any more.
+CLEANING_RULES = 1
+
+
 def _stored(spark: SparkSession, tables_dir: str) -> StopModel:
-    """The model as tables, stored once per content of the feed, so that a lookup's filters reach the scan."""
+    """The model as tables, stored once per content of the feed, so that a lookup's filters reach the scan.
+
+    A note beside the tables, written once they are complete, tells later sessions where those of this feed are.
+    """
     m = model_for(spark, tables_dir)
 
     def store() -> str:
-        folder = fresh_subdir(checkpoint_root(spark), "lookup-tables")
+        base = os.path.join(job_dir(spark, tables_dir), "lookups")
+        note = os.path.join(base, f"feed-{CLEANING_RULES}-{table_version(spark, table_path(tables_dir, 'stop_feed'))}")
+        try:
+            known = spark.read.text(note).first()
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            known = None
+        if known:
+            return known.value
+        folder = fresh_subdir(base, "tables")
         jobs.load_model_tables(m, folder, {r.table_name: r.row_count for r in jobs.clean_feed(m, folder).collect()})
+        spark.createDataFrame([(folder,)], "value string").coalesce(1).write.mode("overwrite").text(note)
         return folder
 
     return jobs.stored_model(spark, m.memo("lookup_tables", store), m)
@@ -347,12 +366,12 @@ def isolated_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Degree and weighted degree of each route in the route graph."""
-    return graph.route_metrics(reports.route_connections(_pair_counts(model_for(spark, tables_dir))))
+    return graph.route_metrics(reports.route_links(_pair_counts(model_for(spark, tables_dir))))
 
 
 def route_network_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the route graph and its best-connected route."""
-    connections = reports.route_connections(_pair_counts(model_for(spark, tables_dir)))
+    connections = reports.route_links(_pair_counts(model_for(spark, tables_dir)))
     return graph.route_network_summary(connections, graph.route_metrics(connections))
 
 
@@ -441,7 +460,7 @@ def check_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Graph edges against the bridge; routes meeting no other (warning)."""
     m = model_for(spark, tables_dir)
-    connections = reports.route_connections(_pair_counts(m))
+    connections = reports.route_links(_pair_counts(m))
     return checks.check_network(m.stop_routes, graph.bipartite_edges(m.stop_routes), m.routes,
                                 graph.route_metrics(connections))
 

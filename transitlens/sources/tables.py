@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-_SEEN: dict[tuple[str, str], int] = {}
+_SEEN: dict[tuple[str, str], str] = {}
 
 
-def table_version(spark: SparkSession, path: str) -> int:
-    """A number that changes when any file of the table at `path` is added, removed or replaced.
+def table_version(spark: SparkSession, path: str) -> str:
+    """A text, the same in every session, that changes when any file of the table at `path` is added, removed or replaced.
 
     On a change Spark is told to forget the table's files and cached rows, so no later read is served from an
     old copy, whoever replaced it.
@@ -30,7 +31,7 @@ def table_version(spark: SparkSession, path: str) -> int:
     while listed.hasNext():
         file = listed.next()
         files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    version, key = hash(tuple(sorted(files))), (spark.sparkContext.applicationId, path)
+    version, key = hashlib.sha256(repr(sorted(files)).encode()).hexdigest(), (spark.sparkContext.applicationId, path)
     if _SEEN.get(key, version) != version:
         spark.catalog.refreshByPath(path)
     _SEEN[key] = version
