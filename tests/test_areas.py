@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
 from transitlens.config import DEFAULT
-from transitlens.operators.areas import map_tiles, stop_areas
+from transitlens.operators.areas import _cells_around, map_tiles, stop_areas
 
 STOPS = "stop_id long, stop_name string, latitude double, longitude double, has_valid_coordinate int"
 
@@ -76,3 +77,13 @@ def test_tiles_match_placing_every_stop(spark):
 def test_no_stops(spark):
     stops, bridge = spark.createDataFrame([], STOPS), spark.createDataFrame([], "stop_id long, route_number string")
     assert stop_areas(stops, bridge, 100).count() == map_tiles(stops, bridge).count() == 0
+
+
+def test_only_cells_that_can_hold_stops_are_looked_up(spark):
+    side = 2000 / 6_371_000 / 1.74
+    place = [math.cos(math.radians(38.4)) * math.cos(math.radians(27.1)), math.cos(math.radians(38.4)) * math.sin(math.radians(27.1)), math.sin(math.radians(38.4))]
+    cells = spark.createDataFrame([("A", [math.floor((x + 1) / side) for x in place], 1)], "stop_name string, cell array<long>, node long")
+    steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
+    around = _cells_around(cells, steps, side)
+    assert around.schema.simpleString() == "struct<a:bigint,key:bigint>"
+    assert 8 <= around.count() <= len(steps) * 2 // 3

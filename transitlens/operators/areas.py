@@ -28,13 +28,27 @@ def _apart(a: str, b: str) -> Column:
     return length([F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}") for axis in "xyz"])
 
 
+def _cells_around(cells: DataFrame, steps: list[tuple[int, ...]], side: float) -> DataFrame:
+    """(a, key): the node of each cell beside the hash of its name and each cell, these steps away, that can hold stops."""
+    around = F.array(*[F.array(*[F.get("cell", F.lit(i)) + d for i, d in enumerate(s)]) for s in steps])
+
+    def on_surface(cell: Column) -> Column:
+        # Stops lie on the unit sphere, which most cells around another miss: their centres are too far from it.
+        centre = length([(F.get(cell, F.lit(i)) + 0.5) * side - 1 for i in range(3)])
+        return F.abs(centre - 1) <= 0.87 * side + SLACK
+
+    return cells.select(F.col("node").alias("a"), F.explode(
+        F.transform(F.filter(around, on_surface), lambda cell: F.xxhash64("stop_name", cell))).alias("key"))
+
+
 def _linked_cells(placed: DataFrame, cells: DataFrame, reach: float, side: float) -> DataFrame:
     """(a, b) for each two cells of one name, given by their nodes, that have stops within `reach` of each other."""
     # Cells three steps apart along an axis are out of reach. Half of the steps will do, as links have no direction.
     steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
-    around = F.explode(F.array(*[F.array(*[F.get("cell", F.lit(i)) + d for i, d in enumerate(s)]) for s in steps]))
-    live = cells.select("stop_name", F.col("node").alias("a"), F.col("cell").alias("cell_a"), around.alias("cell_b")) \
-        .join(cells.select("stop_name", F.col("node").alias("b"), F.col("cell").alias("cell_b")), ["stop_name", "cell_b"])
+    # Cells meet by a hash, so that only two numbers are sent for each cell around; names and places are joined after.
+    met = _cells_around(cells, steps, side).join(cells.select(F.col("node").alias("b"), F.xxhash64("stop_name", "cell").alias("key")), "key").select("a", "b")
+    live = met.join(cells.select(F.col("node").alias("a"), "stop_name", F.col("cell").alias("cell_a")), "a") \
+        .join(cells.select(F.col("node").alias("b"), "stop_name", F.col("cell").alias("cell_b")), ["b", "stop_name"])
 
     def parted(pairs: DataFrame, parts: DataFrame) -> DataFrame:
         for end in "ab":
