@@ -6,7 +6,7 @@ import random
 
 from transitlens import schemas
 from transitlens.operators import graph, reports
-from transitlens.operators.pairs import route_pair_counts, stop_route_pairs
+from transitlens.operators.pairs import DEFAULT_CELL_SIZE, route_pair_counts, stop_route_pairs
 from transitlens.plans import jobs
 from transitlens.plans.model import StopModel
 
@@ -127,6 +127,22 @@ def test_busy_stop_pairs_are_split_but_complete(spark):
     assert counts[("5", "7")] == 2 and counts[("0", "1")] == 1
 
 
+def test_pairs_at_each_stop_are_not_kept(spark):
+    # They grow with the square of a stop's routes, so only the lists that they are read off stay in memory.
+    pairs = jobs.report_results(small_model(spark))["route_pairs_by_stop"]
+    assert not pairs.storageLevel.useMemory and not pairs.storageLevel.useDisk
+
+
+def test_named_pairs_of_quiet_and_busy_stops(spark):
+    busy = DEFAULT_CELL_SIZE + 1
+    bridge = spark.createDataFrame([(1, str(r)) for r in range(busy)] + [(2, "5"), (2, "7"), (2, "10"), (3, "5")], schemas.STOP_ROUTES)
+    stops = spark.createDataFrame([(i, f"Stop {i}", None, None, 0) for i in (1, 2, 3)], schemas.STOPS)
+    pairs = reports.route_pairs_by_stop(stops, bridge)
+    assert pairs.where("stop_id = 1 AND stop_name = 'Stop 1'").distinct().count() == busy * (busy - 1) // 2
+    assert sorted(map(tuple, pairs.where("stop_id != 1").collect())) == [
+        (2, "Stop 2", "10", "5"), (2, "Stop 2", "10", "7"), (2, "Stop 2", "5", "7")]
+
+
 def test_pair_counts_are_shared_within_a_model(spark):
     m = small_model(spark)
     assert jobs.pair_counts(m) is jobs.pair_counts(m)

@@ -183,30 +183,29 @@ REPORT_KEYS = {
 }
 
 
-def _report_rules(name: str, top_limit: int) -> list[tuple[str, Column]]:
-    """(check suffix, expression counting bad rows) for the row-level rules of one report."""
+def _report_rules(name: str) -> list[tuple[str, Column]]:
+    """(check suffix, condition of a bad row) for the row-level rules of one report."""
     rules = []
     if name in ("route_pair_common_stop_counts", "ranked_route_pairs", "route_pairs_by_stop"):
-        rules.append(("pair_order", F.count_if(~(F.col("route_1") < F.col("route_2")))))
+        rules.append(("pair_order", ~(F.col("route_1") < F.col("route_2"))))
     if name in ("route_pair_common_stop_counts", "ranked_route_pairs"):
-        rules.append(("positive", F.count_if(~(F.col("common_stop_count") > 0))))
+        rules.append(("positive", ~(F.col("common_stop_count") > 0)))
     if name == "transfer_stops":
-        rules.append(("threshold", F.count_if(F.col("route_count") < 2)))
+        rules.append(("threshold", F.col("route_count") < 2))
     if name == "ranked_transfer_stops":
-        rules.append(("rank", F.count_if((F.col("transfer_rank") < 1) | (F.col("route_count") < 1))))
+        rules.append(("rank", (F.col("transfer_rank") < 1) | (F.col("route_count") < 1)))
     if name == "invalid_coordinate_list":
-        rules.append(("flag", F.count_if(F.col("has_valid_coordinate") != 0)))
-    if name in ("top_10_routes", "top_10_stops"):
-        rules.append(("size", F.greatest(F.count(F.lit(1)) - F.lit(top_limit), F.lit(0))))
+        rules.append(("flag", F.col("has_valid_coordinate") != 0))
     if name == "top_10_routes":
-        rules.append(("route_text", F.count_if(F.col("route_number").contains("-"))))
+        rules.append(("route_text", F.col("route_number").contains("-")))
     return rules
 
 
 def check_reports(results: dict[str, DataFrame], top_limit: int = 10) -> DataFrame:
     """Invariants of the reports and views: unique keys, ordered pairs, thresholds, view agreement, top sizes.
 
-    Each report is read once: its key check (rows minus distinct keys) and row rules share one aggregate.
+    Each report is read once: its key check (rows minus distinct keys) and row rules share one grouping by the key
+    columns, which moves no rows if the report is already dealt out by one of them.
     """
     return _union(report_check_frames(results, top_limit))
 
@@ -217,9 +216,13 @@ def report_check_frames(results: dict[str, DataFrame], top_limit: int = 10) -> l
     for name, keys in REPORT_KEYS.items():
         if name not in results:
             continue
-        checks = [(f"{name}_key_unique", F.count(F.lit(1)) - F.count_distinct(F.struct(*keys)), ERROR)]
-        checks += [(f"{name}_{suffix}", expr, ERROR) for suffix, expr in _report_rules(name, top_limit)]
-        frames.append(_rows(results[name], checks))
+        rules = _report_rules(name)
+        per_key = results[name].groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(bad).alias(f"_{suffix}") for suffix, bad in rules])
+        checks = [(f"{name}_key_unique", F.sum(F.col("_rows") - 1), ERROR)]
+        if name in ("top_10_routes", "top_10_stops"):
+            checks.append((f"{name}_size", F.greatest(F.sum("_rows") - F.lit(top_limit), F.lit(0)), ERROR))
+        checks += [(f"{name}_{suffix}", F.sum(f"_{suffix}"), ERROR) for suffix, _ in rules]
+        frames.append(_rows(per_key, checks))
     if "stop_route_counts" in results and "stops_without_routes_list" in results:
         zeros = results["stop_route_counts"].where(F.col("route_count") == 0).select("stop_id")
         frames.append(set_difference_violations("stops_without_routes_agree", zeros,

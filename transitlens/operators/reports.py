@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions import natural_route_key, numeric_route_key
 from transitlens.operators.numbering import dense_rank_desc
-from transitlens.operators.pairs import route_pair_counts, stop_route_pairs
+from transitlens.operators.pairs import pairs_of_busy_stops, pairs_of_lists, route_lists, route_pair_counts
 from transitlens.operators.scalars import side_by_side
 from transitlens.operators.spread import join_spread
 
@@ -105,20 +105,19 @@ def quality_issue_types(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("issue_type").isNotNull()).select("issue_type").distinct().orderBy("issue_type")
 
 
-def route_pairs_by_stop(stops: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Every unordered pair of routes at each stop, with the stop name carried through the pair join."""
-    named = bridge.join(stops.select("stop_id", "stop_name"), "stop_id")
-    return stop_route_pairs(named, extra=["stop_name"]).select("stop_id", "stop_name", "route_1", "route_2")
+def route_pairs_by_stop(stops: DataFrame, bridge: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """Every unordered pair of routes at each stop. Names join the stops' lists of routes, before these become pairs.
 
-
-def pair_counts_from_pairs(pairs_by_stop: DataFrame) -> DataFrame:
-    """Shared-stop counts of route pairs, from already generated per-stop pairs (no second pair join)."""
-    return pairs_by_stop.groupBy("route_1", "route_2").agg(F.count(F.lit(1)).cast("long").alias("common_stop_count"))
+    `lists` are the `route_lists` of the bridge, if they are at hand.
+    """
+    names = stops.select("stop_id", "stop_name")
+    few = pairs_of_lists(names.join(route_lists(bridge) if lists is None else lists, "stop_id"), ["stop_name"])
+    return few.unionByName(pairs_of_busy_stops(bridge).join(names, "stop_id")).select("stop_id", "stop_name", "route_1", "route_2")
 
 
-def route_pair_common_stop_counts(bridge: DataFrame) -> DataFrame:
+def route_pair_common_stop_counts(bridge: DataFrame, lists: DataFrame | None = None) -> DataFrame:
     """Each meeting pair of routes (route_1 < route_2 in text order) with the number of shared stops."""
-    return route_pair_counts(bridge).select(
+    return route_pair_counts(bridge, lists=lists).select(
         "route_1", "route_2", F.col("common_stop_count").cast("long").alias("common_stop_count")
     )
 

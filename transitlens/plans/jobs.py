@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from transitlens import schemas
 from transitlens.operators import areas, arrivals, checks, cleaning, graph, lookups, reports
+from transitlens.operators.pairs import route_lists
 from transitlens.operators.scalars import side_by_side
 from transitlens.plans.model import StopModel
 from transitlens.plans.parallel import run_all
@@ -222,9 +223,14 @@ ADVANCED_VIEWS = {
 }
 
 
+def _route_lists(m: StopModel) -> DataFrame:
+    """The routes of each stop as one list, kept for every report on pairs: far less than the pairs themselves."""
+    return m.memo("route_lists", lambda: route_lists(m.stop_routes).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def pair_counts(m: StopModel) -> DataFrame:
     """Route pair counts of a model, computed once and kept for every report that needs them."""
-    return m.memo("pair_counts", lambda: reports.route_pair_common_stop_counts(m.stop_routes)
+    return m.memo("pair_counts", lambda: reports.route_pair_common_stop_counts(m.stop_routes, _route_lists(m))
                   .persist(StorageLevel.MEMORY_AND_DISK))
 
 
@@ -232,7 +238,8 @@ def report_results(m: StopModel) -> dict[str, DataFrame]:
     """The analysis views and the reports checked with them, by query name.
 
     They are built once per model and kept (memory, then disk) on first use, so exporting, checking and
-    validating them later computes each only once; `StopModel.release` drops them.
+    validating them later computes each only once; `StopModel.release` drops them. The pairs at each stop, by far
+    the largest, are read off the kept lists of routes each time.
     """
     return dict(m.memo("report_results", lambda: {
         name: df if name in ("route_pair_common_stop_counts", "route_pairs_by_stop")
@@ -241,17 +248,13 @@ def report_results(m: StopModel) -> dict[str, DataFrame]:
 
 
 def _report_frames(m: StopModel) -> dict[str, DataFrame]:
-    # The per-stop pairs are kept for the views anyway; when the pair counts are not built yet they are
-    # counted from them, so the pair join (the largest shuffle of the model) runs once.
-    by_stop = reports.route_pairs_by_stop(m.stops, m.stop_routes).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = m.memo("pair_counts", lambda: reports.pair_counts_from_pairs(by_stop)
-                   .persist(StorageLevel.MEMORY_AND_DISK))
+    pairs = pair_counts(m)
     return {
         "stop_route_counts": reports.stop_route_counts(m.stops, m.stop_routes),
         "route_stop_counts": reports.route_stop_counts(m.routes, m.stop_routes),
         "transfer_stops": reports.transfer_stops(m.stops, m.stop_routes),
         "ranked_transfer_stops": reports.ranked_transfer_stops(m.stops, m.stop_routes),
-        "route_pairs_by_stop": by_stop,
+        "route_pairs_by_stop": reports.route_pairs_by_stop(m.stops, m.stop_routes, _route_lists(m)),
         "route_pair_common_stop_counts": pairs,
         "ranked_route_pairs": reports.ranked_route_pairs(pairs),
         "stops_without_routes_list": reports.stops_without_routes(m.stops, m.stop_routes),
