@@ -28,9 +28,13 @@ def test_damaged_outputs_are_found(spark, small_dir, scratch):
         twice.write.mode("overwrite").parquet(os.path.join(folder, "tables", "stops.parquet"))
         written = q.model_for(spark, small_dir).derived["written_reports"]
         written[os.path.join(folder, "reports", "never_written")] = 10
+        # A stored view with rows that break its rule, made up for the test.
+        spark.sql("SELECT 1L AS stop_id, 'A' AS stop_name, 1L AS route_count FROM range(2)").write.mode("overwrite") \
+            .option("header", True).csv(os.path.join(folder, "views", "vw_transfer_stops"))
         found = errors(q.validate_outputs(spark, small_dir))
         assert found["stops_id_repeated"] == 1 and found["stop_routes_missing_stop"] > 0
         assert found["never_written_stored"] == 10
+        assert found["transfer_stops_threshold"] == 2 and found["transfer_stops_key_unique"] == 1
     finally:
         spark.conf.unset("spark.transitlens.output.dir")
         forget_models()

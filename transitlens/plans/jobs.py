@@ -178,6 +178,26 @@ def _write_reports(m: StopModel, frames: dict[str, DataFrame], folder: str) -> d
     return counts
 
 
+def _read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A report as `_write_reports` stored it, or None if it is gone."""
+    try:
+        return spark.read.schema(schema).option("header", True).option("multiLine", True).option("lineSep", "\n") \
+            .option("escape", '"').csv(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stored_reports(m: StopModel, out_dir: str) -> dict[str, DataFrame]:
+    """The reports of `report_results`, read from where `named_reports` and `advanced_views` stored them; empty if gone."""
+    spark = m.stops.sparkSession
+    views = {query: os.path.join(out_dir, "views", view) for view, query in ADVANCED_VIEWS.items()}
+    found = {name: (_read_report(spark, views.get(name, os.path.join(out_dir, "reports", name)), df.schema), df.schema)
+             for name, df in report_results(m).items()}
+    return {name: spark.createDataFrame([], schema) if df is None else df for name, (df, schema) in found.items()}
+
+
 def stored_report_checks(m: StopModel) -> DataFrame:
     """<report>_stored: rows that each report written from this model lacks, or has too many, when read back.
 
@@ -186,14 +206,8 @@ def stored_report_checks(m: StopModel) -> DataFrame:
     spark = m.stops.sparkSession
 
     def difference(path: str, rows: int) -> int:
-        try:
-            stored = spark.read.schema("first string").option("header", True).option("multiLine", True) \
-                .option("escape", '"').csv(path).count()
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return max(rows, 1)
-        return abs(stored - rows)
+        stored = _read_report(spark, path, StructType([StructField("first", StringType())]))
+        return max(rows, 1) if stored is None else abs(stored.count() - rows)
 
     found = run_all([(path, lambda p=path, n=rows: difference(p, n)) for path, rows in m.memo("written_reports", dict).items()])
     return spark.createDataFrame([(f"{os.path.basename(p)}_stored", n, checks.ERROR) for p, n in found.items()],
@@ -377,7 +391,8 @@ def bipartite_network_job(model: StopModel, out_dir: str) -> DataFrame:
 def validation_report(model: StopModel) -> DataFrame:
     """Every integrity, domain, count, network and report check as (check_name, violations, severity) rows.
 
-    Reports written from the model are read back; give a `stored_model` to check stored tables.
+    Reports written from the model are read back; give a `stored_model` to check stored tables, with `stored_reports`
+    as its results to check the rows of stored reports.
 
     The checks run as separate concurrent jobs; only their result rows (a few dozen) reach the driver.
     """

@@ -570,7 +570,7 @@ def validate_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     m, out_dir = model_for(spark, tables_dir), job_dir(spark, tables_dir)
     m.memo("outputs", lambda: [job(spark, tables_dir) for job in (clean_feed, load_model_tables, named_reports, advanced_views)])
     stored = jobs.stored_model(spark, os.path.join(out_dir, "tables"), m)
-    stored.derived["written_reports"] = m.derived["written_reports"]
+    stored.derived |= {"written_reports": m.derived["written_reports"], "report_results": jobs.stored_reports(m, out_dir)}
     report = jobs.validate_outputs(stored, out_dir, fail=False)
     stored.release()
     return report
