@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 from transitlens import schemas
 from transitlens.operators import arrivals, responses
 from transitlens.plans import jobs
-from transitlens.streaming.activity import read_activity, start_activity_stream
+from transitlens.streaming.activity import hourly_figures, read_activity, start_activity_stream
 
 START = datetime(2026, 6, 1, 10, 30, tzinfo=timezone.utc)
 
@@ -86,6 +86,16 @@ def test_activity_is_corrected_by_late_and_repeated_captures(spark, scratch):
     assert run([ANSWERS[2:5], ANSWERS[8:], ANSWERS[:1], ANSWERS[:4], ANSWERS[4:8]], "in parts") == expected
 
 
+def test_sightings_are_dealt_out_before_they_are_counted(spark):
+    # Made-up sightings: 20 routes in each of 5 hours, each seen in 10 captures by 2 buses.
+    seen = spark.range(1_000).selectExpr("0L AS day", "id % 5 AS hour", "id AS capture_id", "id div 5 % 20 AS route_number",
+                                         "id div 100 % 2 AS bus_id", "3L AS arrivals")
+    figures = hourly_figures(seen, per_task=10)
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(hour#") == plan.count(", 100), REPARTITION_BY_NUM") == 2 and "Expand" not in plan
+    assert {tuple(r)[3:] for r in figures.collect()} == {(10, 30, 2)} and figures.count() == 100
+
+
 def test_no_valid_body_stops_the_profile(spark):
     bodies = ['{"\\ud800": 1, "\\\\ud800": "x", "\\\\\\\\ud800": 2.0}', '[{"a\\udfff": null}]', json.dumps({"k": "\ud83d"})]
     rows = responses.probe_records(captures(spark, [(i, "1", 0, b) for i, b in enumerate(bodies)])).orderBy("capture_id").collect()

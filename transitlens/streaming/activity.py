@@ -17,6 +17,24 @@ from transitlens.streaming.probes import read_stored, start_stream
 
 _SIGHTING = "day long, hour long, capture_id long, route_number long, bus_id long, arrivals long"
 
+#: About how many sightings one task counts, however many the days of a batch hold.
+SIGHTINGS_PER_TASK = 250_000
+
+
+def hourly_figures(sightings: DataFrame, per_task: int = SIGHTINGS_PER_TASK) -> DataFrame:
+    """(day, hour, route_number, captures, arrivals, buses) of stored sightings.
+
+    They are dealt out by hour and route before anything is counted, over more tasks the more there are. Counting
+    distinct values first where the files are read would keep all of a file's captures and buses in a task's memory.
+    Captures and buses are counted apart, as Spark would deal all rows out again to count both at once.
+    """
+    tasks = max(sightings.sparkSession.sparkContext.defaultParallelism, -(-sightings.count() // per_task))
+    per_hour = sightings.repartition(tasks, "hour", "route_number").groupBy("day", "hour", "route_number")
+    none = F.lit(0).cast("long")
+    captures = per_hour.agg(F.count_distinct("capture_id").alias("captures"), F.sum("arrivals").alias("arrivals")).withColumn("buses", none)
+    buses = per_hour.agg(F.count_distinct("bus_id").alias("buses")).withColumns({"captures": none, "arrivals": none})
+    return captures.unionByName(buses).groupBy("day", "hour", "route_number").agg(*[F.sum(n).alias(n) for n in ("captures", "arrivals", "buses")])
+
 
 def update_activity(batch: DataFrame, batch_id: int, sightings_dir: str, table_dir: str) -> None:
     """Add the sightings of one micro-batch and replace the figures of its days."""
@@ -34,9 +52,7 @@ def update_activity(batch: DataFrame, batch_id: int, sightings_dir: str, table_d
         new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(sightings_dir)
         stored = read_stored(spark, sightings_dir, "day", days, _SIGHTING)
         if stored is not None:
-            stored.groupBy("day", "hour", "route_number").agg(
-                F.count_distinct("capture_id").alias("captures"), F.sum("arrivals").alias("arrivals"), F.count_distinct("bus_id").alias("buses"),
-            ).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
+            hourly_figures(stored).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(table_dir)
     finally:
         seen.unpersist()
 
