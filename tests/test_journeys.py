@@ -125,3 +125,35 @@ def test_stop_reach_matches_riding(spark):
         for reached, number in ((one, row.direct_stops), (two, row.one_change_stops)):
             exact = len(reached[frozenset(by_stop[stop])] - {stop})
             assert abs(number - exact) <= (0.1 * exact if exact > 500 else 0)
+
+
+def shuffled_bytes(plan):
+    """What the exchanges of a finished plan have written, those of adaptive stages included."""
+    kind = plan.nodeName()
+    if kind == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if kind == "Exchange" else 0
+    return own + sum(shuffled_bytes(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("most", [rides.LINKS_PER_PLACE, 3000])
+def test_stop_reach_sends_sketches_to_neighbourhoods(spark, monkeypatch, most):
+    monkeypatch.setattr(rides, "LINKS_PER_PLACE", most)
+    rng = random.Random(3)
+    # Routes in a row: each stop has five of the 20 next to it.
+    links = [(stop, f"{stop // 20 + k}") for stop in range(6000) for k in rng.sample(range(20), 5)]
+    stops, bridge = network(spark, links)
+    found = rides.stop_reach(stops, bridge)
+    rows = found.collect()
+    assert shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 180 * len(links)
+    by_stop, by_route = defaultdict(set), defaultdict(set)
+    for stop, route in links:
+        by_stop[stop].add(route)
+        by_route[route].add(stop)
+    direct = {stop: set().union(*[by_route[r] for r in routes]) for stop, routes in by_stop.items()}
+    changed = {route: set().union(*[direct[s] for s in served]) for route, served in by_route.items()}
+    for row in rows:
+        assert row.direct_stops == pytest.approx(len(direct[row.stop_id]) - 1, rel=0.1)
+        assert row.one_change_stops == pytest.approx(len(set().union(*[changed[r] for r in by_stop[row.stop_id]])) - 1, rel=0.1)
